@@ -220,8 +220,8 @@ def _tiled(q, it, schema, query_key, query_vector, item_vector, item_cols, tie_c
     i_blocks = max(1, math.ceil(n_items / tile_rows))
     qh = F.pmod(F.xxhash64(query_key), F.lit(q_blocks))
     ih = F.pmod(F.xxhash64(*(item_cols or [item_vector])), F.lit(i_blocks))
-    q_tiles = q.withColumn("_qb", qh).withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(i_blocks - 1))).cast("long"))
-    i_tiles = it.withColumn("_ib", ih).withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).cast("long"))
+    q_tiles = q.withColumn("_qb", qh).withColumn("_ib", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(i_blocks - 1).cast("long"))))
+    i_tiles = it.withColumn("_ib", ih).withColumn("_qb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(q_blocks - 1).cast("long"))))
     cols = list(item_cols)
 
     def tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
