@@ -46,41 +46,50 @@ def _groups_by_length(vectors: pd.Series) -> dict[int, tuple[np.ndarray, np.ndar
     return out
 
 
+def _select(d: np.ndarray, k: int, block: pd.DataFrame, tie_cols: Sequence[str]) -> np.ndarray:
+    """Positions of the k smallest finite distances; ties at the k-th value broken by tie columns."""
+    finite = np.flatnonzero(np.isfinite(d))
+    if finite.size <= k:
+        return finite
+    kth = np.partition(d[finite], k - 1)[k - 1]
+    strict = finite[d[finite] < kth]
+    tied = finite[d[finite] == kth]
+    need = k - strict.size
+    if tied.size > need:
+        order = block.iloc[tied].sort_values(list(tie_cols), kind="mergesort").index.to_numpy() if tie_cols else tied
+        tied = np.sort(order[:need])
+    return np.concatenate([strict, tied])
+
+
 class _Best:
-    """Running top-k per query key over the item batches a task sees."""
+    """Running top-k per query over the blocks a task sees, compacted with one vectorised sort."""
 
-    def __init__(self, k: int, tie_cols: Sequence[str]):
+    def __init__(self, k: int, key_name: str, tie_cols: Sequence[str]):
         self.k = k
-        self.order = ["distance", *tie_cols]
-        self.best: dict = {}
-
-    def offer(self, qkey, items: pd.DataFrame, distances: np.ndarray) -> None:
-        keep = np.isfinite(distances)
-        current = self.best.get(qkey)
-        if current is not None and len(current) >= self.k:
-            keep &= distances <= current["distance"].iat[-1]
-        if not keep.any():
-            return
-        idx = np.flatnonzero(keep)
-        if idx.size > self.k:
-            cut = np.partition(distances[idx], self.k - 1)[self.k - 1]
-            idx = idx[distances[idx] <= cut]
-        cand = items.iloc[idx].copy()
-        cand["distance"] = distances[idx]
-        merged = cand if current is None else pd.concat([current, cand], ignore_index=True)
-        self.best[qkey] = merged.sort_values(self.order, kind="mergesort").head(self.k).reset_index(drop=True)
-
-    def frames(self, key_name: str) -> list[pd.DataFrame]:
-        out = []
-        for qkey, frame in self.best.items():
-            f = frame.copy()
-            f.insert(0, key_name, qkey)
-            out.append(f)
-        return out
+        self.key = key_name
+        self.order = [key_name, "distance", *tie_cols]
+        self.frames: list[pd.DataFrame] = []
+        self.rows = 0
+        self.queries = 1
+
+    def add(self, frame: pd.DataFrame, queries: int) -> None:
+        self.frames.append(frame)
+        self.rows += len(frame)
+        self.queries = max(self.queries, queries)
+        if self.rows > 4 * self.k * self.queries + 10000:
+            self.compact()
+
+    def compact(self) -> pd.DataFrame | None:
+        if not self.frames:
+            return None
+        df = pd.concat(self.frames, ignore_index=True) if len(self.frames) > 1 else self.frames[0]
+        df = df.sort_values(self.order, kind="mergesort").groupby(self.key, sort=False).head(self.k)
+        self.frames, self.rows = [df.reset_index(drop=True)], len(df)
+        return self.frames[0]
 
 
 def _score(q_keys, q_groups, items: pd.DataFrame, item_vectors: pd.Series, *, best: _Best | None, counts: dict | None,
-           threshold: float | None, exclude_col: str | None) -> None:
+           threshold: float | None, exclude_col: str | None, tie_cols: Sequence[str] = ()) -> None:
     """Score one block of items against a block of queries, feeding a top-k or pair counts."""
     i_groups = _groups_by_length(item_vectors)
     for length, (q_rows, q_mat, q_norms) in q_groups.items():
@@ -89,6 +98,7 @@ def _score(q_keys, q_groups, items: pd.DataFrame, item_vectors: pd.Series, *, be
         i_rows, i_mat, i_norms = i_groups[length]
         block = items.iloc[i_rows].reset_index(drop=True)
         excl = block[exclude_col].to_numpy() if exclude_col else None
+        picked_rows, picked_d, picked_keys = [], [], []
         for j, qi in enumerate(q_rows):
             qkey = q_keys[qi]
             dots = (i_mat * q_mat[j]).sum(axis=1)
@@ -101,7 +111,17 @@ def _score(q_keys, q_groups, items: pd.DataFrame, item_vectors: pd.Series, *, be
                 continue
             if threshold is not None:
                 d = np.where(d < threshold, d, np.inf)
-            best.offer(qkey, block, d)
+            idx = _select(d, best.k, block, tie_cols)
+            if idx.size:
+                picked_rows.append(idx)
+                picked_d.append(d[idx])
+                picked_keys.append(np.repeat(np.asarray([qkey], dtype=object), idx.size))
+        if picked_rows:
+            rows = np.concatenate(picked_rows)
+            frame = block.iloc[rows].reset_index(drop=True)
+            frame.insert(0, best.key, np.concatenate(picked_keys))
+            frame["distance"] = np.concatenate(picked_d)
+            best.add(frame, len(q_rows))
 
 
 def _result_schema(items_schema: T.StructType, key_field: T.StructField, item_cols: Sequence[str]) -> T.StructType:
@@ -150,13 +170,13 @@ def nearest(
 
         def scan(batches):
             keys, groups = shipped.value
-            best = _Best(k, tie_cols)
+            best = _Best(k, query_key, tie_cols)
             for pdf in batches:
                 _score(keys, groups, pdf[cols], pdf[item_vector], best=best, counts=None,
-                       threshold=threshold, exclude_col=exclude_key)
-            frames = best.frames(query_key)
-            if frames:
-                yield pd.concat(frames, ignore_index=True)[schema.fieldNames()]
+                       threshold=threshold, exclude_col=exclude_key, tie_cols=tie_cols)
+            found = best.compact()
+            if found is not None:
+                yield found[schema.fieldNames()]
 
         partial = it.mapInPandas(scan, schema)
     else:
@@ -236,10 +256,10 @@ def _tiled(q, it, schema, query_key, query_vector, item_vector, item_cols, tie_c
                    threshold=threshold, exclude_col=None)
             return pd.DataFrame({query_key: list(acc), "valid_pairs": [v[0] for v in acc.values()],
                                  "qualifying": [v[1] for v in acc.values()]})
-        best = _Best(k, tie_cols)
+        best = _Best(k, query_key, tie_cols)
         _score(keys, groups, right[cols], right[item_vector], best=best, counts=None, threshold=threshold,
-               exclude_col=exclude_key)
-        frames = best.frames(query_key)
-        return pd.concat(frames, ignore_index=True)[schema.fieldNames()] if frames else _empty(schema)
+               exclude_col=exclude_key, tie_cols=tie_cols)
+        found = best.compact()
+        return found[schema.fieldNames()] if found is not None else _empty(schema)
 
     return q_tiles.groupBy("_qb", "_ib").cogroup(i_tiles.groupBy("_qb", "_ib")).applyInPandas(tile, schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docweave.operators import current
 from docweave.operators.graph import flatten_components
+from docweave.sources.shipping import ship_package
 from docweave.sources.tables import read_table
 
 
@@ -15,6 +16,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.dir = tables_dir
+        ship_package(spark)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.dir, name)
