@@ -16,7 +16,12 @@ from docweave.operators.ranking import global_rank
 
 
 def graph_sizes(graphs: DataFrame) -> DataFrame:
-    """(uri, invention_domain, num_components) per graph row; null arrays give a null count."""
+    """(uri, invention_domain, num_components) per graph row; null arrays give a null count.
+
+    Accepts graph rows with `components` or rows that already carry `num_components`.
+    """
+    if "num_components" in graphs.columns:
+        return graphs.select("uri", "invention_domain", "num_components")
     domain = F.col("invention_domain") if "invention_domain" in graphs.columns else F.lit(None).cast("string")
     return graphs.select("uri", domain.alias("invention_domain"), component_count(F.col("components")).alias("num_components"))
 
@@ -108,9 +113,9 @@ def connection_counts(current_extractions: DataFrame, current_graphs: DataFrame)
     the nested graph is read.
     """
     ext = current_extractions.select("uri", "applicant").filter(F.col("applicant").isNotNull())
-    grp = current_graphs.select(
-        "uri", "invention_domain", total_connections(F.col("components")).alias("total_connections")
-    ).filter(F.col("invention_domain").isNotNull())
+    total = F.col("total_connections") if "total_connections" in current_graphs.columns else total_connections(F.col("components"))
+    grp = current_graphs.select("uri", "invention_domain", total.alias("total_connections")).filter(
+        F.col("invention_domain").isNotNull())
     return ext.join(grp, "uri").select("uri", "applicant", "invention_domain", "total_connections")
 
 
@@ -198,7 +203,7 @@ def domain_summary(graphs: DataFrame) -> DataFrame:
 
 def domain_connection_density(graphs: DataFrame) -> DataFrame:
     """Per domain: graphs, graphs with connections, and their mean connection count."""
-    t = total_connections(F.col("components"))
+    t = F.col("total_connections") if "total_connections" in graphs.columns else total_connections(F.col("components"))
     g = graphs.filter(F.col("invention_domain").isNotNull()).select("invention_domain", t.alias("t"))
     return g.groupBy("invention_domain").agg(
         F.count("*").alias("documents"),

@@ -13,11 +13,11 @@ def build_search_index(component_vectors: DataFrame, context_vectors: DataFrame,
     """One row per current component vector whose document has a current context vector.
 
     combined_vector = weight * function_vector + (1 - weight) * context_vector, not normalised;
-    null (row kept) when either is null or lengths differ. The component side is hash-partitioned
-    by uri before its current-row aggregation, so that aggregation and the join on uri share one
-    exchange of the largest table.
+    null (row kept) when either is null or lengths differ. Repeated component rows are reduced
+    within each partition before any shuffle; a document holding a large share of the rows is
+    then split across tasks by adaptive skew-join handling rather than landing in one task.
     """
-    comps = latest_rows(component_vectors.repartition("uri"), ["uri", "component_pos"], ["embedded_at"])
+    comps = latest_rows(component_vectors, ["uri", "component_pos"], ["embedded_at"])
     ctx = current_context_vectors(context_vectors).select("uri", "context_vector")
     return comps.join(ctx, "uri").select(
         "uri",

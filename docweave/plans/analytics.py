@@ -12,7 +12,7 @@ from docweave.sources.store import StageTable, dataset_workspace
 
 def component_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component count of every current graph that has components."""
-    return A.component_counts(Dataset(spark, tables_dir).current_graphs("components"))
+    return A.component_counts(Dataset(spark, tables_dir).current_graph_measures("num_components"))
 
 
 COMPONENT_COUNTS_SQL = f"""
@@ -23,7 +23,7 @@ SELECT len(components)::BIGINT AS num_components FROM current_graphs WHERE len(c
 
 def component_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current graphs with more components than the corpus mean plus three sample deviations."""
-    return A.component_outliers(Dataset(spark, tables_dir).current_graphs("components"))
+    return A.component_outliers(Dataset(spark, tables_dir).current_graph_measures("num_components"))
 
 
 _SIZES = f"""
@@ -37,7 +37,7 @@ COMPONENT_OUTLIERS_SQL = _SIZES + "SELECT uri, n AS num_components FROM sizes, c
 
 def outlier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outliers as a ranked list of file names and counts, largest first."""
-    return A.outlier_report(Dataset(spark, tables_dir).current_graphs("components"))
+    return A.outlier_report(Dataset(spark, tables_dir).current_graph_measures("num_components"))
 
 
 OUTLIER_REPORT_SQL = _SIZES + """
@@ -49,7 +49,7 @@ FROM sizes, cut WHERE n > cutoff
 
 def component_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents per component count, with outliers and the maximum per bin (bin width 1)."""
-    return A.component_histogram(Dataset(spark, tables_dir).current_graphs("components"))
+    return A.component_histogram(Dataset(spark, tables_dir).current_graph_measures("num_components"))
 
 
 COMPONENT_HISTOGRAM_SQL = _SIZES + """
@@ -61,7 +61,7 @@ FROM sizes, cut WHERE n > 0 GROUP BY n
 
 def component_histogram_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents per component count within each invention domain (bin width 1)."""
-    return A.component_histogram_by_domain(Dataset(spark, tables_dir).current_graphs("invention_domain", "components"))
+    return A.component_histogram_by_domain(Dataset(spark, tables_dir).current_graph_measures("num_components"))
 
 
 COMPONENT_HISTOGRAM_BY_DOMAIN_SQL = _SIZES + """
@@ -72,7 +72,7 @@ FROM sizes WHERE invention_domain IS NOT NULL AND n > 0 GROUP BY ALL
 
 def outliers_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component-count outliers judged within each invention domain."""
-    return A.outliers_by_domain(Dataset(spark, tables_dir).current_graphs("invention_domain", "components"))
+    return A.outliers_by_domain(Dataset(spark, tables_dir).current_graph_measures("num_components"))
 
 
 OUTLIERS_BY_DOMAIN_SQL = _SIZES + """,
@@ -85,7 +85,7 @@ FROM s JOIN st USING (invention_domain) WHERE n > domain_mean + 3 * domain_sd
 
 def _connection_counts(ds: Dataset) -> DataFrame:
     return A.connection_counts(
-        ds.current_extractions("applican"), ds.current_graphs("invention_domain", "components")
+        ds.current_extractions("applican"), ds.current_graph_measures("total_connections")
     )
 
 
@@ -156,7 +156,7 @@ FROM flat
 
 def domain_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per domain: documents, components and components per document."""
-    return A.domain_summary(Dataset(spark, tables_dir).current_graphs("invention_domain", "components"))
+    return A.domain_summary(Dataset(spark, tables_dir).current_graph_measures("num_components"))
 
 
 DOMAIN_SUMMARY_SQL = f"""
@@ -169,7 +169,7 @@ FROM flat WHERE invention_domain IS NOT NULL GROUP BY 1
 
 def domain_connection_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per domain: documents, connected documents and their mean connection count."""
-    return A.domain_connection_density(Dataset(spark, tables_dir).current_graphs("invention_domain", "components"))
+    return A.domain_connection_density(Dataset(spark, tables_dir).current_graph_measures("total_connections"))
 
 
 DOMAIN_CONNECTION_DENSITY_SQL = f"""
@@ -189,7 +189,8 @@ def analytics_refresh(spark: SparkSession, tables_dir: str, workspace: str | Non
     """
     ds = Dataset(spark, tables_dir)
     ws = workspace or dataset_workspace(spark, tables_dir)
-    graphs = StageTable(spark, f"{ws}/analytics/current_graphs").write(ds.current_graphs("invention_domain", "components"))
+    graphs = StageTable(spark, f"{ws}/analytics/current_graphs").write(
+        ds.current_graph_measures("num_components", "total_connections"))
     counts = A.connection_counts(ds.current_extractions("applican"), graphs)
     portfolio = StageTable(spark, f"{ws}/analytics/portfolio").write(A.portfolio_analysis(counts))
     StageTable(spark, f"{ws}/analytics/component_histogram").write(A.component_histogram(graphs))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docweave.operators import current
-from docweave.operators.graph import flatten_components
+from docweave.operators.graph import component_count, flatten_components, total_connections
 from docweave.sources.shipping import ship_package
 from docweave.sources.tables import read_table
 
@@ -24,6 +25,21 @@ class Dataset:
     def current_graphs(self, *columns: str) -> DataFrame:
         return current.current_graphs(self.table("knowledge_graphs"), list(columns) or None)
 
+    def current_graph_measures(self, *measures: str) -> DataFrame:
+        """(uri, invention_domain, *measures) of the current graph per uri.
+
+        The measures (`num_components`, `total_connections`) are computed on every landed row
+        before the current row is chosen (copies share their timestamp, so this is the same
+        result); the scan then reads only the nested leaves they need.
+        """
+        exprs = {
+            "num_components": component_count(F.col("components")),
+            "total_connections": total_connections(F.col("components")),
+        }
+        kg = self.table("knowledge_graphs")
+        cols = [F.col("uri"), F.col("generated_at"), F.col("invention_domain")] + [exprs[m].alias(m) for m in measures]
+        return current.latest_rows(kg.select(*cols), ["uri"], ["generated_at"]).drop("generated_at")
+
     def current_extractions(self, *columns: str) -> DataFrame:
         return current.current_extractions(self.table("text_extractions"), list(columns) or None)
 
