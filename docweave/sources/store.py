@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -21,10 +22,17 @@ _SNAPSHOT = re.compile(r"^v=(\d{8})$")
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for written tables and stream checkpoints: `spark.checkpoint.dir`."""
+    """The shared folder for written tables and stream checkpoints: `spark.checkpoint.dir`.
+
+    On a cluster it must be set to a folder every executor can reach. Only a local master
+    without the setting gets a private folder of its own.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="docweave-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -54,19 +62,21 @@ class StageTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def snapshots(self) -> list[int]:
-        """Numbers of the complete snapshots (those with a `_SUCCESS` marker), ascending."""
+    def _numbered(self) -> list[tuple[int, bool]]:
         fs, jpath = _fs(self.spark, self.path)
         if not fs.exists(jpath):
             return []
         found = []
         for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            m = _SNAPSHOT.match(name)
-            if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(m.group(1)))
+            m = _SNAPSHOT.match(status.getPath().getName())
+            if m:
+                found.append((int(m.group(1)), bool(fs.exists(status.getPath().suffix("/_SUCCESS")))))
         return sorted(found)
 
+    def snapshots(self) -> list[int]:
+        """Numbers of the complete snapshots (those with a `_SUCCESS` marker), ascending."""
+        return [n for n, done in self._numbered() if done]
+
     def snapshot_path(self, number: int) -> str:
         return f"{self.path}/v={number:08d}"
 
@@ -84,9 +94,13 @@ class StageTable:
         return reader.parquet(self.snapshot_path(found[-1]))
 
     def write(self, df: DataFrame) -> DataFrame:
-        """Write `df` as the next snapshot and return the re-read table (lineage cut here)."""
-        found = self.snapshots()
-        target = self.snapshot_path((found[-1] + 1) if found else 1)
+        """Write `df` as the next snapshot and return the re-read table (lineage cut here).
+
+        A snapshot left incomplete by a failed run keeps its number and is never read; the next
+        write takes the number after it.
+        """
+        numbered = self._numbered()
+        target = self.snapshot_path((numbered[-1][0] + 1) if numbered else 1)
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)
 
