@@ -99,13 +99,12 @@ def pending_extractions(registered: DataFrame, extractions: DataFrame) -> DataFr
 
 
 def orphan_uris(files: DataFrame, derived: dict[str, DataFrame]) -> DataFrame:
-    """Distinct uris of each derived table that no listed file carries (exact comparison)."""
-    listed = files.select("uri")
-    parts = [
-        df.select("uri").distinct().join(listed, "uri", "left_anti").select(F.lit(name).alias("table_name"), "uri")
-        for name, df in derived.items()
-    ]
-    out = parts[0]
+    """Distinct uris of each derived table that no listed file carries (exact comparison).
+
+    The derived uris are unioned first, so the file listing is shuffled once for one anti-join.
+    """
+    parts = [df.select(F.lit(name).alias("table_name"), "uri") for name, df in derived.items()]
+    tagged = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        tagged = tagged.unionByName(p)
+    return tagged.distinct().join(files.select("uri"), "uri", "left_anti").select("table_name", "uri")

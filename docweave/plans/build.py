@@ -40,10 +40,21 @@ def generate_text(spark: SparkSession, tables_dir: str, model=None) -> DataFrame
     return M.generate_text(prompts, "prompt", model or KeywordTextModel(), temperature=0.0, max_output_tokens=1024)
 
 
+# Rows per Arrow batch while whole files pass through Python: a few files at a time, so a batch
+# of large PDFs stays small in worker memory.
+CONTENT_BATCH_ROWS = 16
+
+
 def _extract(spark: SparkSession, files: DataFrame, ws: str, model) -> DataFrame:
     registered = StageTable(spark, f"{ws}/build/registered_files").write(FL.register_pdf_objects(files))
     ok = files.join(registered.filter(F.col("status") == "ok").select("uri"), "uri", "left_semi")
-    return StageTable(spark, f"{ws}/build/text_extractions").write(M.extract_documents(ok, model or HeaderDocumentModel()))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(CONTENT_BATCH_ROWS))
+    try:
+        return StageTable(spark, f"{ws}/build/text_extractions").write(M.extract_documents(ok, model or HeaderDocumentModel()))
+    finally:
+        spark.conf.set(key, before)
 
 
 def extract_documents(spark: SparkSession, tables_dir: str, workspace: str | None = None, model=None) -> DataFrame:
