@@ -112,3 +112,119 @@ def write_stage(df: DataFrame, path: str) -> DataFrame:
     model again, and a lost executor recomputes from the stored table, not from the whole lineage.
     """
     return StageTable(df.sparkSession, path).write(df)
+
+
+_BUCKET_DIR = re.compile(r"^bucket=(\d+)$")
+
+
+class BucketedTable:
+    """A keyed table stored as hash buckets of one key column, each bucket replaced on its own.
+
+    Layout: `v=N/bucket=K/` folders; version N holds only the buckets that write changed, and a
+    reader takes, per bucket, the newest complete version holding it. An upsert therefore
+    rewrites the buckets its rows fall in, not the whole table. Every `compact_every` versions a
+    write carries all buckets and is marked full, so readers never look behind it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, bucket_key: str, buckets: int = 64, compact_every: int = 32):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = bucket_key
+        self.buckets = buckets
+        self.compact_every = compact_every
+
+    def _bucket(self):
+        from pyspark.sql import functions as F
+
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def _versions(self) -> list[tuple[int, bool, bool]]:
+        """(number, complete, full) of every version folder, newest first."""
+        fs, jpath = _fs(self.spark, self.path)
+        if not fs.exists(jpath):
+            return []
+        out = []
+        for status in fs.listStatus(jpath):
+            m = _SNAPSHOT.match(status.getPath().getName())
+            if m:
+                p = status.getPath()
+                out.append((int(m.group(1)), bool(fs.exists(p.suffix("/_SUCCESS"))), bool(fs.exists(p.suffix("/_FULL")))))
+        return sorted(out, reverse=True)
+
+    def _current(self, wanted: set[int] | None = None) -> tuple[dict[int, str], int]:
+        """Newest folder per bucket (restricted to `wanted`), and versions written since the last full one."""
+        fs, _ = _fs(self.spark, self.path)
+        jvm = self.spark.sparkContext._jvm
+        found: dict[int, str] = {}
+        since_full = 0
+        for number, complete, full in self._versions():
+            if not complete:
+                continue
+            vpath = f"{self.path}/v={number:08d}"
+            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(vpath)):
+                m = _BUCKET_DIR.match(status.getPath().getName())
+                if m:
+                    b = int(m.group(1))
+                    if b not in found and (wanted is None or b in wanted):
+                        found[b] = f"{vpath}/bucket={b}"
+            if full:
+                break
+            since_full += 1
+        return found, since_full
+
+    def exists(self) -> bool:
+        return any(complete for _, complete, _ in self._versions())
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """The current rows of every bucket (an empty frame when nothing was written)."""
+        paths, _ = self._current()
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths.values())
+
+    def _write(self, df: DataFrame, touched: set[int], full: bool) -> None:
+        numbers = [n for n, _, _ in self._versions()]
+        target = f"{self.path}/v={(max(numbers) + 1) if numbers else 1:08d}"
+        df.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(target)
+        fs, _ = _fs(self.spark, target)
+        jvm = self.spark.sparkContext._jvm
+        for b in touched:
+            bdir = jvm.org.apache.hadoop.fs.Path(f"{target}/bucket={b}")
+            if not fs.exists(bdir):
+                fs.mkdirs(bdir)
+        if full:
+            fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/_FULL")).close()
+
+    def rewrite(self, schema: T.StructType, incoming: DataFrame, combine) -> None:
+        """Rewrite the buckets `incoming` falls in with `combine(stored_rows_of_those_buckets, incoming)`."""
+        touched = {int(r[0]) for r in incoming.select(self._bucket()).distinct().collect()}
+        if not touched:
+            return
+        paths, since_full = self._current()
+        full = since_full + 1 >= self.compact_every
+        scope = set(paths) | touched if full else touched
+        chosen = [p for b, p in paths.items() if b in scope]
+        stored = self.spark.read.schema(schema).parquet(*chosen) if chosen else self.spark.createDataFrame([], schema)
+        self._write(combine(stored, incoming).select(*schema.fieldNames()), scope, full)
+
+    def read_for(self, keys: DataFrame, schema: T.StructType) -> DataFrame:
+        """The stored rows whose bucket key appears in `keys` (only their buckets are read)."""
+        wanted = {int(r[0]) for r in keys.select(self._bucket()).distinct().collect()}
+        paths, _ = self._current(wanted)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(schema).parquet(*paths.values())
+        return stored.join(keys.select(self.key).distinct(), self.key, "left_semi")
+
+    def merge_latest(self, incoming: DataFrame, keys: list[str], order: list[str], schema: T.StructType) -> None:
+        """Upsert: per key the newest row among the stored and incoming rows of the touched buckets."""
+        from docweave.operators.current import latest_rows
+
+        self.rewrite(schema, incoming, lambda stored, new: latest_rows(stored.unionByName(new), keys, order))
+
+    def replace(self, incoming: DataFrame, schema: T.StructType) -> None:
+        """Replace every stored row whose bucket key appears in `incoming` by the incoming rows."""
+        def combine(stored, new):
+            return stored.join(new.select(self.key).distinct(), self.key, "left_anti").unionByName(new)
+
+        self.rewrite(schema, incoming, combine)

@@ -23,3 +23,27 @@ def test_graph_upsert_twice_gives_same_table(spark, workspace):
     first = spark_rows(ingest.upsert_knowledge_graphs(spark, d, workspace=workspace))
     second = spark_rows(ingest.upsert_knowledge_graphs(spark, d, workspace=workspace))
     assert first == second and len(first) == len({r[0] for r in first})
+
+
+def test_bucketed_table_merge_replace_and_compaction(spark, workspace):
+    from pyspark.sql import types as T
+
+    from docweave.sources.store import BucketedTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("t", T.LongType()), T.StructField("v", T.StringType())])
+    table = BucketedTable(spark, os.path.join(workspace, "b"), "k", buckets=4, compact_every=3)
+    rows = {}
+    for step in range(7):
+        batch = [(f"k{(step * 3 + i) % 10}", step, f"v{step}-{i}") for i in range(4)]
+        for k, t, v in batch:
+            if k not in rows or t >= rows[k][0]:
+                rows[k] = (t, v)
+        table.merge_latest(spark.createDataFrame(batch, schema), ["k"], ["t"], schema)
+        got = {r["k"]: (r["t"], r["v"]) for r in table.read(schema).collect()}
+        assert got == rows
+    table.replace(spark.createDataFrame([("k1", 99, "new")], schema), schema)
+    got = {r["k"]: (r["t"], r["v"]) for r in table.read(schema).collect()}
+    assert got["k1"] == (99, "new") and len(got) == len(rows)
+    gone = spark.createDataFrame([("k2", 0, "x")], schema)
+    table.rewrite(schema, gone, lambda stored, new: stored.join(new.select("k"), "k", "left_anti").filter("false"))
+    assert "k2" not in {r["k"] for r in table.read(schema).collect()}
