@@ -43,7 +43,12 @@ def blend_vectors(a: Column | str, b: Column | str, weight: float) -> Column:
 
 
 def unit_vector(a: Column | str) -> Column:
-    """a scaled to length 1; null when a is null, holds a non-finite element or has zero norm."""
+    """a scaled to length 1; null when a is null, holds a non-finite element or has zero norm.
+
+    The norm enters the element lambda as a second array, so it is computed once per row; a
+    column referenced inside the lambda would be evaluated again for every element.
+    """
     a = _c(a)
     n = norm(a)
-    return F.when(a.isNotNull() & all_finite(a) & (n > 0), F.transform(a, lambda v: v / n))
+    scaled = F.zip_with(a, F.array_repeat(n, F.size(a)), lambda v, length: v / length)
+    return F.when(a.isNotNull() & all_finite(a) & (n > 0), scaled)

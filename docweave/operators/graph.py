@@ -100,7 +100,7 @@ def component_degrees(graphs: DataFrame) -> DataFrame:
         F.col("component_pos").cast("int"),
         F.col("c.component_name").alias("component_name"),
         F.coalesce(F.size(F.filter("c.connected_to", lambda x: x.isNotNull())), F.lit(0)).cast("long").alias("out_degree"),
-        F.when(own.isNull(), F.lit(0)).otherwise(F.size(F.filter("tkeys", lambda t: t == own))).cast("long").alias("in_degree"),
+        F.when(own.isNull(), F.lit(0)).otherwise(F.size("tkeys") - F.size(F.array_remove("tkeys", own))).cast("long").alias("in_degree"),
     )
 
 
