@@ -124,6 +124,17 @@ def _score(q_keys, q_groups, items: pd.DataFrame, item_vectors: pd.Series, *, be
             best.add(frame, len(q_rows))
 
 
+def _bounded_local(q: DataFrame, limit: int) -> pd.DataFrame | None:
+    """The query side as a local frame when it has at most `limit` rows, else None.
+
+    One job fetches at most limit + 1 rows, which both proves the bound and delivers the data.
+    """
+    if limit <= 0:
+        return None
+    local = q.limit(limit + 1).toPandas()
+    return local if len(local) <= limit else None
+
+
 def _result_schema(items_schema: T.StructType, key_field: T.StructField, item_cols: Sequence[str]) -> T.StructType:
     fields = [T.StructField(key_field.name, key_field.dataType)]
     fields += [T.StructField(c, items_schema[c].dataType) for c in item_cols]
@@ -161,9 +172,8 @@ def nearest(
     q = queries.select(query_key, query_vector)
     it = items.select(*item_cols, item_vector)
     schema = _result_schema(it.schema, q.schema[query_key], item_cols)
-    n_queries = q.count()
-    if n_queries <= broadcast_limit:
-        local = q.toPandas()
+    local = _bounded_local(q, broadcast_limit)
+    if local is not None:
         q_keys = local[query_key].to_numpy()
         shipped = spark.sparkContext.broadcast((q_keys, _groups_by_length(local[query_vector])))
         cols = list(item_cols)
@@ -181,7 +191,7 @@ def nearest(
         partial = it.mapInPandas(scan, schema)
     else:
         partial = _tiled(q, it, schema, query_key, query_vector, item_vector, item_cols, tie_cols, k, threshold,
-                         exclude_key, n_queries, tile_rows, counts=False)
+                         exclude_key, q.count(), tile_rows, counts=False)
     w = Window.partitionBy(query_key).orderBy(F.col("distance"), *[F.col(c) for c in tie_cols])
     return partial.withColumn("rank", F.row_number().over(w).cast("long")).filter(F.col("rank") <= k)
 
@@ -204,16 +214,14 @@ def pair_counts(
     key_type = q.schema[query_key].dataType
     schema = T.StructType([T.StructField(query_key, key_type), T.StructField("valid_pairs", T.LongType()),
                            T.StructField("qualifying", T.LongType())])
-    n_queries = q.count()
-
     def emit(counts: dict) -> pd.DataFrame:
         return pd.DataFrame(
             {query_key: list(counts), "valid_pairs": [v[0] for v in counts.values()],
              "qualifying": [v[1] for v in counts.values()]}
         )
 
-    if n_queries <= broadcast_limit:
-        local = q.toPandas()
+    local = _bounded_local(q, broadcast_limit)
+    if local is not None:
         shipped = spark.sparkContext.broadcast((local[query_key].to_numpy(), _groups_by_length(local[query_vector])))
 
         def scan(batches):
@@ -228,7 +236,7 @@ def pair_counts(
         partial = it.mapInPandas(scan, schema)
     else:
         partial = _tiled(q, it, schema, query_key, query_vector, item_vector, [], [], 0, threshold, None,
-                         n_queries, tile_rows, counts=True)
+                         q.count(), tile_rows, counts=True)
     return partial.groupBy(query_key).agg(F.sum("valid_pairs").alias("valid_pairs"), F.sum("qualifying").alias("qualifying"))
 
 

@@ -78,3 +78,20 @@ def test_outlier_rank_distributed_path_matches_window(spark):
     small = A.outlier_report(graphs).orderBy("rank").collect()
     big = A.outlier_report(graphs, window_limit=0).orderBy("rank").collect()
     assert small == big and [r["rank"] for r in big] == list(range(1, len(big) + 1))
+
+
+def test_tiled_path_equals_broadcast_path(spark):
+    from docweave.operators.knn import nearest, pair_counts
+
+    ds = Dataset(spark, data_dir("sf0.01"))
+    index, queries = S.search_index(ds), S.prepared_queries(ds)
+    args = dict(query_key="query_id", query_vector="query_vector", item_vector="combined_vector",
+                item_cols=["uri", "component_pos"], tie_cols=["uri", "component_pos"], k=70, threshold=0.8)
+    broadcast = nearest(queries, index, **args).collect()
+    tiled = nearest(queries, index, broadcast_limit=0, tile_rows=50, **args).collect()
+    key = lambda r: (r["query_id"], r["uri"], r["component_pos"])
+    assert sorted(map(key, broadcast)) == sorted(map(key, tiled)) and broadcast
+    counts = dict(query_key="query_id", query_vector="query_vector", item_vector="combined_vector", threshold=0.8)
+    a = sorted(tuple(r) for r in pair_counts(queries, index, **counts).collect())
+    b = sorted(tuple(r) for r in pair_counts(queries, index, broadcast_limit=0, tile_rows=50, **counts).collect())
+    assert a == b
