@@ -14,11 +14,12 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_SNAPSHOT = re.compile(r"^v=(\d{8})$")
+_SNAPSHOT = re.compile(r"^v=(\d{8})(?:-([0-9a-f]{8}))?$")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -62,45 +63,46 @@ class StageTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _numbered(self) -> list[tuple[int, bool]]:
+    def _numbered(self) -> list[tuple[int, str, bool]]:
+        """(number, folder name, complete) of every snapshot folder, in reading order."""
         fs, jpath = _fs(self.spark, self.path)
         if not fs.exists(jpath):
             return []
         found = []
         for status in fs.listStatus(jpath):
-            m = _SNAPSHOT.match(status.getPath().getName())
+            name = status.getPath().getName()
+            m = _SNAPSHOT.match(name)
             if m:
-                found.append((int(m.group(1)), bool(fs.exists(status.getPath().suffix("/_SUCCESS")))))
+                found.append((int(m.group(1)), name, bool(fs.exists(status.getPath().suffix("/_SUCCESS")))))
         return sorted(found)
 
     def snapshots(self) -> list[int]:
         """Numbers of the complete snapshots (those with a `_SUCCESS` marker), ascending."""
-        return [n for n, done in self._numbered() if done]
-
-    def snapshot_path(self, number: int) -> str:
-        return f"{self.path}/v={number:08d}"
+        return [n for n, _, done in self._numbered() if done]
 
     def exists(self) -> bool:
         return bool(self.snapshots())
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         """The newest complete snapshot, or None when the table was never written."""
-        found = self.snapshots()
-        if not found:
+        done = [name for _, name, complete in self._numbered() if complete]
+        if not done:
             return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.snapshot_path(found[-1]))
+        return reader.parquet(f"{self.path}/{done[-1]}")
 
     def write(self, df: DataFrame) -> DataFrame:
         """Write `df` as the next snapshot and return the re-read table (lineage cut here).
 
         A snapshot left incomplete by a failed run keeps its number and is never read; the next
-        write takes the number after it.
+        write takes the number after it. Folder names carry a random suffix, so two writers that
+        pick the same number never share a folder (the later name in order wins on read).
         """
         numbered = self._numbered()
-        target = self.snapshot_path((numbered[-1][0] + 1) if numbered else 1)
+        number = (numbered[-1][0] + 1) if numbered else 1
+        target = f"{self.path}/v={number:08d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)
 
@@ -138,17 +140,18 @@ class BucketedTable:
 
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
-    def _versions(self) -> list[tuple[int, bool, bool]]:
-        """(number, complete, full) of every version folder, newest first."""
+    def _versions(self) -> list[tuple[int, str, bool, bool]]:
+        """(number, folder name, complete, full) of every version folder, newest first."""
         fs, jpath = _fs(self.spark, self.path)
         if not fs.exists(jpath):
             return []
         out = []
         for status in fs.listStatus(jpath):
-            m = _SNAPSHOT.match(status.getPath().getName())
+            name = status.getPath().getName()
+            m = _SNAPSHOT.match(name)
             if m:
                 p = status.getPath()
-                out.append((int(m.group(1)), bool(fs.exists(p.suffix("/_SUCCESS"))), bool(fs.exists(p.suffix("/_FULL")))))
+                out.append((int(m.group(1)), name, bool(fs.exists(p.suffix("/_SUCCESS"))), bool(fs.exists(p.suffix("/_FULL")))))
         return sorted(out, reverse=True)
 
     def _current(self, wanted: set[int] | None = None) -> tuple[dict[int, str], int]:
@@ -157,10 +160,10 @@ class BucketedTable:
         jvm = self.spark.sparkContext._jvm
         found: dict[int, str] = {}
         since_full = 0
-        for number, complete, full in self._versions():
+        for _, name, complete, full in self._versions():
             if not complete:
                 continue
-            vpath = f"{self.path}/v={number:08d}"
+            vpath = f"{self.path}/{name}"
             for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(vpath)):
                 m = _BUCKET_DIR.match(status.getPath().getName())
                 if m:
@@ -173,7 +176,7 @@ class BucketedTable:
         return found, since_full
 
     def exists(self) -> bool:
-        return any(complete for _, complete, _ in self._versions())
+        return any(complete for _, _, complete, _ in self._versions())
 
     def read(self, schema: T.StructType) -> DataFrame:
         """The current rows of every bucket (an empty frame when nothing was written)."""
@@ -183,8 +186,8 @@ class BucketedTable:
         return self.spark.read.schema(schema).parquet(*paths.values())
 
     def _write(self, df: DataFrame, touched: set[int], full: bool) -> None:
-        numbers = [n for n, _, _ in self._versions()]
-        target = f"{self.path}/v={(max(numbers) + 1) if numbers else 1:08d}"
+        numbers = [n for n, _, _, _ in self._versions()]
+        target = f"{self.path}/v={(max(numbers) + 1) if numbers else 1:08d}-{uuid.uuid4().hex[:8]}"
         df.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(target)
         fs, _ = _fs(self.spark, target)
         jvm = self.spark.sparkContext._jvm
