@@ -16,14 +16,18 @@ def is_pdf_name(uri: Column) -> Column:
     return F.lower(file_name(uri)).endswith(".pdf")
 
 
-def register_pdf_objects(files: DataFrame) -> DataFrame:
+def register_pdf_objects(files: DataFrame, require_gs: bool = True) -> DataFrame:
     """One row per listed PDF with patent id, bucket, object name and a readability status.
 
     Status is the first that applies of 'bad_uri', 'unreadable' (no content), 'empty',
     'not_pdf' (content not starting with '%PDF-') and 'ok'. Only the first five bytes and the
-    length of the content are inspected; the content itself is not carried further.
+    length of the content are inspected; the content itself is not carried further. With
+    `require_gs=False` (files read from a folder of another file system) the scheme is not
+    checked; bucket and object name are still filled for gs uris.
     """
     valid, bucket, obj = gs_parts(F.col("uri"))
+    if not require_gs:
+        valid = F.lit(True)
     content = F.col("content")
     status = (
         F.when(~valid, "bad_uri")

@@ -45,8 +45,8 @@ def generate_text(spark: SparkSession, tables_dir: str, model=None) -> DataFrame
 CONTENT_BATCH_ROWS = 16
 
 
-def _extract(spark: SparkSession, files: DataFrame, ws: str, model) -> DataFrame:
-    registered = StageTable(spark, f"{ws}/build/registered_files").write(FL.register_pdf_objects(files))
+def _extract(spark: SparkSession, files: DataFrame, ws: str, model, require_gs: bool = True) -> DataFrame:
+    registered = StageTable(spark, f"{ws}/build/registered_files").write(FL.register_pdf_objects(files, require_gs))
     ok = files.join(registered.filter(F.col("status") == "ok").select("uri"), "uri", "left_semi")
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(key)
@@ -109,9 +109,9 @@ def embed_queries(spark: SparkSession, tables_dir: str, embedder=None, instructi
 
 
 def run_build(spark: SparkSession, files: DataFrame, workspace: str, document_model=None, graph_model=None,
-              embedder=None, weight: float = 0.7) -> DataFrame:
+              embedder=None, weight: float = 0.7, require_gs: bool = True) -> DataFrame:
     """Files to the search index: register, extract, graphs, flatten, embed and blend, each stored."""
-    extractions = _extract(spark, files, workspace, document_model)
+    extractions = _extract(spark, files, workspace, document_model, require_gs)
     graphs = _graphs(spark, extractions, workspace, graph_model)
     StageTable(spark, f"{workspace}/build/patent_components_flat").write(
         flatten_components(latest_rows(graphs, ["uri"], ["generated_at"])))
@@ -128,4 +128,4 @@ def corpus_build(spark: SparkSession, tables_dir: str, workspace: str | None = N
 
 def corpus_build_from_folder(spark: SparkSession, pdf_dir: str, workspace: str) -> DataFrame:
     """The same build starting from a folder of PDF files read with the binary-file source."""
-    return run_build(spark, scan_objects(spark, pdf_dir, glob="*"), workspace)
+    return run_build(spark, scan_objects(spark, pdf_dir, glob="*"), workspace, require_gs=False)

@@ -43,3 +43,27 @@ def test_queries_and_texts(spark):
     assert vecs and all(r["query_vector"] is None or math.isclose(sum(x * x for x in r["query_vector"]), 1.0) for r in vecs)
     answers = build.generate_text(spark, d).collect()
     assert len(answers) == len(vecs) and all(r["response"] in ("Yes", "No") and r["error"] is None for r in answers)
+
+
+def test_build_from_a_folder_of_files(spark, workspace):
+    import os
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="pdfs-")
+    # made-up documents in the header layout the offline document model reads
+    docs = {
+        "A-1.pdf": "Title: Pump for fluid handling\nApplicant: Acme\nAbstract: A pump.\n"
+                   "Figure: FIG. 1 shows the pump housing in a side view.\nFigure: FIG. 2 shows the valve in a top view.\n\n"
+                   "The pump housing holds the valve. The valve seals the pump housing.",
+        "B-2.PDF": "Title: Lens for optics\nApplicant: Bolt\nAbstract: A lens.\nFigure: FIG. 1 shows the lens in a top view.\n\n"
+                   "The lens focuses light.",
+    }
+    for name, text in docs.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(b"%PDF-1.7\n" + text.encode("utf-8"))
+    with open(os.path.join(folder, "notes.txt"), "wb") as fh:
+        fh.write(b"not a pdf")
+    index = build.corpus_build_from_folder(spark, folder, workspace).collect()
+    got = sorted((r["uri"].rsplit("/", 1)[-1], r["component_name"]) for r in index)
+    assert got == [("A-1.pdf", "pump housing"), ("A-1.pdf", "valve"), ("B-2.PDF", "lens")]
+    assert all(r["combined_vector"] is not None and len(r["combined_vector"]) == 64 for r in index)
