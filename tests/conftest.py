@@ -9,7 +9,6 @@ import tempfile
 import time
 
 import duckdb
-import pandas as pd
 import pytest
 
 from docweave.schemas import TABLES

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from docweave.operators import analytics as A
 from docweave.plans import search as S
