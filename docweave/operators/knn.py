@@ -108,7 +108,8 @@ def _score(q_keys, q_groups, items: pd.DataFrame, item_vectors: pd.Series, *, be
             if counts is not None:
                 valid, below = counts.get(qkey, (0, 0))
                 counts[qkey] = (valid + int(np.isfinite(d).sum()), below + int((d < threshold).sum()))
-                continue
+                if best is None:
+                    continue
             if threshold is not None:
                 d = np.where(d < threshold, d, np.inf)
             idx = _select(d, best.k, block, tie_cols)
@@ -271,3 +272,53 @@ def _tiled(q, it, schema, query_key, query_vector, item_vector, item_cols, tie_c
         return found[schema.fieldNames()] if found is not None else _empty(schema)
 
     return q_tiles.groupBy("_qb", "_ib").cogroup(i_tiles.groupBy("_qb", "_ib")).applyInPandas(tile, schema)
+
+
+def nearest_with_counts(
+    queries: DataFrame,
+    items: DataFrame,
+    *,
+    query_key: str,
+    query_vector: str,
+    item_vector: str,
+    item_cols: Sequence[str],
+    tie_cols: Sequence[str],
+    k: int,
+    threshold: float,
+    broadcast_limit: int = 20000,
+) -> DataFrame | None:
+    """One scan of the items yielding both the per-task top k (below threshold) and pair counts.
+
+    Rows with a `distance` are candidate hits (merge them with a per-query top-k window); rows
+    with `valid_pairs` carry one task's counts for one query (sum them). Returns None when the
+    query side is too large to broadcast; callers then run `nearest` and `pair_counts`.
+    """
+    spark = queries.sparkSession
+    q = queries.select(query_key, query_vector)
+    it = items.select(*item_cols, item_vector)
+    local = _bounded_local(q, broadcast_limit)
+    if local is None:
+        return None
+    hit_schema = _result_schema(it.schema, q.schema[query_key], item_cols)
+    schema = T.StructType(hit_schema.fields + [T.StructField("valid_pairs", T.LongType()), T.StructField("qualifying", T.LongType())])
+    shipped = spark.sparkContext.broadcast((local[query_key].to_numpy(), _groups_by_length(local[query_vector])))
+    cols = list(item_cols)
+
+    def scan(batches):
+        keys, groups = shipped.value
+        best = _Best(k, query_key, tie_cols)
+        counts: dict = {}
+        for pdf in batches:
+            _score(keys, groups, pdf[cols], pdf[item_vector], best=best, counts=counts, threshold=threshold,
+                   exclude_col=None, tie_cols=tie_cols)
+        found = best.compact()
+        parts = []
+        if found is not None:
+            parts.append(found.assign(valid_pairs=None, qualifying=None))
+        if counts:
+            parts.append(pd.DataFrame({query_key: list(counts), "valid_pairs": [v[0] for v in counts.values()],
+                                       "qualifying": [v[1] for v in counts.values()]}))
+        if parts:
+            yield pd.concat(parts, ignore_index=True).reindex(columns=schema.fieldNames())
+
+    return it.mapInPandas(scan, schema)

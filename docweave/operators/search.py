@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docweave.functions.text import file_name, strip_ws
 from docweave.operators.current import latest_rows
-from docweave.operators.knn import nearest, pair_counts
+from docweave.operators.knn import nearest, nearest_with_counts, pair_counts
 from docweave.schemas import HIT
 
 TOP_K = 70
@@ -102,12 +102,35 @@ def classify_queries(queries: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
+def search_with_counts(index: DataFrame, queries: DataFrame, store, top_k: int = TOP_K,
+                       distance_threshold: float = DISTANCE_THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """(hits, per-query pair counts) from one scan of the index when the queries can be broadcast.
+
+    `store` persists the scan's small output (a DataFrame -> DataFrame function such as a stage
+    table write), so the two results are cut from it without scanning the index again.
+    """
+    args = dict(query_key="query_id", query_vector="query_vector", item_vector="combined_vector")
+    scanned = nearest_with_counts(queries, index, item_cols=["uri", "component_pos", "component_name", "component_function"],
+                                  tie_cols=["uri", "component_pos"], k=top_k, threshold=distance_threshold, **args)
+    if scanned is None:
+        return (semantic_search(index, queries, top_k, distance_threshold),
+                pair_counts(queries, index, threshold=distance_threshold, **args))
+    stored = store(scanned)
+    w = Window.partitionBy("query_id").orderBy("distance", "uri", "component_pos")
+    hits = (stored.filter(F.col("distance").isNotNull()).withColumn("_rank", F.row_number().over(w))
+            .filter(F.col("_rank") <= top_k).select(*HIT_COLUMNS))
+    counts = stored.filter(F.col("valid_pairs").isNotNull()).groupBy("query_id").agg(
+        F.sum("valid_pairs").alias("valid_pairs"), F.sum("qualifying").alias("qualifying"))
+    return hits, counts
+
+
 def query_result_summary(index: DataFrame, queries: DataFrame, hits: DataFrame,
-                         distance_threshold: float = DISTANCE_THRESHOLD) -> DataFrame:
+                         distance_threshold: float = DISTANCE_THRESHOLD, counts: DataFrame | None = None) -> DataFrame:
     """Per prepared query: valid candidates, matches below threshold, hits kept, documents hit,
     best distance and whether the top-k cut truncated the matches."""
-    counts = pair_counts(queries, index, query_key="query_id", query_vector="query_vector",
-                         item_vector="combined_vector", threshold=distance_threshold)
+    if counts is None:
+        counts = pair_counts(queries, index, query_key="query_id", query_vector="query_vector",
+                             item_vector="combined_vector", threshold=distance_threshold)
     hit_stats = hits.groupBy("query_id").agg(
         F.count("*").alias("hit_count"), F.count_distinct("uri").alias("documents_hit"), F.min("distance").alias("best_distance")
     )

@@ -173,11 +173,16 @@ def technical_query_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.semantic_search(search_index(ds), queries)
 
 
-def query_result_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per query: candidates, matches, hits, documents hit and whether the top-70 cut truncated."""
+def query_result_summary(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Per query: candidates, matches, hits, documents hit and whether the top-70 cut truncated.
+
+    Hits and pair counts come from one scan of the index, whose small output is stored once.
+    """
     ds = Dataset(spark, tables_dir)
+    ws = workspace or dataset_workspace(spark, tables_dir)
     index, queries = search_index(ds), prepared_queries(ds)
-    return S.query_result_summary(index, queries, S.semantic_search(index, queries))
+    hits, counts = S.search_with_counts(index, queries, StageTable(spark, f"{ws}/search/summary_scan").write)
+    return S.query_result_summary(index, queries, hits, counts=counts)
 
 
 QUERY_RESULT_SUMMARY_SQL = _SEARCH + """,
