@@ -175,7 +175,11 @@ def patent_graph_groups(graphs: DataFrame) -> DataFrame:
 
 
 def graph_quality_report(graphs: DataFrame) -> DataFrame:
-    """One row per uri and defect kind present, with its number of occurrences."""
+    """One row per uri and defect kind present, with its number of occurrences.
+
+    The graph's name keys are computed once per row and handed to the per-target lambdas as
+    zipped arrays, so a large graph costs one pass over its targets, not one per target.
+    """
     comps = F.coalesce(F.col("components"), F.array().cast(graphs.schema["components"].dataType))
     keys = F.transform(comps, lambda c: _key(c["component_name"]))
     nonblank = F.filter(keys, lambda k: k.isNotNull())
@@ -183,21 +187,20 @@ def graph_quality_report(graphs: DataFrame) -> DataFrame:
     duplicate = F.size(nonblank) - F.size(F.array_distinct(nonblank))
     lists = F.transform(comps, lambda c: F.coalesce(c["connected_to"], F.array().cast("array<string>")))
     null_target = F.aggregate(lists, F.lit(0), lambda acc, l: acc + F.size(F.filter(l, lambda t: t.isNull())))
+    per_component = F.arrays_zip(lists.alias("targets"), keys.alias("own"), F.array_repeat(nonblank, F.size(comps)).alias("names"))
 
-    def per_component(pred):
+    def count(pred):
         return F.aggregate(
-            F.transform(comps, lambda c: F.size(F.filter(F.coalesce(c["connected_to"], F.array().cast("array<string>")),
-                                                         lambda t: t.isNotNull() & pred(c, t)))),
+            F.transform(per_component, lambda e: F.size(F.filter(e["targets"], lambda t: t.isNotNull() & pred(e, t)))),
             F.lit(0),
             lambda acc, x: acc + x,
         )
 
-    def is_self(c, t):
-        own = _key(c["component_name"])
-        return F.coalesce(own.isNotNull() & (_key(t) == own), F.lit(False))
+    def is_self(e, t):
+        return F.coalesce(e["own"].isNotNull() & (_key(t) == e["own"]), F.lit(False))
 
-    def is_dangling(c, t):
-        return ~is_self(c, t) & ~F.coalesce(F.array_contains(nonblank, _key(t)), F.lit(False))
+    def is_dangling(e, t):
+        return ~is_self(e, t) & ~F.coalesce(F.array_contains(e["names"], _key(t)), F.lit(False))
 
     problems = F.array(
         F.struct(F.lit("error").alias("problem"), F.when(F.col("error").isNotNull(), 1).otherwise(0).alias("n")),
@@ -205,8 +208,8 @@ def graph_quality_report(graphs: DataFrame) -> DataFrame:
         F.struct(F.lit("blank_name").alias("problem"), blank.alias("n")),
         F.struct(F.lit("duplicate_name").alias("problem"), duplicate.alias("n")),
         F.struct(F.lit("null_target").alias("problem"), null_target.alias("n")),
-        F.struct(F.lit("self_target").alias("problem"), per_component(is_self).alias("n")),
-        F.struct(F.lit("dangling_target").alias("problem"), per_component(is_dangling).alias("n")),
+        F.struct(F.lit("self_target").alias("problem"), count(is_self).alias("n")),
+        F.struct(F.lit("dangling_target").alias("problem"), count(is_dangling).alias("n")),
     )
     return (
         graphs.select("uri", F.explode(problems).alias("p"))
