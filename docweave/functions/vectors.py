@@ -25,13 +25,11 @@ def all_finite(a: Column | str) -> Column:
 
 def cosine_distance(a: Column | str, b: Column | str) -> Column:
     """1 - a.b / (|a| |b|); null when either is null, lengths differ, an element is not finite or a
-    norm is zero. Tiny negative results from rounding are clamped to 0."""
+    norm is zero. For one-off pairs; searches score vectors in batches (`operators.knn`)."""
     a, b = _c(a), _c(b)
     na, nb = norm(a), norm(b)
     ok = a.isNotNull() & b.isNotNull() & (F.size(a) == F.size(b)) & all_finite(a) & all_finite(b)
-    d = F.lit(1.0) - dot(a, b) / (na * nb)
-    d = F.when(ok & (na > 0) & (nb > 0), d)
-    return F.when(d < 0, F.lit(0.0)).otherwise(d)
+    return F.when(ok & (na > 0) & (nb > 0), F.lit(1.0) - dot(a, b) / (na * nb))
 
 
 def blend_vectors(a: Column | str, b: Column | str, weight: float) -> Column:

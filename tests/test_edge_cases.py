@@ -248,3 +248,21 @@ def test_offline_providers_are_deterministic():
     assert v1 == v2 and abs(sum(x * x for x in v1) - 1) < 1e-12 and e.embed([""]) == [None]
     assert KeywordTextModel().generate(["Is it technical? Query: thermal valve"]) == ["Yes"]
     assert KeywordTextModel().generate(["Is it technical, scientific or engineering? Query: banana bread"]) == ["No"]
+
+
+def test_sql_functions(spark):
+    from docweave.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    row = spark.sql("SELECT blend_vectors(array(1D, 0D), array(0D, 1D), 0.75D) AS b, cosine_distance(array(1D, 0D), array(4D, 3D)) AS d,"
+                    " cosine_distance(array(0D, 0D), array(1D, 0D)) AS z, cosine_distance(array(1D), array(1D, 0D)) AS s").first()
+    assert row["b"] == [0.75, 0.25] and abs(row["d"] - 0.2) < 1e-12 and row["z"] is None and row["s"] is None
+
+
+def test_column_cosine_distance(spark):
+    from docweave.functions.vectors import cosine_distance
+
+    df = spark.createDataFrame([([1.0, 0.0], [4.0, 3.0]), ([0.0, 0.0], [1.0, 0.0]), ([1.0], [1.0, 0.0]), (None, [1.0]),
+                                ([float("nan"), 1.0], [1.0, 1.0])], "a array<double>, b array<double>")
+    got = [r[0] for r in df.select(cosine_distance("a", "b")).collect()]
+    assert abs(got[0] - 0.2) < 1e-12 and got[1:] == [None, None, None, None]
