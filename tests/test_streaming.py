@@ -55,11 +55,7 @@ def test_stream_upsert_extractions_matches_batch(spark, workspace):
 
 def test_stream_upsert_graphs_matches_batch(spark, workspace):
     d = data_dir("odd")
-    folder, pieces = landing(d, ["graph_responses"])
-    place(folder, d, "knowledge_graphs")
-    for upto in (1, 2, 3):
-        arrive(folder, pieces, upto)
-        out = J.stream_upsert_knowledge_graphs(spark, folder, workspace=workspace)
+    out, _ = run_in_parts(J.stream_upsert_knowledge_graphs, spark, d, ["knowledge_graphs", "graph_responses"], workspace)
     batch = ingest.upsert_knowledge_graphs(spark, d, workspace=tempfile.mkdtemp())
     assert spark_rows(out) == spark_rows(batch.select(*out.columns))
 
