@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docweave.functions.text import applicant_key, file_name, strip_ws, thousands
+from docweave.functions.text import applicant_key, file_name, thousands
 from docweave.operators.graph import component_count, total_connections
 from docweave.operators.ranking import global_rank
+from docweave.sources.tables import require_columns
 
 
 def graph_sizes(graphs: DataFrame) -> DataFrame:
@@ -112,6 +113,8 @@ def connection_counts(current_extractions: DataFrame, current_graphs: DataFrame)
     the current-row aggregation, so the join adds no exchange. Only the `connected_to` leaf of
     the nested graph is read.
     """
+    require_columns(current_extractions, ["uri", "applicant"], "current extractions")
+    require_columns(current_graphs, ["uri", "invention_domain"], "current graphs")
     ext = current_extractions.select("uri", "applicant").filter(F.col("applicant").isNotNull())
     total = F.col("total_connections") if "total_connections" in current_graphs.columns else total_connections(F.col("components"))
     grp = current_graphs.select("uri", "invention_domain", total.alias("total_connections")).filter(
@@ -210,7 +213,3 @@ def domain_connection_density(graphs: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("t") > 0, F.lit(False))).alias("connected_documents"),
         F.avg(F.when(F.col("t") > 0, F.col("t"))).alias("average_connection_density"),
     )
-
-
-def blank_or_null(col: str) -> Column:
-    return F.col(col).isNull() | (F.length(strip_ws(F.col(col))) == 0)

@@ -26,9 +26,6 @@ def as_current_extractions(raw: DataFrame) -> DataFrame:
     return raw.withColumnRenamed("applican", "applicant")
 
 
-EXTRACTION_PROBLEMS = ("error", "no_text", "no_applicant")
-
-
 def extraction_problems(current: DataFrame) -> DataFrame:
     """One row per current uri and problem: failed extraction, missing text, missing applicant."""
     problems = F.array(

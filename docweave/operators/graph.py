@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docweave.functions.text import name_key, patent_id_from_uri, strip_ws
-from docweave.operators.current import current_graphs
 
 
 def _key(c: Column) -> Column:
@@ -40,11 +39,6 @@ def flatten_components(graphs: DataFrame) -> DataFrame:
     )
 
 
-def current_flat_components(graphs: DataFrame) -> DataFrame:
-    """Flatten the current graph of each uri."""
-    return flatten_components(current_graphs(graphs, ["patent_id", "invention_domain", "components"]))
-
-
 def component_count(components: Column) -> Column:
     """Number of components; reads only the name leaf of the nested array (nested pruning)."""
     return F.array_size(components.getField("component_name")).cast("long")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docweave.functions.vectors import blend_vectors
 from docweave.operators.current import current_context_vectors, latest_rows
+from docweave.sources.tables import require_columns
 
 
 def build_search_index(component_vectors: DataFrame, context_vectors: DataFrame, weight: float = 0.7) -> DataFrame:
@@ -17,6 +18,9 @@ def build_search_index(component_vectors: DataFrame, context_vectors: DataFrame,
     within each partition before any shuffle; a document holding a large share of the rows is
     then split across tasks by adaptive skew-join handling rather than landing in one task.
     """
+    require_columns(component_vectors, ["uri", "component_pos", "component_name", "component_function",
+                                        "function_vector", "embedded_at"], "component vectors")
+    require_columns(context_vectors, ["uri", "context_vector", "embedded_at"], "context vectors")
     comps = latest_rows(component_vectors, ["uri", "component_pos"], ["embedded_at"])
     ctx = current_context_vectors(context_vectors).select("uri", "context_vector")
     return comps.join(ctx, "uri").select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docweave.functions.providers import Embedder, GraphModel, TextModel
+from docweave.functions.providers import DocumentModel, Embedder, GraphModel, TextModel
 from docweave.functions.text import patent_id_from_uri
 from docweave.operators.responses import parse_graph_reply
 from docweave.schemas import COMPONENTS, DOUBLE_VECTOR
@@ -91,7 +91,7 @@ EXTRACTED = T.StructType(
 )
 
 
-def extract_documents(objects: DataFrame, model) -> DataFrame:
+def extract_documents(objects: DataFrame, model: DocumentModel) -> DataFrame:
     """Turn each file's content into extraction rows: text, applicant, title, abstract, figures.
 
     The content column is consumed here and not carried further.

@@ -13,6 +13,7 @@ from docweave.functions.text import file_name, strip_ws
 from docweave.operators.current import latest_rows
 from docweave.operators.knn import nearest, nearest_with_counts, pair_counts
 from docweave.schemas import HIT
+from docweave.sources.tables import require_columns
 
 TOP_K = 70
 DISTANCE_THRESHOLD = 0.8
@@ -41,6 +42,8 @@ def vector_search(index: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataF
 def semantic_search(index: DataFrame, queries: DataFrame, top_k: int = TOP_K,
                     distance_threshold: float = DISTANCE_THRESHOLD) -> DataFrame:
     """The global top_k nearest components per query, then only distances below the threshold."""
+    require_columns(index, ["uri", "component_pos", "component_name", "component_function", "combined_vector"], "search index")
+    require_columns(queries, ["query_id", "query_vector"], "queries")
     found = nearest(
         queries, index, query_key="query_id", query_vector="query_vector", item_vector="combined_vector",
         item_cols=["uri", "component_pos", "component_name", "component_function"],
