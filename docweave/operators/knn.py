@@ -46,6 +46,10 @@ def _groups_by_length(vectors: pd.Series) -> dict[int, tuple[np.ndarray, np.ndar
     return out
 
 
+# Queries scored together in one einsum call; bounds the distance block to rows x 256 doubles.
+QUERY_BLOCK = 256
+
+
 def _select(d: np.ndarray, k: int, block: pd.DataFrame, tie_cols: Sequence[str]) -> np.ndarray:
     """Positions of the k smallest finite distances; ties at the k-th value broken by tie columns."""
     finite = np.flatnonzero(np.isfinite(d))
@@ -99,24 +103,28 @@ def _score(q_keys, q_groups, items: pd.DataFrame, item_vectors: pd.Series, *, be
         block = items.iloc[i_rows].reset_index(drop=True)
         excl = block[exclude_col].to_numpy() if exclude_col else None
         picked_rows, picked_d, picked_keys = [], [], []
-        for j, qi in enumerate(q_rows):
-            qkey = q_keys[qi]
-            dots = (i_mat * q_mat[j]).sum(axis=1)
-            d = 1.0 - dots / (q_norms[j] * i_norms)
-            if excl is not None:
-                d = np.where(excl == qkey, np.inf, d)
-            if counts is not None:
-                valid, below = counts.get(qkey, (0, 0))
-                counts[qkey] = (valid + int(np.isfinite(d).sum()), below + int((d < threshold).sum()))
-                if best is None:
-                    continue
-            if threshold is not None:
-                d = np.where(d < threshold, d, np.inf)
-            idx = _select(d, best.k, block, tie_cols)
-            if idx.size:
-                picked_rows.append(idx)
-                picked_d.append(d[idx])
-                picked_keys.append(np.repeat(np.asarray([qkey], dtype=object), idx.size))
+        for start in range(0, len(q_rows), QUERY_BLOCK):
+            stop = min(start + QUERY_BLOCK, len(q_rows))
+            # einsum keeps identical item vectors bit-identical in every position (BLAS matmul
+            # does not), so exact ties stay ties and are broken by the tie columns.
+            block_d = 1.0 - np.einsum("ij,kj->ik", i_mat, q_mat[start:stop]) / (i_norms[:, None] * q_norms[None, start:stop])
+            for jj, qi in enumerate(q_rows[start:stop]):
+                qkey = q_keys[qi]
+                d = block_d[:, jj]
+                if excl is not None:
+                    d = np.where(excl == qkey, np.inf, d)
+                if counts is not None:
+                    valid, below = counts.get(qkey, (0, 0))
+                    counts[qkey] = (valid + int(np.isfinite(d).sum()), below + int((d < threshold).sum()))
+                    if best is None:
+                        continue
+                if threshold is not None:
+                    d = np.where(d < threshold, d, np.inf)
+                idx = _select(d, best.k, block, tie_cols)
+                if idx.size:
+                    picked_rows.append(idx)
+                    picked_d.append(d[idx])
+                    picked_keys.append(np.repeat(np.asarray([qkey], dtype=object), idx.size))
         if picked_rows:
             rows = np.concatenate(picked_rows)
             frame = block.iloc[rows].reset_index(drop=True)

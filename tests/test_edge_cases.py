@@ -266,3 +266,15 @@ def test_column_cosine_distance(spark):
                                 ([float("nan"), 1.0], [1.0, 1.0])], "a array<double>, b array<double>")
     got = [r[0] for r in df.select(cosine_distance("a", "b")).collect()]
     assert abs(got[0] - 0.2) < 1e-12 and got[1:] == [None, None, None, None]
+
+
+def test_identical_vectors_tie_exactly(spark):
+    """Copies of one vector at many positions must score identically, so ties break on uri."""
+    rows = [(f"u{i:04d}.pdf", 0, "n", "f", [0.3, -0.2, 0.5, 0.1] if i % 7 == 0 else [float(i % 5) + 1.0, 0.5, -1.0, 0.25])
+            for i in range(700)]
+    index = spark.createDataFrame(rows, "uri string, component_pos int, component_name string, component_function string, combined_vector array<double>")
+    queries = spark.createDataFrame([(1, "q", [0.3, -0.2, 0.5, 0.1])], "query_id long, query string, query_vector array<double>")
+    hits = S.semantic_search(index, queries, top_k=30).orderBy("distance", "uri").collect()
+    copies = sorted(u for u, *_ in rows if int(u[1:5]) % 7 == 0)
+    assert [h["uri"] for h in hits] == copies[:30]
+    assert len({h["distance"] for h in hits}) == 1
