@@ -198,9 +198,16 @@ class BucketedTable:
         if full:
             fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/_FULL")).close()
 
-    def rewrite(self, schema: T.StructType, incoming: DataFrame, combine) -> None:
-        """Rewrite the buckets `incoming` falls in with `combine(stored_rows_of_those_buckets, incoming)`."""
-        touched = {int(r[0]) for r in incoming.select(self._bucket()).distinct().collect()}
+    def buckets_of(self, keys: DataFrame) -> set[int]:
+        """Bucket numbers of the key values in `keys` (at most `buckets` numbers)."""
+        return {int(r[0]) for r in keys.select(self._bucket()).distinct().collect()}
+
+    def rewrite(self, schema: T.StructType, incoming: DataFrame, combine, touched: set[int] | None = None) -> None:
+        """Rewrite the buckets `incoming` falls in with `combine(stored_rows_of_those_buckets, incoming)`.
+
+        `touched` may pass the buckets when the caller already knows them (tables bucketed alike).
+        """
+        touched = self.buckets_of(incoming) if touched is None else touched
         if not touched:
             return
         paths, since_full = self._current()
@@ -210,24 +217,29 @@ class BucketedTable:
         stored = self.spark.read.schema(schema).parquet(*chosen) if chosen else self.spark.createDataFrame([], schema)
         self._write(combine(stored, incoming).select(*schema.fieldNames()), scope, full)
 
-    def read_for(self, keys: DataFrame, schema: T.StructType) -> DataFrame:
+    def read_for(self, keys: DataFrame, schema: T.StructType, touched: set[int] | None = None) -> DataFrame:
         """The stored rows whose bucket key appears in `keys` (only their buckets are read)."""
-        wanted = {int(r[0]) for r in keys.select(self._bucket()).distinct().collect()}
+        wanted = self.buckets_of(keys) if touched is None else touched
         paths, _ = self._current(wanted)
         if not paths:
             return self.spark.createDataFrame([], schema)
         stored = self.spark.read.schema(schema).parquet(*paths.values())
         return stored.join(keys.select(self.key).distinct(), self.key, "left_semi")
 
-    def merge_latest(self, incoming: DataFrame, keys: list[str], order: list[str], schema: T.StructType) -> None:
+    def merge_latest(self, incoming: DataFrame, keys: list[str], order: list[str], schema: T.StructType,
+                     touched: set[int] | None = None) -> None:
         """Upsert: per key the newest row among the stored and incoming rows of the touched buckets."""
         from docweave.operators.current import latest_rows
 
-        self.rewrite(schema, incoming, lambda stored, new: latest_rows(stored.unionByName(new), keys, order))
+        self.rewrite(schema, incoming, lambda stored, new: latest_rows(stored.unionByName(new), keys, order), touched)
+
+    def replace(self, incoming: DataFrame, schema: T.StructType, keys: DataFrame | None = None,
+                touched: set[int] | None = None) -> None:
+        """Replace every stored row whose bucket key appears in `keys` (default: in `incoming`) by
+        the incoming rows."""
+        keys = incoming.select(self.key) if keys is None else keys.select(self.key)
 
-    def replace(self, incoming: DataFrame, schema: T.StructType) -> None:
-        """Replace every stored row whose bucket key appears in `incoming` by the incoming rows."""
         def combine(stored, new):
-            return stored.join(new.select(self.key).distinct(), self.key, "left_anti").unionByName(new)
+            return stored.join(keys.distinct(), self.key, "left_anti").unionByName(new)
 
-        self.rewrite(schema, incoming, combine)
+        self.rewrite(schema, incoming, combine, self.buckets_of(keys) if touched is None else touched)
