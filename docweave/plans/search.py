@@ -197,10 +197,20 @@ FROM q LEFT JOIN c USING (query_id) LEFT JOIN h USING (query_id)
 """
 
 
-def search_hits_by_applicant(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hits, documents and best distance per query and applicant of the hit documents."""
+def _stored_hits(ds: Dataset, workspace: str | None, name: str) -> DataFrame:
+    """The flat hits, stored once: they are read twice (to narrow the owner table, then joined)."""
+    ws = workspace or dataset_workspace(ds.spark, ds.dir)
+    return StageTable(ds.spark, f"{ws}/search/{name}").write(_hits(ds))
+
+
+def search_hits_by_applicant(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Hits, documents and best distance per query and applicant of the hit documents.
+
+    Only the hit documents' extraction rows enter the current-row aggregation.
+    """
     ds = Dataset(spark, tables_dir)
-    return S.hits_by(_hits(ds), ds.current_extractions("applican"), "applicant")
+    hits = _stored_hits(ds, workspace, "hits_for_applicants")
+    return S.hits_by(hits, ds.current_extractions("applican", only=hits), "applicant")
 
 
 SEARCH_HITS_BY_APPLICANT_SQL = _SEARCH + """,
@@ -211,10 +221,14 @@ FROM hits h JOIN e ON h.uri = e.uri WHERE e.applican IS NOT NULL GROUP BY 1, 2
 """
 
 
-def search_hits_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hits, documents and best distance per query and invention domain of the hit documents."""
+def search_hits_by_domain(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Hits, documents and best distance per query and invention domain of the hit documents.
+
+    Only the hit documents' graph rows enter the current-row aggregation.
+    """
     ds = Dataset(spark, tables_dir)
-    return S.hits_by(_hits(ds), ds.current_graphs("invention_domain"), "invention_domain")
+    hits = _stored_hits(ds, workspace, "hits_for_domains")
+    return S.hits_by(hits, ds.current_graphs("invention_domain", only=hits), "invention_domain")
 
 
 SEARCH_HITS_BY_DOMAIN_SQL = _SEARCH + """,

@@ -22,8 +22,16 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.dir, name)
 
-    def current_graphs(self, *columns: str) -> DataFrame:
-        return current.current_graphs(self.table("knowledge_graphs"), list(columns) or None)
+    def current_graphs(self, *columns: str, only: DataFrame | None = None) -> DataFrame:
+        """Current graph per uri; with `only` (a frame of uris), just for those documents.
+
+        Restricting the landed rows before the current-row aggregation gives the same rows for
+        those uris while the aggregation touches only them.
+        """
+        graphs = self.table("knowledge_graphs")
+        if only is not None:
+            graphs = graphs.join(only.select("uri").distinct(), "uri", "left_semi")
+        return current.current_graphs(graphs, list(columns) or None)
 
     def current_graph_measures(self, *measures: str) -> DataFrame:
         """(uri, invention_domain, *measures) of the current graph per uri.
@@ -40,8 +48,12 @@ class Dataset:
         cols = [F.col("uri"), F.col("generated_at"), F.col("invention_domain")] + [exprs[m].alias(m) for m in measures]
         return current.latest_rows(kg.select(*cols), ["uri"], ["generated_at"]).drop("generated_at")
 
-    def current_extractions(self, *columns: str) -> DataFrame:
-        return current.current_extractions(self.table("text_extractions"), list(columns) or None)
+    def current_extractions(self, *columns: str, only: DataFrame | None = None) -> DataFrame:
+        """Current extraction per uri; with `only` (a frame of uris), just for those documents."""
+        extractions = self.table("text_extractions")
+        if only is not None:
+            extractions = extractions.join(only.select("uri").distinct(), "uri", "left_semi")
+        return current.current_extractions(extractions, list(columns) or None)
 
     def current_flat(self) -> DataFrame:
         return flatten_components(self.current_graphs("patent_id", "invention_domain", "components"))
