@@ -74,9 +74,20 @@ def grouped_search(hits: DataFrame, patents_limit: int = PATENTS_LIMIT, per_uri_
     )
 
 
-def document_hits(hits: DataFrame, groups: DataFrame) -> DataFrame:
-    """All hits of each (query, document) that a grouped search returned, nearest first."""
-    kept = hits.join(groups.select("query_id", "uri"), ["query_id", "uri"], "left_semi")
+def document_hits(hits: DataFrame, groups: DataFrame | None = None, patents_limit: int = PATENTS_LIMIT) -> DataFrame:
+    """All hits of each (query, document) that a grouped search returns, nearest first.
+
+    With `groups` given (a stored grouped result), hits are kept by a semi-join on it. Without,
+    the same documents are found from the hits alone with windows (per-document best distance,
+    then the document's dense rank by best distance and uri), so the hits plan is evaluated
+    once. A query has at most top_k hits, so every window partition is small.
+    """
+    if groups is not None:
+        kept = hits.join(groups.select("query_id", "uri"), ["query_id", "uri"], "left_semi")
+    else:
+        best = F.min("distance").over(Window.partitionBy("query_id", "uri"))
+        doc_rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("_best", "uri"))
+        kept = hits.withColumn("_best", best).withColumn("_doc", doc_rank).filter(F.col("_doc") <= patents_limit)
     w = Window.partitionBy("query_id", "uri").orderBy("distance", "component_pos")
     return kept.withColumn("hit_rank", F.row_number().over(w).cast("long")).select(*HIT_COLUMNS, "hit_rank")
 

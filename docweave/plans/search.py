@@ -128,8 +128,7 @@ GROUPED_SEARCH_SQL = _SEARCH + _GROUPS + " SELECT * FROM gr WHERE doc_rank <= 20
 
 def document_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hit of each document a grouped search returns, nearest first."""
-    hits = _hits(Dataset(spark, tables_dir))
-    return S.document_hits(hits, S.grouped_search(hits))
+    return S.document_hits(_hits(Dataset(spark, tables_dir)))
 
 
 DOCUMENT_HITS_SQL = _SEARCH + _GROUPS + """
