@@ -62,13 +62,15 @@ def _applicant_key(text: str | None) -> str | None:
     return key or None
 
 
-@F.pandas_udf(T.StringType())
-def applicant_key(names: pd.Series) -> pd.Series:
-    """Spelling-insensitive applicant key: Unicode NFC, full case folding ('Straße' == 'STRASSE'),
-    surrounding white space removed and inner runs collapsed to one space; null when blank.
-
-    Spark has no NFC normalisation or full case folding, so this one step runs in Python over
-    Arrow batches; distinct names are keyed once per batch.
-    """
+def _applicant_keys(names: pd.Series) -> pd.Series:
     uniques = {v: _applicant_key(v) for v in names.dropna().unique()}
     return names.map(uniques, na_action="ignore")
+
+
+# Spark has no NFC normalisation or full case folding, so this one step runs in Python over Arrow
+# batches (distinct names keyed once per batch). The function is deterministic; it is declared
+# non-deterministic only so that the optimizer does not copy it into pushed-down filters, which
+# would run it twice.
+applicant_key = F.pandas_udf(_applicant_keys, T.StringType()).asNondeterministic()
+applicant_key.__doc__ = """Spelling-insensitive applicant key: Unicode NFC, full case folding ('Straße' == 'STRASSE'),
+surrounding white space removed and inner runs collapsed to one space; null when blank."""

@@ -158,10 +158,10 @@ def portfolio_analysis_normalized(counts: DataFrame, min_patents: int = 2) -> Da
 def applicant_domain_matrix(counts: DataFrame) -> DataFrame:
     """Documents per applicant and domain, with the domain's share of the applicant's documents."""
     cells = counts.groupBy("applicant", "invention_domain").agg(F.count("*").alias("patents"))
-    totals = cells.groupBy("applicant").agg(F.sum("patents").alias("_all"))
-    return cells.join(totals, "applicant").select(
-        "applicant", "invention_domain", "patents", (F.col("patents") / F.col("_all")).alias("share")
-    )
+    # One row per (applicant, domain) after the aggregation, so an applicant's window holds at
+    # most one row per domain however many documents it has.
+    total = F.sum("patents").over(Window.partitionBy("applicant"))
+    return cells.select("applicant", "invention_domain", "patents", (F.col("patents") / total).alias("share"))
 
 
 def applicant_variants(current_extractions: DataFrame) -> DataFrame:

@@ -21,9 +21,19 @@ SELECT len(components)::BIGINT AS num_components FROM current_graphs WHERE len(c
 """
 
 
-def component_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _stored_sizes(spark: SparkSession, tables_dir: str, workspace: str | None, job: str) -> DataFrame:
+    """(uri, invention_domain, num_components) of the current graphs, stored once.
+
+    Outlier jobs read the sizes twice (statistics, then the rows beyond the cut-off); storing the
+    narrow table makes the graph table's scan and current-row aggregation happen once.
+    """
+    ws = workspace or dataset_workspace(spark, tables_dir)
+    return StageTable(spark, f"{ws}/analytics/{job}_sizes").write(Dataset(spark, tables_dir).current_graph_measures("num_components"))
+
+
+def component_outliers(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Current graphs with more components than the corpus mean plus three sample deviations."""
-    return A.component_outliers(Dataset(spark, tables_dir).current_graph_measures("num_components"))
+    return A.component_outliers(_stored_sizes(spark, tables_dir, workspace, "outliers"))
 
 
 _SIZES = f"""
@@ -35,9 +45,9 @@ cut AS (SELECT avg(n) + 3 * stddev_samp(n) AS cutoff FROM sizes WHERE n IS NOT N
 COMPONENT_OUTLIERS_SQL = _SIZES + "SELECT uri, n AS num_components FROM sizes, cut WHERE n > cutoff"
 
 
-def outlier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def outlier_report(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Outliers as a ranked list of file names and counts, largest first."""
-    return A.outlier_report(Dataset(spark, tables_dir).current_graph_measures("num_components"))
+    return A.outlier_report(_stored_sizes(spark, tables_dir, workspace, "outlier_report"))
 
 
 OUTLIER_REPORT_SQL = _SIZES + """
@@ -47,9 +57,9 @@ FROM sizes, cut WHERE n > cutoff
 """
 
 
-def component_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+def component_histogram(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Documents per component count, with outliers and the maximum per bin (bin width 1)."""
-    return A.component_histogram(Dataset(spark, tables_dir).current_graph_measures("num_components"))
+    return A.component_histogram(_stored_sizes(spark, tables_dir, workspace, "histogram"))
 
 
 COMPONENT_HISTOGRAM_SQL = _SIZES + """
@@ -70,9 +80,9 @@ FROM sizes WHERE invention_domain IS NOT NULL AND n > 0 GROUP BY ALL
 """
 
 
-def outliers_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+def outliers_by_domain(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Component-count outliers judged within each invention domain."""
-    return A.outliers_by_domain(Dataset(spark, tables_dir).current_graph_measures("num_components"))
+    return A.outliers_by_domain(_stored_sizes(spark, tables_dir, workspace, "domain_outliers"))
 
 
 OUTLIERS_BY_DOMAIN_SQL = _SIZES + """,
