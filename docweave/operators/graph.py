@@ -212,14 +212,9 @@ def graph_quality_report(graphs: DataFrame) -> DataFrame:
     )
 
 
-def graph_version_changes(graphs: DataFrame) -> DataFrame:
-    """For uris with two or more good versions, names the latest version added or removed.
-
-    Versions are distinct (uri, generated_at) among rows without error and with components. The
-    two newest versions per uri are picked with a per-uri top-2 window (partial limit before the
-    shuffle); the name multisets are compared inside the row.
-    """
-    v = (
+def graph_versions(graphs: DataFrame) -> DataFrame:
+    """Distinct good versions (uri, generated_at) with their normalised component names."""
+    return (
         graphs.filter(F.col("error").isNull() & F.col("components").isNotNull())
         .select(
             "uri",
@@ -228,6 +223,17 @@ def graph_version_changes(graphs: DataFrame) -> DataFrame:
         )
         .dropDuplicates(["uri", "generated_at"])
     )
+
+
+def graph_version_changes(graphs: DataFrame, versions_table: DataFrame | None = None) -> DataFrame:
+    """For uris with two or more good versions, names the latest version added or removed.
+
+    Versions are distinct (uri, generated_at) among rows without error and with components. The
+    two newest versions per uri are picked with a per-uri top-2 window (partial limit before the
+    shuffle); the name multisets are compared inside the row. Pass `versions_table` (the output
+    of `graph_versions`, stored) to read the versions once for both the count and the pick.
+    """
+    v = versions_table if versions_table is not None else graph_versions(graphs)
     versions = v.groupBy("uri").agg(F.count("*").alias("versions")).filter(F.col("versions") >= 2)
     ranked = v.withColumn("rn", F.row_number().over(Window.partitionBy("uri").orderBy(F.desc("generated_at")))).filter("rn <= 2")
     pair = ranked.groupBy("uri").agg(
