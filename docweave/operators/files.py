@@ -105,10 +105,16 @@ def pending_extractions(registered: DataFrame, extractions: DataFrame) -> DataFr
 def orphan_uris(files: DataFrame, derived: dict[str, DataFrame]) -> DataFrame:
     """Distinct uris of each derived table that no listed file carries (exact comparison).
 
-    The derived uris are unioned first, so the file listing is shuffled once for one anti-join.
+    All uris, the listing's included, go through one aggregation by uri that records whether the
+    listing holds it and which derived tables do (at most one name per table, deduplicated within
+    each partition first); unlisted uris are then expanded per table. One shuffle, no join.
     """
-    parts = [df.select(F.lit(name).alias("table_name"), "uri") for name, df in derived.items()]
+    parts = [files.select("uri", F.lit(None).cast("string").alias("table_name"))]
+    parts += [df.select("uri", F.lit(name).alias("table_name")) for name, df in derived.items()]
     tagged = parts[0]
     for p in parts[1:]:
         tagged = tagged.unionByName(p)
-    return tagged.distinct().join(files.select("uri"), "uri", "left_anti").select("table_name", "uri")
+    per_uri = tagged.groupBy("uri").agg(
+        F.max(F.col("table_name").isNull()).alias("listed"), F.collect_set("table_name").alias("tables")
+    )
+    return per_uri.filter(~F.col("listed")).select(F.explode("tables").alias("table_name"), "uri")
