@@ -150,6 +150,16 @@ def portfolio_analysis(counts: DataFrame, min_patents: int = 2) -> DataFrame:
     return _portfolios(counts, F.col("applicant"), "applicant", min_patents)
 
 
+def portfolio_trend(counts: DataFrame, extracted_at: DataFrame) -> DataFrame:
+    """Per applicant and UTC year of the current extraction: connected documents and their mean
+    connection count (2 decimals, halves up). Zero- or null-connection documents are left out."""
+    year = F.year(F.to_utc_timestamp("extracted_at", F.current_timezone())).alias("year")
+    rows = counts.filter(F.col("total_connections") > 0).join(extracted_at.select("uri", year), "uri")
+    agg = rows.groupBy("applicant", "year").agg(F.count("*").alias("patents"), F.sum("total_connections").alias("_sum"))
+    return agg.select("applicant", "year", "patents",
+                      _round2_half_up(F.col("_sum"), F.col("patents")).alias("average_connection_density"))
+
+
 def portfolio_analysis_normalized(counts: DataFrame, min_patents: int = 2) -> DataFrame:
     """As portfolio_analysis, grouped by the spelling-insensitive applicant key."""
     return _portfolios(counts, applicant_key(F.col("applicant")), "applicant_key", min_patents)

@@ -134,6 +134,22 @@ def portfolio_analysis_normalized(spark: SparkSession, tables_dir: str) -> DataF
     return A.portfolio_analysis_normalized(_connection_counts(Dataset(spark, tables_dir)))
 
 
+def applicant_portfolio_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected patents and mean connections per applicant and year of extraction."""
+    ds = Dataset(spark, tables_dir)
+    current = ds.current_extractions("applican")
+    counts = A.connection_counts(current, ds.current_graph_measures("total_connections"))
+    return A.portfolio_trend(counts, current)
+
+
+APPLICANT_PORTFOLIO_TREND_SQL = _COUNTS + """
+SELECT c.applicant, year(e.extracted_at AT TIME ZONE 'UTC')::INTEGER AS year, count(*)::BIGINT AS patents,
+       ((200 * sum(total_connections) + count(*)) // (2 * count(*))) / 100.0 AS average_connection_density
+FROM counts c JOIN current_extractions e ON c.uri = e.uri
+WHERE total_connections > 0 GROUP BY 1, 2
+"""
+
+
 def applicant_domain_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents per applicant and domain with each domain's share of the applicant's documents."""
     return A.applicant_domain_matrix(_connection_counts(Dataset(spark, tables_dir)))
