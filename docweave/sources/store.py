@@ -23,12 +23,14 @@ _SNAPSHOT = re.compile(r"^v=(\d{8})(?:-([0-9a-f]{8}))?$")
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for written tables and stream checkpoints: `spark.checkpoint.dir`.
+    """The shared folder for written tables and stream checkpoints: `spark.checkpoint.dir`
+    (or the folder given to `SparkContext.setCheckpointDir`).
 
     On a cluster it must be set to a folder every executor can reach. Only a local master
     without the setting gets a private folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+            or spark.sparkContext.getCheckpointDir())
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
