@@ -10,7 +10,8 @@ Two ways to bring queries and items together:
   its vectors are shipped to every task and the item table is scanned once, in place;
 * tiles: otherwise both sides are hashed into blocks and every (query block, item block) tile
   is scored by one task via `cogroup`, so no task holds more than about `tile_rows` rows of
-  either side.
+  either side (20,000 by default: about 10 MB of 64-long vectors per side). Each side is
+  replicated once per block of the other, so larger tiles mean less shuffle.
 
 The distance is 1 - a.b / (|a| |b|). A pair has no distance (and is never returned) when either
 vector is null, their lengths differ, an element is not finite or a norm is zero. Ties are broken
@@ -168,7 +169,7 @@ def nearest(
     threshold: float | None = None,
     exclude_key: str | None = None,
     broadcast_limit: int = 20000,
-    tile_rows: int = 4096,
+    tile_rows: int = 20000,
 ) -> DataFrame:
     """The k nearest items per query: (query_key, *item_cols, distance, rank).
 
@@ -214,7 +215,7 @@ def pair_counts(
     item_vector: str,
     threshold: float,
     broadcast_limit: int = 20000,
-    tile_rows: int = 4096,
+    tile_rows: int = 20000,
 ) -> DataFrame:
     """Per query: items with a defined distance (`valid_pairs`) and with distance below threshold."""
     spark = queries.sparkSession
