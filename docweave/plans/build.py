@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docweave.functions.providers import HashingEmbedder, HeaderDocumentModel, HeuristicGraphModel, KeywordTextModel
 from docweave.operators import extraction as X
@@ -20,7 +21,8 @@ from docweave.operators.index import build_search_index
 from docweave.operators.search import prepare_queries
 from docweave.plans.tables import Dataset
 from docweave.sources.objects import scan_objects
-from docweave.sources.store import StageTable, dataset_workspace
+from docweave.schemas import COMPONENT_EMBEDDINGS, CONTEXT_EMBEDDINGS, SEARCH_INDEX
+from docweave.sources.store import BucketedTable, StageTable, dataset_workspace
 
 QUERY_INSTRUCTION = "Represent this technical patent component for semantic search: "
 
@@ -129,3 +131,43 @@ def corpus_build(spark: SparkSession, tables_dir: str, workspace: str | None = N
 def corpus_build_from_folder(spark: SparkSession, pdf_dir: str, workspace: str) -> DataFrame:
     """The same build starting from a folder of PDF files read with the binary-file source."""
     return run_build(spark, scan_objects(spark, pdf_dir, glob="*"), workspace, require_gs=False)
+
+
+def incremental_corpus_build(spark: SparkSession, tables_dir: str, workspace: str | None = None,
+                             document_model=None, graph_model=None, embedder=None, weight: float = 0.7,
+                             buckets: int = 32) -> DataFrame:
+    """The build for files new or changed since the last run; returns the whole current index.
+
+    Files are compared with the stored (uri, content digest) pairs of earlier runs with one
+    anti-join before any model stage, so unchanged files cost no model call. Each stage's new
+    rows replace the stored rows of the same documents, and only the touched documents' index
+    rows are re-blended. Running it again on unchanged files changes nothing.
+    """
+    ws = f"{_ws(spark, tables_dir, workspace)}/incremental"
+    files = Dataset(spark, tables_dir).table("patent_files")
+    seen = BucketedTable(spark, f"{ws}/built_files", "uri", buckets)
+    # Files without content get a fixed marker, so an unchanged unreadable file also matches.
+    digests = files.select("uri", F.coalesce(F.sha2("content", 256), F.lit("no content")).alias("digest"))
+    fresh_keys = StageTable(spark, f"{ws}/staging/fresh").write(
+        digests.join(seen.read(_SEEN), ["uri", "digest"], "left_anti"))
+    fresh = files.join(fresh_keys.select("uri"), "uri", "left_semi")
+    extractions = _extract(spark, fresh, ws, document_model)
+    graphs = _graphs(spark, extractions, ws, graph_model)
+    comps = _embed_components(spark, graphs, ws, embedder)
+    ctx = _embed_context(spark, extractions, ws, embedder)
+    vectors = BucketedTable(spark, f"{ws}/component_vectors", "uri", buckets)
+    contexts = BucketedTable(spark, f"{ws}/context_vectors", "uri", buckets)
+    index = BucketedTable(spark, f"{ws}/component_search_index", "uri", buckets)
+    touched = vectors.buckets_of(fresh_keys) | contexts.buckets_of(fresh_keys)
+    # Every fresh document's old rows go, whether or not it still yields new ones (a file that
+    # became unreadable leaves the index, as in a full build).
+    vectors.replace(comps.select(*COMPONENT_EMBEDDINGS.fieldNames()), COMPONENT_EMBEDDINGS, keys=fresh_keys, touched=touched)
+    contexts.replace(ctx.select(*CONTEXT_EMBEDDINGS.fieldNames()), CONTEXT_EMBEDDINGS, keys=fresh_keys, touched=touched)
+    blended = build_search_index(vectors.read_for(fresh_keys, COMPONENT_EMBEDDINGS, touched),
+                                 contexts.read_for(fresh_keys, CONTEXT_EMBEDDINGS, touched), weight)
+    index.replace(blended, SEARCH_INDEX, keys=fresh_keys, touched=touched)
+    seen.merge_latest(fresh_keys, ["uri"], ["digest"], _SEEN, touched)
+    return index.read(SEARCH_INDEX)
+
+
+_SEEN = T.StructType([T.StructField("uri", T.StringType()), T.StructField("digest", T.StringType())])

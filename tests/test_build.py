@@ -67,3 +67,14 @@ def test_build_from_a_folder_of_files(spark, workspace):
     got = sorted((r["uri"].rsplit("/", 1)[-1], r["component_name"]) for r in index)
     assert got == [("A-1.pdf", "pump housing"), ("A-1.pdf", "valve"), ("B-2.PDF", "lens")]
     assert all(r["combined_vector"] is not None and len(r["combined_vector"]) == 64 for r in index)
+
+
+def test_incremental_build_skips_unchanged_files(spark, workspace):
+    d = data_dir("sf0.01")
+    first = {(r["uri"], r["component_pos"]): r["combined_vector"] for r in build.incremental_corpus_build(spark, d, workspace=workspace).collect()}
+    full = {(r["uri"], r["component_pos"]): r["combined_vector"] for r in build.corpus_build(spark, d, workspace=workspace + "/full").collect()}
+    assert first == full and first
+    again = {(r["uri"], r["component_pos"]): r["combined_vector"] for r in build.incremental_corpus_build(spark, d, workspace=workspace).collect()}
+    assert again == first
+    fresh = spark.read.parquet(max(__import__("glob").glob(f"{workspace}/**/incremental/staging/fresh/v=*", recursive=True)))
+    assert fresh.count() == 0
