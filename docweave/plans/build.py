@@ -24,6 +24,7 @@ from docweave.sources.objects import scan_objects
 from docweave.schemas import COMPONENT_EMBEDDINGS, CONTEXT_EMBEDDINGS, SEARCH_INDEX
 from docweave.sources.store import BucketedTable, StageTable, dataset_workspace
 
+# The fixed task instruction placed before every query text when queries are embedded.
 QUERY_INSTRUCTION = "Represent this technical patent component for semantic search: "
 
 
