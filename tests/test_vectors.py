@@ -1,6 +1,7 @@
 """Related patents, the cell index and approximate search: exactness, fixed point and recall."""
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from docweave.operators import analytics as A
@@ -94,3 +95,20 @@ def test_tiled_path_equals_broadcast_path(spark):
     a = sorted(tuple(r) for r in pair_counts(queries, index, **counts).collect())
     b = sorted(tuple(r) for r in pair_counts(queries, index, broadcast_limit=0, tile_rows=50, **counts).collect())
     assert a == b
+
+
+def test_crowded_cells_split_into_chunks_give_the_same_answer(spark):
+    from docweave.operators import ivf
+
+    ds = Dataset(spark, data_dir("sf0.01"))
+    kept = V.kept_context_vectors(ds)
+    points = ivf.unit_points(kept, ["uri"], "context_vector")
+    centroids = ivf.train_centroids(points, 4, max_iter=5)
+    members = ivf.assign_cells(points, ["uri"], centroids).join(kept, "uri").select(
+        F.col("uri").alias("neighbor_uri"), "cell_id", "context_vector")
+    probes = ivf.probe_cells(points, "uri", centroids, 2)
+    args = dict(query_key="uri", query_vector="context_vector", item_vector="context_vector", item_cols=["neighbor_uri"],
+                tie_cols=["neighbor_uri"], k=10, exclude_key="neighbor_uri")
+    whole = sorted(tuple(r) for r in ivf.ivf_nearest(kept, probes, members, chunk_rows=100000, **args).select("uri", "neighbor_uri", "rank").collect())
+    split = sorted(tuple(r) for r in ivf.ivf_nearest(kept, probes, members, chunk_rows=7, **args).select("uri", "neighbor_uri", "rank").collect())
+    assert whole == split and whole
