@@ -1,6 +1,6 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words, each with the white space before it. A tokenizer never merges
+Spark splits the texts into words, each with the space before it. A tokenizer never merges
 across such a boundary, so a text's ids are its words' ids in a row. Words repeat: each block of
 documents is turned into a table of its distinct words, the tokenizer encodes every entry once, and
 the ids are joined back by position. Decoding joins ids with the vocabulary's pieces by id.
@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from docweave.sources.shipping import ship_package
 
-# White space of any script, as the tokenizer's split pattern has it.
-_SPACE = r"\x09-\x0D\x20\x85\xA0  -     　"
+# What may follow a space without starting a word: white space of any script (all of U+2000 to U+206F, to be safe).
+_SPACE = r"\s\x0B\x1C-\x1F\x85\xA0  -⁯　"
 
 
 def spaced_words(text: Column) -> Column:
-    """Cut a text where white space follows another character. The pieces joined give the text."""
-    return F.split(F.coalesce(text, F.lit("")), rf"(?<=[^{_SPACE}])(?=[{_SPACE}])")
+    """Cut a text before each space that a word follows. The pieces joined give the text."""
+    return F.split(F.coalesce(text, F.lit("")), rf"(?= [^{_SPACE}])")
 
 
 def _plain_schema(df: DataFrame) -> str:

@@ -52,26 +52,38 @@ class PieceModel:
     """Piece probabilities of each language, and the log of each language's share of the labelled texts."""
 
     def __init__(self, langs: list[str], pieces: dict[str, np.ndarray], priors: np.ndarray):
-        self.langs, self.pieces, self.priors = langs, pieces, priors
-
-    def word_scores(self, word: str) -> np.ndarray:
-        """Log-probability of the word in each language, summed over all its segmentations."""
-        pieces = self.pieces
-        ways = [np.ones(len(self.langs))]
-        shift = np.zeros(len(self.langs))
-        for end in range(1, len(word) + 1):
+        self.langs, self.priors = langs, priors
+        self.rows = {piece: k for k, piece in enumerate(pieces, 1)}
+        # Row 0 stands for everything that is not a piece.
+        self.probabilities = np.vstack([np.zeros(len(langs)), *pieces.values()])
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Log-probability of each word in each language, summed over all its segmentations.
+
+        Words of one length go through the forward pass together.
+        """
+        scores = np.zeros((len(words), len(self.langs)))
+        lengths = np.array([len(w) for w in words], dtype=np.int64)
+        for length in np.unique(lengths):
+            at = np.nonzero(lengths == length)[0]
+            scores[at] = self._forward([words[k] for k in at], int(length))
+        return scores
+
+    def _forward(self, words: list[str], length: int) -> np.ndarray:
+        row_of, probabilities = self.rows.get, self.probabilities
+        # ways[-k]: probability of the first `end - k` characters.
+        ways = [np.ones((len(words), len(self.langs)))]
+        shift = np.zeros_like(ways[0])
+        for end in range(1, length + 1):
             total = ways[-1] * _UNKNOWN
-            for back in range(1, min(len(ways), _LONGEST_PIECE) + 1):
-                p = pieces.get(word[end - back:end])
-                if p is not None:
-                    total = total + ways[-back] * p
-            ways.append(total)
-            if len(ways) > _LONGEST_PIECE:
-                del ways[0]
-            if end % 32 == 0:  # keeps very long words above the smallest float
-                scale = ways[-1]
-                ways = [w / scale for w in ways]
-                shift = shift + np.log(scale)
+            for back in range(1, len(ways) + 1):
+                rows = np.array([row_of(w[end - back:end], 0) for w in words])
+                if rows.any():
+                    total += ways[-back] * probabilities[rows]
+            ways = [*ways[1 - _LONGEST_PIECE:], total]
+            if end % 24 == 0:  # keeps long words above the smallest float
+                shift += np.log(total)
+                ways = [w / total for w in ways]
         return np.log(ways[-1]) + shift
 
 
@@ -128,17 +140,15 @@ def _predict(model: PieceModel):
         for b in batches:
             words = b.column(b.num_columns - 1)
             coded = words.flatten().dictionary_encode()
+            table = coded.dictionary.to_pylist()
             if len(cache) > _CACHED_WORDS:
                 cache.clear()
-            scores = np.zeros((len(coded.dictionary) + 1, len(model.langs)))
-            for k, word in enumerate(coded.dictionary.to_pylist()):
-                row = cache.get(word)
-                if row is None:
-                    row = cache[word] = model.word_scores(word)
-                scores[k] = row
+            new = [w for w in table if w not in cache]
+            cache.update(zip(new, model.word_scores(new)))
+            scores = np.array([*(cache[w] for w in table), np.zeros(len(model.langs))])
             sizes = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
             # A closing extra row keeps the last start in range; texts without words are masked below.
-            flat = np.append(coded.indices.to_numpy(zero_copy_only=False), len(coded.dictionary))
+            flat = np.append(coded.indices.to_numpy(zero_copy_only=False), len(table))
             starts = np.cumsum(sizes) - sizes
             langs, best = [UNDETERMINED] * len(sizes), np.zeros(len(sizes))
             if len(model.langs):
