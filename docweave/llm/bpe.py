@@ -14,6 +14,7 @@ Null texts count as empty: they have no ids and decode to an empty text.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 
 from docweave.sources.shipping import ship_package
 
+# The tokenizer's own record of a word is far larger than its ids.
+_ENCODED_AT_ONCE = 10_000
 # What may follow a space without starting a word: white space of any script (all of U+2000 to U+206F, to be safe).
 _SPACE = r"\s\x0B\x1C-\x1F\x85\xA0  -⁯　"
 
@@ -36,8 +39,15 @@ def _plain_schema(df: DataFrame) -> str:
     return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema)
 
 
+def _ids(tokenizer, words: list[str]) -> pa.ListArray:
+    encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    return pa.array([e.ids for e in encoded], pa.list_(pa.int32()))
+
+
 def _encode(tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs one task per core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -46,8 +56,9 @@ def _encode(tokenizer_json: str):
         for b in batches:
             words = b.column(b.num_columns - 1)
             table = words.flatten().dictionary_encode()
-            encoded = [e.ids for e in tokenizer.encode_batch_fast(table.dictionary.to_pylist(), add_special_tokens=False)]
-            ids = pa.array(encoded, pa.list_(pa.int32())).take(table.indices)
+            entries = range(0, len(table.dictionary), _ENCODED_AT_ONCE)
+            encoded = [_ids(tokenizer, table.dictionary.slice(k, _ENCODED_AT_ONCE).to_pylist()) for k in entries]
+            ids = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks().take(table.indices)
             # From words per document and ids per word to ids per document.
             word_ends = words.offsets.to_numpy() - words.offsets[0].as_py()
             id_ends = ids.offsets.to_numpy()
