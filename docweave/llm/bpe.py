@@ -70,14 +70,14 @@ def _encode(tokenizer_json: str):
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
-    """Add `ids`, the token ids of the whole text without added special tokens. A column of that name is
-    replaced. The tokenizer file (JSON) is read once, where the job is started."""
+    """Put `ids`, the token ids of the whole text without added special tokens, in place of the text. Another
+    column of that name is replaced. The tokenizer file (JSON) is read once, where the job is started."""
     ship_package(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
-    kept = docs.drop("ids")
-    words = kept.withColumn("_words", spaced_words(F.col(text_col)))
-    return words.mapInArrow(_encode(tokenizer_json), f"{_plain_schema(kept)}, ids array<int>")
+    others = docs.drop("ids", text_col)
+    words = docs.select(*others.columns, spaced_words(F.col(text_col)).alias("_words"))
+    return words.mapInArrow(_encode(tokenizer_json), ", ".join(filter(None, [_plain_schema(others), "ids array<int>"])))
 
 
 def piece_table(tokenizer_file: str) -> list[bytes]:

@@ -1,8 +1,8 @@
 """Fixity audit of web archives with Merkle trees.
 
 An archive is a set of files, each a run of records at ascending offsets. Every record is hashed once.
-A tree over each file then hashes ordered ranges of offsets: 1 MiB at the bottom, and sixteen times as
-much on each level up to the root. Two replicas are compared from their roots down, and only ranges
+A tree over each file then hashes ordered ranges of offsets: 1 MiB at the bottom, then 1 GiB, then
+the whole file. Two replicas are compared from their roots down, and only ranges
 whose digests differ are opened, until the damaged records are left.
 
 Ranges are fixed by offset, so damage stays in its own branch, and a range holds no more records than
@@ -18,9 +18,9 @@ from docweave.llm.shared import stored
 
 #: Bits of an offset that the lowest ranges cover, and that each level adds.
 LEAF_BITS = 20
-LEVEL_BITS = 4
-#: Levels of ranges: the top ones cover 2^40 bytes, more than any archive file has.
-LEVELS = 6
+LEVEL_BITS = 10
+#: Levels of ranges: the top one covers 2^40 bytes, more than any archive file has.
+LEVELS = 3
 
 
 def warc_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", content_col: str = "html", pages_per_file: int = 500) -> DataFrame:

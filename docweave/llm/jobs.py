@@ -33,7 +33,7 @@ def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again."""
     vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    encoded = bpe.encode(table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    encoded = bpe.encode(table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
     decoded = bpe.decode(encoded, vocabulary)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),

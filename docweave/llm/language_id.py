@@ -29,8 +29,6 @@ FIT_DOCS = 12_000
 _LONGEST_PIECE = 12
 _SMOOTHING = 0.2
 _UNKNOWN = 1e-7
-# Words scored once per task and kept for its later batches.
-_CACHED_WORDS = 400_000
 
 
 def letter_runs(text: Column) -> Column:
@@ -136,16 +134,11 @@ def fit(labelled: DataFrame, pieces: list[str], text_col: str = "text", lang_col
 
 def _predict(model: PieceModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache: dict[str, np.ndarray] = {}
         for b in batches:
             words = b.column(b.num_columns - 1)
             coded = words.flatten().dictionary_encode()
             table = coded.dictionary.to_pylist()
-            if len(cache) > _CACHED_WORDS:
-                cache.clear()
-            new = [w for w in table if w not in cache]
-            cache.update(zip(new, model.word_scores(new)))
-            scores = np.array([*(cache[w] for w in table), np.zeros(len(model.langs))])
+            scores = np.vstack([model.word_scores(table), np.zeros(len(model.langs))])
             sizes = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
             # A closing extra row keeps the last start in range; texts without words are masked below.
             flat = np.append(coded.indices.to_numpy(zero_copy_only=False), len(table))
