@@ -38,11 +38,16 @@ class GraphModel(Protocol):
 _TOKEN = re.compile(r"[^\W_]+", re.UNICODE)
 
 
+# The fixed task instruction placed before every query text when queries are embedded.
+QUERY_INSTRUCTION = "Represent this technical patent component for semantic search: "
+
+
 class HashingEmbedder:
     """Signed feature hashing (Weinberger et al., 2009) of lower-cased word tokens, unit length.
 
     A token's bucket is the first 8 hex digits of its MD5 modulo `dim`; bit 31 of the same number
-    gives its sign. Texts without tokens get no vector.
+    gives its sign. Texts without tokens get no vector. The query instruction steers models that were
+    trained on it; here its words would only drown the query's, so they count for nothing.
     """
 
     def __init__(self, dim: int = 64):
@@ -65,7 +70,7 @@ class HashingEmbedder:
                 out.append(None)
                 continue
             vec = [0.0] * self.dim
-            for tok in _TOKEN.findall(text.lower()):
+            for tok in _TOKEN.findall(text.removeprefix(QUERY_INSTRUCTION).lower()):
                 i, s = self._slot(tok)
                 vec[i] += s
             n = math.sqrt(sum(v * v for v in vec))
@@ -86,7 +91,7 @@ TECHNICAL_WORDS = (
 class KeywordTextModel:
     """Answers 'Yes' when the user text of a prompt holds a technical word, else 'No'.
 
-    Only the text after the last 'Query:' marker is inspected, because the prompt's own
+    Only the text after the last 'Request:' marker is inspected, because the prompt's own
     instruction mentions technical topics.
     """
 
@@ -96,7 +101,7 @@ class KeywordTextModel:
     def generate(self, prompts: list[str], temperature: float = 0.0, max_output_tokens: int = 1024) -> list[str]:
         answers = []
         for prompt in prompts:
-            user = prompt.rsplit("Query:", 1)[-1]
+            user = prompt.rsplit("Request:", 1)[-1]
             tokens = {t.rstrip("s") for t in _TOKEN.findall(user.lower())} | set(_TOKEN.findall(user.lower()))
             answer = "Yes" if tokens & self.words else "No"
             answers.append(" ".join(answer.split()[:max_output_tokens]))
@@ -138,7 +143,7 @@ DOMAINS = (
     "medical devices", "optics", "robotics", "semiconductors", "thermal management", "wireless communication",
 )
 
-_FIGURE = re.compile(r"shows the ([^\W\d_][\w -]{0,60}?) in an? ", re.UNICODE)
+_FIGURE = re.compile(r"shows the ([^\W\d_][\w -]*?) in an? ", re.UNICODE)
 _SENTENCE = re.compile(r"(?<=[.!?])\s+|\n\s*\n")
 
 

@@ -58,7 +58,7 @@ def thousands(col: Column | str) -> Column:
 def _applicant_key(text: str | None) -> str | None:
     if text is None:
         return None
-    key = " ".join(unicodedata.normalize("NFC", text).casefold().split())
+    key = " ".join(unicodedata.normalize("NFC", unicodedata.normalize("NFD", text).casefold()).split())
     return key or None
 
 

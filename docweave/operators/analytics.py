@@ -46,20 +46,10 @@ def component_outliers(graphs: DataFrame, sigmas: float = 3.0) -> DataFrame:
     return sizes.filter(F.col("num_components") > outlier_cutoff(sizes, sigmas)).select("uri", "num_components")
 
 
-def outlier_report(graphs: DataFrame, sigmas: float = 3.0, window_limit: int = 100_000) -> DataFrame:
-    """The outliers as a ranked display list, largest first (ties by uri).
-
-    Outliers are few by construction (at most a tenth of the graphs for three deviations), but
-    their number is checked: up to `window_limit` rows they are ranked by one window in one
-    task, beyond it by a range-partitioned distributed rank.
-    """
+def outlier_report(graphs: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """The outliers as a ranked display list, largest first (ties by uri)."""
     out = component_outliers(graphs, sigmas).select(file_name("uri").alias("file_name"), "uri", "num_components")
-    order = [F.desc("num_components"), F.asc("uri")]
-    if out.count() <= window_limit:
-        ranked = out.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    else:
-        ranked = global_rank(out, order)
-    return ranked.select("rank", "file_name", "uri", "num_components")
+    return global_rank(out, [F.desc("num_components"), F.asc("uri")]).select("rank", "file_name", "uri", "num_components")
 
 
 def component_histogram(graphs: DataFrame, bin_width: int = 1, sigmas: float = 3.0) -> DataFrame:

@@ -16,26 +16,28 @@ def is_pdf_name(uri: Column) -> Column:
     return F.lower(file_name(uri)).endswith(".pdf")
 
 
-def register_pdf_objects(files: DataFrame, require_gs: bool = True) -> DataFrame:
-    """One row per listed PDF with patent id, bucket, object name and a readability status.
-
-    Status is the first that applies of 'bad_uri', 'unreadable' (no content), 'empty',
-    'not_pdf' (content not starting with '%PDF-') and 'ok'. Only the first five bytes and the
-    length of the content are inspected; the content itself is not carried further. With
-    `require_gs=False` (files read from a folder of another file system) the scheme is not
-    checked; bucket and object name are still filled for gs uris.
-    """
-    valid, bucket, obj = gs_parts(F.col("uri"))
-    if not require_gs:
-        valid = F.lit(True)
+def pdf_status(require_gs: bool = True) -> Column:
+    """Readability of a listed file, from its own row: the first that applies of 'bad_uri',
+    'unreadable' (no content), 'empty', 'not_pdf' (content not starting with '%PDF-') and 'ok'."""
+    valid = gs_parts(F.col("uri"))[0] if require_gs else F.lit(True)
     content = F.col("content")
-    status = (
+    return (
         F.when(~valid, "bad_uri")
         .when(content.isNull(), "unreadable")
         .when(F.length(content) == 0, "empty")
         .when(F.substring(content, 1, 5) != F.lit(PDF_MAGIC), "not_pdf")
         .otherwise("ok")
     )
+
+
+def register_pdf_objects(files: DataFrame, require_gs: bool = True) -> DataFrame:
+    """One row per listed PDF with patent id, bucket, object name and a readability status.
+
+    Only the first five bytes and the length of the content are inspected; the content itself is
+    not carried further. With `require_gs=False` (files read from a folder of another file system)
+    the scheme is not checked; bucket and object name are still filled for gs uris.
+    """
+    _, bucket, obj = gs_parts(F.col("uri"))
     return files.filter(is_pdf_name(F.col("uri"))).select(
         "uri",
         patent_id_from_uri("uri").alias("patent_id"),
@@ -43,7 +45,7 @@ def register_pdf_objects(files: DataFrame, require_gs: bool = True) -> DataFrame
         obj.alias("object_name"),
         "size",
         "modified",
-        status.alias("status"),
+        pdf_status(require_gs).alias("status"),
     )
 
 

@@ -19,22 +19,39 @@ from docweave.operators.responses import parse_graph_reply
 from docweave.schemas import COMPONENTS, DOUBLE_VECTOR
 
 
+def _require_text(value) -> None:
+    """Raise when a provider's result holds text that is no valid Unicode, such as half a surrogate pair."""
+    if isinstance(value, str):
+        value.encode("utf-8")
+    elif isinstance(value, dict):
+        _require_text(list(value.values()))
+    elif isinstance(value, list):
+        for item in value:
+            if not isinstance(item, float):
+                _require_text(item)
+
+
 def _call_rows(fn, inputs: list) -> tuple[list, list]:
     """Call a batch provider; on failure, call it per row and record each row's error."""
+    def call(items):
+        results = list(fn(items))
+        _require_text(results)
+        return results
+
     try:
-        results = fn(inputs)
+        results = call(inputs)
         if len(results) != len(inputs):
             raise ValueError("provider returned a batch of another length")
-        return list(results), [None] * len(inputs)
+        return results, [None] * len(inputs)
     except Exception:
         results, errors = [], []
         for item in inputs:
             try:
-                results.append(fn([item])[0])
+                results.append(call([item])[0])
                 errors.append(None)
             except Exception as exc:
                 results.append(None)
-                errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                errors.append(f"{type(exc).__name__}: {exc}".encode("utf-8", "backslashreplace").decode("utf-8"))
         return results, errors
 
 
@@ -53,8 +70,12 @@ def generate_text(df: DataFrame, prompt_col: str, model: TextModel, temperature:
     return df.mapInPandas(run, schema)
 
 
-# The question put to the text model; the text after "Query: " is the user's.
-CLASSIFY_PROMPT = "Does this search query concern a technical, scientific or engineering subject? Reply Yes or No. Query: "
+# Put before the user's text to decide whether a search of the patent corpus can help with it.
+CLASSIFY_PROMPT = (
+    "You guard a search engine over machine parts described in patents. It can only help people who want to know how a "
+    "device, a material, a process or a program is built or works. If the request below is of that kind, answer yes; "
+    "for anything else answer no. Request: "
+)
 
 
 def classify_technical(df: DataFrame, text_col: str, model: TextModel) -> DataFrame:
@@ -66,15 +87,22 @@ def classify_technical(df: DataFrame, text_col: str, model: TextModel) -> DataFr
     )
 
 
+EMBEDDED = T.StructType([T.StructField("vector", DOUBLE_VECTOR), T.StructField("error", T.StringType())])
+
+
 def embed_text(df: DataFrame, text_col: str | Column, embedder: Embedder, out_col: str = "vector") -> DataFrame:
-    """Add one vector per row of text with the embedder, in Arrow batches."""
+    """Add one vector per row of text with the embedder, in Arrow batches, and `error` where the
+    embedder rejected the text (the vector is then null)."""
 
-    @F.pandas_udf(DOUBLE_VECTOR)
-    def embed(texts: pd.Series) -> pd.Series:
-        return pd.Series(embedder.embed([None if pd.isna(t) else t for t in texts]))
+    @F.pandas_udf(EMBEDDED)
+    def embed(texts: pd.Series) -> pd.DataFrame:
+        vectors, errors = _call_rows(embedder.embed, [None if pd.isna(t) else t for t in texts])
+        return pd.DataFrame({"vector": pd.Series(vectors, dtype=object), "error": pd.Series(errors, dtype=object)})
 
     col = F.col(text_col) if isinstance(text_col, str) else text_col
-    return df.withColumn(out_col, embed(col))
+    # Not deterministic as far as the optimizer knows, so that the two fields cost one call.
+    embedded = df.withColumn("_embedded", embed.asNondeterministic()(col))
+    return embedded.withColumns({out_col: F.col("_embedded.vector"), "error": F.col("_embedded.error")}).drop("_embedded")
 
 
 EXTRACTED = T.StructType(

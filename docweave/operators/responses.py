@@ -26,6 +26,10 @@ class _Invalid(Exception):
     pass
 
 
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def _string_or_null(value, what: str):
     if value is not None and not isinstance(value, str):
         raise _Invalid(f"{what} is not a string")
@@ -46,7 +50,13 @@ def parse_graph_reply(response: str | None, status: str | None) -> dict:
         if response is None:
             raise _Invalid("no response")
         try:
-            obj = json.loads(response.strip())
+            obj = json.loads(response.strip(), parse_constant=_no_constant)
+            # Half a surrogate pair, written as an escape, cannot be stored as text.
+            json.dumps(obj, ensure_ascii=False).encode("utf-8")
+        except UnicodeEncodeError:
+            raise _Invalid("text is not valid Unicode") from None
+        except RecursionError:
+            raise _Invalid("nested too deeply") from None
         except ValueError:
             raise _Invalid("not a single JSON document") from None
         if not isinstance(obj, dict):

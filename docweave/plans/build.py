@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docweave.functions.providers import HashingEmbedder, HeaderDocumentModel, HeuristicGraphModel, KeywordTextModel
+from docweave.functions.providers import QUERY_INSTRUCTION, HashingEmbedder, HeaderDocumentModel, HeuristicGraphModel, KeywordTextModel
 from docweave.operators import extraction as X
 from docweave.operators import files as FL
 from docweave.operators import models as M
@@ -24,10 +24,6 @@ from docweave.sources.objects import scan_objects
 from docweave.schemas import COMPONENT_EMBEDDINGS, CONTEXT_EMBEDDINGS, SEARCH_INDEX
 from docweave.sources.store import BucketedTable, StageTable, dataset_workspace
 
-# The fixed task instruction placed before every query text when queries are embedded.
-QUERY_INSTRUCTION = "Represent this technical patent component for semantic search: "
-
-
 def _ws(spark: SparkSession, tables_dir: str, workspace: str | None) -> str:
     return workspace or dataset_workspace(spark, tables_dir)
 
@@ -49,8 +45,9 @@ CONTENT_BATCH_ROWS = 16
 
 
 def _extract(spark: SparkSession, files: DataFrame, ws: str, model, require_gs: bool = True) -> DataFrame:
-    registered = StageTable(spark, f"{ws}/build/registered_files").write(FL.register_pdf_objects(files, require_gs))
-    ok = files.join(registered.filter(F.col("status") == "ok").select("uri"), "uri", "left_semi")
+    StageTable(spark, f"{ws}/build/registered_files").write(FL.register_pdf_objects(files, require_gs))
+    # A file's status follows from its own row, so its content stays in the scan task.
+    ok = files.filter(FL.is_pdf_name(F.col("uri")) & (FL.pdf_status(require_gs) == "ok"))
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(key)
     spark.conf.set(key, str(CONTENT_BATCH_ROWS))
@@ -96,7 +93,7 @@ def _embed_context(spark: SparkSession, extractions: DataFrame, ws: str, embedde
     context = F.concat_ws("\n\n", F.col("title"), F.col("abstract"))
     vectors = M.embed_text(current.select("uri", context.alias("context")), "context", embedder or HashingEmbedder(), "context_vector")
     return StageTable(spark, f"{ws}/build/context_embeddings").write(
-        vectors.select("uri", "context_vector", F.current_timestamp().alias("embedded_at")))
+        vectors.select("uri", "context_vector", F.current_timestamp().alias("embedded_at"), "error"))
 
 
 def embed_document_context(spark: SparkSession, tables_dir: str, workspace: str | None = None, embedder=None) -> DataFrame:
@@ -131,7 +128,7 @@ def corpus_build(spark: SparkSession, tables_dir: str, workspace: str | None = N
 
 def corpus_build_from_folder(spark: SparkSession, pdf_dir: str, workspace: str) -> DataFrame:
     """The same build starting from a folder of PDF files read with the binary-file source."""
-    return run_build(spark, scan_objects(spark, pdf_dir, glob="*"), workspace, require_gs=False)
+    return run_build(spark, scan_objects(spark, pdf_dir), workspace, require_gs=False)
 
 
 def incremental_corpus_build(spark: SparkSession, tables_dir: str, workspace: str | None = None,
@@ -139,18 +136,20 @@ def incremental_corpus_build(spark: SparkSession, tables_dir: str, workspace: st
                              buckets: int = 32) -> DataFrame:
     """The build for files new or changed since the last run; returns the whole current index.
 
-    Files are compared with the stored (uri, content digest) pairs of earlier runs with one
-    anti-join before any model stage, so unchanged files cost no model call. Each stage's new
-    rows replace the stored rows of the same documents, and only the touched documents' index
-    rows are re-blended. Running it again on unchanged files changes nothing.
+    A file is left alone when its content has the digest stored at its last successful build.
+    Each stage's new rows replace the stored rows of the same documents, and only the touched
+    documents' index rows are blended anew. Documents that are no longer listed leave the index.
+    A document on which a model failed is tried again on the next run.
     """
     ws = f"{_ws(spark, tables_dir, workspace)}/incremental"
     files = Dataset(spark, tables_dir).table("patent_files")
-    seen = BucketedTable(spark, f"{ws}/built_files", "uri", buckets)
+    seen = BucketedTable(spark, f"{ws}/built_documents", "uri", buckets)
     # Files without content get a fixed marker, so an unchanged unreadable file also matches.
     digests = files.select("uri", F.coalesce(F.sha2("content", 256), F.lit("no content")).alias("digest"))
-    fresh_keys = StageTable(spark, f"{ws}/staging/fresh").write(
-        digests.join(seen.read(_SEEN), ["uri", "digest"], "left_anti"))
+    known = seen.read(_SEEN)
+    gone = known.filter(~F.col("digest").eqNullSafe(F.lit(_REMOVED))).join(files.select("uri"), "uri", "left_anti")
+    changed = digests.join(known, ["uri", "digest"], "left_anti").unionByName(gone.select("uri", F.lit(_REMOVED).alias("digest")))
+    fresh_keys = StageTable(spark, f"{ws}/staging/fresh").write(changed)
     fresh = files.join(fresh_keys.select("uri"), "uri", "left_semi")
     extractions = _extract(spark, fresh, ws, document_model)
     graphs = _graphs(spark, extractions, ws, graph_model)
@@ -167,8 +166,16 @@ def incremental_corpus_build(spark: SparkSession, tables_dir: str, workspace: st
     blended = build_search_index(vectors.read_for(fresh_keys, COMPONENT_EMBEDDINGS, touched),
                                  contexts.read_for(fresh_keys, CONTEXT_EMBEDDINGS, touched), weight)
     index.replace(blended, SEARCH_INDEX, keys=fresh_keys, touched=touched)
-    seen.merge_latest(fresh_keys, ["uri"], ["digest"], _SEEN, touched)
+    failed = extractions.select("uri", "error")
+    for stage in (graphs, comps, ctx):
+        failed = failed.unionByName(stage.select("uri", "error"))
+    failed = failed.filter(F.col("error").isNotNull()).select("uri", F.lit(True).alias("failed")).distinct()
+    built = fresh_keys.join(failed, "uri", "left").select(
+        "uri", F.when(F.col("failed").isNull(), F.col("digest")).alias("digest"), F.current_timestamp().alias("built_at"))
+    seen.merge_latest(built, ["uri"], ["built_at"], _SEEN, touched)
     return index.read(SEARCH_INDEX)
 
 
-_SEEN = T.StructType([T.StructField("uri", T.StringType()), T.StructField("digest", T.StringType())])
+# The digest of a document's last build: null after a failure, and this mark once its file is gone.
+_REMOVED = "removed"
+_SEEN = T.StructType([T.StructField("uri", T.StringType()), T.StructField("digest", T.StringType()), T.StructField("built_at", T.TimestampType())])

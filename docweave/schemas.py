@@ -137,6 +137,19 @@ SEARCH_INDEX = T.StructType(
     ]
 )
 
+STORED_INDEX = T.StructType(
+    SEARCH_INDEX.fields + [T.StructField("component_embedded_at", T.TimestampType()), T.StructField("context_embedded_at", T.TimestampType())]
+)
+
+DETAIL_REQUESTS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("query_id", T.LongType()),
+        T.StructField("uri", STRING),
+        T.StructField("requested_at", T.TimestampType()),
+    ]
+)
+
 # Landed tables by name, as stored in a dataset folder.
 TABLES = {
     "patent_files": PATENT_FILES,
@@ -147,4 +160,6 @@ TABLES = {
     "context_embeddings": CONTEXT_EMBEDDINGS,
     "search_queries": SEARCH_QUERIES,
     "query_verdicts": QUERY_VERDICTS,
+    "search_index": STORED_INDEX,
+    "detail_requests": DETAIL_REQUESTS,
 }

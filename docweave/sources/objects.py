@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def scan_objects(spark: SparkSession, path: str, glob: str = "*.pdf", recursive: bool = True) -> DataFrame:
+def scan_objects(spark: SparkSession, path: str, suffix: str = ".pdf", recursive: bool = True) -> DataFrame:
     """List the files under `path` as rows of (uri, content_type, size, modified, content).
 
     Uses Spark's binary-file source, which reads each file as one cell; files are split across
-    tasks by Spark, never gathered on the driver. The glob is matched case-insensitively by
-    callers that filter on the file name afterwards; here it narrows the listing.
+    tasks by Spark, never gathered on the driver. Files whose names end in `suffix`, in upper or
+    lower case, are read; an empty suffix reads all.
     """
     files = (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
+        .option("pathGlobFilter", "*" + "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in suffix))
         .option("recursiveFileLookup", str(recursive).lower())
         .load(path)
     )

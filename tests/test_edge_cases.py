@@ -246,8 +246,8 @@ def test_offline_providers_are_deterministic():
     e = HashingEmbedder(64)
     v1, v2 = e.embed(["cooling plate"])[0], HashingEmbedder(64).embed(["Cooling  plate!"])[0]
     assert v1 == v2 and abs(sum(x * x for x in v1) - 1) < 1e-12 and e.embed([""]) == [None]
-    assert KeywordTextModel().generate(["Is it technical? Query: thermal valve"]) == ["Yes"]
-    assert KeywordTextModel().generate(["Is it technical, scientific or engineering? Query: banana bread"]) == ["No"]
+    assert KeywordTextModel().generate(["Is it technical? Request: thermal valve"]) == ["Yes"]
+    assert KeywordTextModel().generate(["Is it technical, scientific or engineering? Request: banana bread"]) == ["No"]
 
 
 def test_sql_functions(spark):

@@ -36,7 +36,7 @@ def test_approximate_related_recall(spark, workspace):
 def test_approximate_search_recall(spark, workspace, scale):
     d = data_dir(scale)
     exact_pdf = S.semantic_search(spark, d).toPandas()
-    approx_pdf = V.approximate_semantic_search(spark, d, workspace=workspace, min_index_rows=0).toPandas()
+    approx_pdf = V.approximate_semantic_search(spark, d, workspace=workspace).toPandas()
     assert (approx_pdf["distance"] < 0.8).all()
     assert not approx_pdf.duplicated(["query_id", "uri", "component_pos"]).any()
     assert approx_pdf.groupby("query_id").size().max() <= 70
@@ -73,11 +73,11 @@ def test_ivf_cells_are_a_fixed_point(spark, workspace):
         assert abs(dist[r.cell_id] - r.centroid_distance) <= 1e-6
 
 
-def test_outlier_rank_distributed_path_matches_window(spark):
+def test_outliers_are_ranked_by_size(spark):
     graphs = Dataset(spark, data_dir("sf0.1")).current_graphs("components")
-    small = A.outlier_report(graphs).orderBy("rank").collect()
-    big = A.outlier_report(graphs, window_limit=0).orderBy("rank").collect()
-    assert small == big and [r["rank"] for r in big] == list(range(1, len(big) + 1))
+    want = sorted(A.component_outliers(graphs).collect(), key=lambda r: (-r["num_components"], r["uri"]))
+    ranked = A.outlier_report(graphs).orderBy("rank").collect()
+    assert [(r["rank"], r["uri"]) for r in ranked] == [(k, r["uri"]) for k, r in enumerate(want, 1)]
 
 
 def test_tiled_path_equals_broadcast_path(spark):
