@@ -17,6 +17,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SNAPSHOT = re.compile(r"^v=(\d{8})(?:-([0-9a-f]{8}))?$")
@@ -119,6 +120,7 @@ def write_stage(df: DataFrame, path: str) -> DataFrame:
 
 
 _BUCKET_DIR = re.compile(r"^bucket=(\d+)$")
+_BUCKET_COUNT = re.compile(r"^_buckets-(\d+)$")
 
 
 class BucketedTable:
@@ -127,7 +129,8 @@ class BucketedTable:
     Layout: `v=N/bucket=K/` folders; version N holds only the buckets that write changed, and a
     reader takes, per bucket, the newest complete version holding it. An upsert therefore
     rewrites the buckets its rows fall in, not the whole table. Every `compact_every` versions a
-    write carries all buckets and is marked full, so readers never look behind it.
+    write carries all buckets and is marked full, so readers never look behind it. The number of
+    buckets belongs to the stored table; opening it with another number is an error.
     """
 
     def __init__(self, spark: SparkSession, path: str, bucket_key: str, buckets: int = 64, compact_every: int = 32):
@@ -136,10 +139,13 @@ class BucketedTable:
         self.key = bucket_key
         self.buckets = buckets
         self.compact_every = compact_every
+        fs, jpath = _fs(spark, self.path)
+        marks = [_BUCKET_COUNT.match(s.getPath().getName()) for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+        for stored in (int(m.group(1)) for m in marks if m):
+            if stored != buckets:
+                raise ValueError(f"{self.path} is stored in {stored} buckets, not {buckets}")
 
     def _bucket(self):
-        from pyspark.sql import functions as F
-
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
     def _versions(self) -> list[tuple[int, str, bool, bool]]:
@@ -190,15 +196,22 @@ class BucketedTable:
     def _write(self, df: DataFrame, touched: set[int], full: bool) -> None:
         numbers = [n for n, _, _, _ in self._versions()]
         target = f"{self.path}/v={(max(numbers) + 1) if numbers else 1:08d}-{uuid.uuid4().hex[:8]}"
-        df.withColumn("bucket", self._bucket()).repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(target)
         fs, _ = _fs(self.spark, target)
         jvm = self.spark.sparkContext._jvm
+        mark = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_buckets-{self.buckets}")
+        if not fs.exists(mark):
+            fs.create(mark).close()
+        # Rebalancing lets Spark split a large bucket over several tasks.
+        rows = df.withColumn("bucket", self._bucket()).hint("rebalance", F.col("bucket"))
+        rows.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("bucket").parquet(target)
         for b in touched:
             bdir = jvm.org.apache.hadoop.fs.Path(f"{target}/bucket={b}")
             if not fs.exists(bdir):
                 fs.mkdirs(bdir)
         if full:
             fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/_FULL")).close()
+        # Readers take the version from here on, with its emptied buckets in place.
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")).close()
 
     def buckets_of(self, keys: DataFrame) -> set[int]:
         """Bucket numbers of the key values in `keys` (at most `buckets` numbers)."""

@@ -2,8 +2,12 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from docweave.plans import ingest
-from docweave.sources.store import StageTable
+from docweave.sources.store import BucketedTable, StageTable
 from tests.conftest import data_dir, spark_rows
 
 
@@ -47,3 +51,23 @@ def test_bucketed_table_merge_replace_and_compaction(spark, workspace):
     gone = spark.createDataFrame([("k2", 0, "x")], schema)
     table.rewrite(schema, gone, lambda stored, new: stored.join(new.select("k"), "k", "left_anti").filter("false"))
     assert "k2" not in {r["k"] for r in table.read(schema).collect()}
+
+
+def test_bucket_count_belongs_to_the_table(spark, workspace):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    rows = spark.createDataFrame([(f"k{i}", i) for i in range(20)], schema)
+    BucketedTable(spark, f"{workspace}/counted", "k", 4).replace(rows, schema)
+    assert BucketedTable(spark, f"{workspace}/counted", "k", 4).read(schema).count() == 20
+    with pytest.raises(ValueError, match="4 buckets"):
+        BucketedTable(spark, f"{workspace}/counted", "k", 8)
+
+
+def test_unpublished_version_is_not_read(spark, workspace):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    table = BucketedTable(spark, f"{workspace}/halfway", "k", 4)
+    table.replace(rows, schema)
+    # What a write leaves that stopped before it was published: files without the closing marker.
+    rows.withColumn("bucket", F.lit(0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("bucket").parquet(
+        f"{workspace}/halfway/v=00000002-0123abcd")
+    assert sorted(r.v for r in table.read(schema).collect()) == [1, 2]
