@@ -11,10 +11,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from docweave.plans import analytics, build, graphs, ingest, monitoring, search, serving, vectors
+from docweave.plans import analytics, build, graphs, ingest, monitoring, search, serving, upkeep, vectors
 from docweave.streaming import jobs as streams
 
-MODULES = [analytics, build, graphs, ingest, monitoring, search, serving, vectors, streams]
+MODULES = [analytics, build, graphs, ingest, monitoring, search, serving, upkeep, vectors, streams]
 
 
 def available_jobs() -> dict:

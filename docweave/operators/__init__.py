@@ -2,6 +2,7 @@
 
 current      newest row per key (max_by with map-side combine)
 graph        flatten, edges, degrees, connected groups, quality, versions, co-occurrence, names
+network      the network of component names over all documents, ranked by PageRank
 analytics    counts, histogram, outliers, portfolios, domain and applicant views
 index        the blended component search index
 knn          exact k-nearest-neighbour scoring (NumPy in tasks, broadcast or tiled)

@@ -26,14 +26,14 @@ def as_current_extractions(raw: DataFrame) -> DataFrame:
     return raw.withColumnRenamed("applican", "applicant")
 
 
-def extraction_problems(current: DataFrame) -> DataFrame:
-    """One row per current uri and problem: failed extraction, missing text, missing applicant."""
+def with_problems(current: DataFrame) -> DataFrame:
+    """Add `problems`: which apply of failed extraction, missing text and missing applicant."""
     problems = F.array(
         F.when(F.col("error").isNotNull(), F.lit("error")),
         F.when(is_blank("text"), F.lit("no_text")),
         F.when(is_blank("applicant"), F.lit("no_applicant")),
     )
-    return current.select("uri", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem"))
+    return current.withColumn("problems", F.filter(problems, lambda p: p.isNotNull()))
 
 
 def consolidate_text(current: DataFrame) -> DataFrame:

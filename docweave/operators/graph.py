@@ -8,6 +8,8 @@ only corpus-wide counts group across rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,48 +56,52 @@ def total_connections(components: Column) -> Column:
     return F.when(F.size(lists) > 0, total)
 
 
+def per_graph(graph: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(graph)` with `graph` computed once per row, however many elements refer to it."""
+    return F.transform(F.array(graph), body)[0]
+
+
 def component_edges(graphs: DataFrame) -> DataFrame:
     """One row per non-null adjacency element, with its target resolved to a component position.
 
     `target_pos` is the smallest position whose name matches the target (trimmed, case-blind);
-    null for a dangling target. Resolution uses `array_position` inside the row: no join.
+    null for a dangling target. Targets are resolved inside the graph's row, so no list is copied to
+    the edges and nothing is joined.
     """
-    g = graphs.select("uri", "components", F.transform("components", lambda c: _key(c["component_name"])).alias("keys"))
-    comps = g.select("uri", "keys", F.posexplode("components").alias("source_pos", "c"))
-    edges = comps.select(
-        "uri",
-        "keys",
-        "source_pos",
-        F.col("c.component_name").alias("source_name"),
-        F.posexplode("c.connected_to").alias("edge_index", "target_name"),
-    ).filter(F.col("target_name").isNotNull())
-    hit = F.array_position("keys", _key(F.col("target_name")))
-    return edges.select(
-        "uri",
-        F.col("source_pos").cast("int"),
-        F.col("edge_index").cast("int"),
-        "source_name",
-        "target_name",
-        F.when(hit > 0, hit - 1).cast("int").alias("target_pos"),
-    )
+    graph = F.struct(F.transform("components", lambda c: _key(c["component_name"])).alias("keys"), F.col("components"))
+
+    def edges(g: Column) -> Column:
+        def of_component(c: Column, i: Column) -> Column:
+            def edge(t: Column, j: Column) -> Column:
+                hit = F.array_position(g["keys"], _key(t))
+                return F.struct(i.cast("int").alias("source_pos"), j.cast("int").alias("edge_index"), c["component_name"].alias("source_name"),
+                                t.alias("target_name"), F.when(hit > 0, hit - 1).cast("int").alias("target_pos"))
+
+            return F.transform(F.coalesce(c["connected_to"], F.array().cast("array<string>")), edge)
+
+        return F.flatten(F.transform(g["components"], of_component))
+
+    return graphs.select("uri", F.explode(per_graph(graph, edges)).alias("e")).select("uri", "e.*").filter(F.col("target_name").isNotNull())
 
 
 def component_degrees(graphs: DataFrame) -> DataFrame:
     """Out-degree (non-null targets) and in-degree (matching targets across the graph) per component."""
     all_targets = F.flatten(F.transform("components", lambda c: F.coalesce(c["connected_to"], F.array().cast("array<string>"))))
-    g = graphs.select(
-        "uri",
-        F.transform(F.filter(all_targets, lambda t: t.isNotNull()), lambda t: _key(t)).alias("tkeys"),
-        F.posexplode("components").alias("component_pos", "c"),
-    )
-    own = _key(F.col("c.component_name"))
-    return g.select(
-        "uri",
-        F.col("component_pos").cast("int"),
-        F.col("c.component_name").alias("component_name"),
-        F.coalesce(F.size(F.filter("c.connected_to", lambda x: x.isNotNull())), F.lit(0)).cast("long").alias("out_degree"),
-        F.when(own.isNull(), F.lit(0)).otherwise(F.size("tkeys") - F.size(F.array_remove("tkeys", own))).cast("long").alias("in_degree"),
-    )
+    targets = F.filter(F.transform(all_targets, lambda t: _key(t)), lambda t: t.isNotNull())
+    graph = F.struct(targets.alias("targets"), F.col("components"))
+
+    def degrees(g: Column) -> Column:
+        def of_component(c: Column, i: Column) -> Column:
+            own = _key(c["component_name"])
+            return F.struct(
+                i.cast("int").alias("component_pos"), c["component_name"].alias("component_name"),
+                F.coalesce(F.size(F.filter(c["connected_to"], lambda x: x.isNotNull())), F.lit(0)).cast("long").alias("out_degree"),
+                F.when(own.isNull(), F.lit(0)).otherwise(F.size(g["targets"]) - F.size(F.array_remove(g["targets"], own))).cast("long").alias("in_degree"),
+            )
+
+        return F.transform(g["components"], of_component)
+
+    return graphs.select("uri", F.explode(per_graph(graph, degrees)).alias("d")).select("uri", "d.*")
 
 
 _GROUPS = T.StructType(

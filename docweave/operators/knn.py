@@ -94,8 +94,12 @@ class _Best:
 
 
 def _score(q_keys, q_groups, items: pd.DataFrame, item_vectors: pd.Series, *, best: _Best | None, counts: dict | None,
-           threshold: float | None, exclude_col: str | None, tie_cols: Sequence[str] = ()) -> None:
-    """Score one block of items against a block of queries, feeding a top-k or pair counts."""
+           threshold: float | None, exclude_col: str | None, tie_cols: Sequence[str] = (), q_excluded=None) -> None:
+    """Score one block of items against a block of queries, feeding a top-k or pair counts.
+
+    Items whose `exclude_col` equals the query's key, or its value in `q_excluded`, are skipped.
+    """
+    q_excluded = q_keys if q_excluded is None else q_excluded
     i_groups = _groups_by_length(item_vectors)
     for length, (q_rows, q_mat, q_norms) in q_groups.items():
         if length not in i_groups:
@@ -113,7 +117,7 @@ def _score(q_keys, q_groups, items: pd.DataFrame, item_vectors: pd.Series, *, be
                 qkey = q_keys[qi]
                 d = block_d[:, jj]
                 if excl is not None:
-                    d = np.where(excl == qkey, np.inf, d)
+                    d = np.where(excl == q_excluded[qi], np.inf, d)
                 if counts is not None:
                     valid, below = counts.get(qkey, (0, 0))
                     counts[qkey] = (valid + int(np.isfinite(d).sum()), below + int((d < threshold).sum()))

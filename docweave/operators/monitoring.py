@@ -23,10 +23,11 @@ def extraction_lag(files: DataFrame, extractions: DataFrame) -> DataFrame:
     )
     hours = (F.unix_micros("first_extracted") - F.unix_micros("modified")) / F.lit(3_600_000_000.0)
     joined = ok.join(first, "uri", "left").select(utc_month(F.col("modified")).alias("month"), hours.alias("lag_hours"))
-    return joined.groupBy("month").agg(
-        F.count("*").alias("pdfs"),
-        F.count("lag_hours").alias("extracted"),
-        F.percentile("lag_hours", 0.5).alias("median_lag_hours"),
+    counted = joined.groupBy("month", "lag_hours").agg(F.count("*").alias("files"))
+    return counted.groupBy("month").agg(
+        F.sum("files").alias("pdfs"),
+        F.sum(F.when(F.col("lag_hours").isNotNull(), F.col("files")).otherwise(0)).alias("extracted"),
+        F.percentile("lag_hours", 0.5, F.col("files")).alias("median_lag_hours"),
         F.max("lag_hours").alias("max_lag_hours"),
     )
 

@@ -128,10 +128,9 @@ SELECT uri, applican AS applicant, title, abstract, text, diagram_descriptions,
 def quarantine_extractions(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Problems of the current extractions; clean rows and problem rows are stored apart."""
     ws = _ws(spark, tables_dir, workspace)
-    current = StageTable(spark, f"{ws}/extractions_checked").write(Dataset(spark, tables_dir).current_extractions())
-    problems = StageTable(spark, f"{ws}/quarantine_extractions").write(X.extraction_problems(current))
-    StageTable(spark, f"{ws}/clean_extractions").write(current.join(problems, "uri", "left_anti"))
-    return problems
+    current = StageTable(spark, f"{ws}/extractions_checked").write(X.with_problems(Dataset(spark, tables_dir).current_extractions()))
+    StageTable(spark, f"{ws}/clean_extractions").write(current.filter(F.size("problems") == 0).drop("problems"))
+    return StageTable(spark, f"{ws}/quarantine_extractions").write(current.select("uri", F.explode("problems").alias("problem")))
 
 
 QUARANTINE_EXTRACTIONS_SQL = f"""

@@ -60,11 +60,12 @@ def _fs(spark: SparkSession, path: str):
 
 
 class StageTable:
-    """A stored table kept as numbered snapshots under one folder."""
+    """A stored table kept as numbered snapshots under one folder, in Parquet unless told otherwise."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.format = file_format
 
     def _numbered(self) -> list[tuple[int, str, bool]]:
         """(number, folder name, complete) of every snapshot folder, in reading order."""
@@ -94,7 +95,7 @@ class StageTable:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(f"{self.path}/{done[-1]}")
+        return reader.format(self.format).load(f"{self.path}/{done[-1]}")
 
     def write(self, df: DataFrame) -> DataFrame:
         """Write `df` as the next snapshot and return the re-read table (lineage cut here).
@@ -106,8 +107,8 @@ class StageTable:
         numbered = self._numbered()
         number = (numbered[-1][0] + 1) if numbered else 1
         target = f"{self.path}/v={number:08d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(target)
-        return self.spark.read.schema(df.schema).parquet(target)
+        df.write.mode("errorifexists").format(self.format).save(target)
+        return self.spark.read.schema(df.schema).format(self.format).load(target)
 
 
 def write_stage(df: DataFrame, path: str) -> DataFrame:
