@@ -86,7 +86,7 @@ class PieceModel:
 
 
 def _piece_counts(pieces: frozenset[str]):
-    """Expected use of pieces, every segmentation of a word into vocabulary pieces weighing the same."""
+    """How often each language uses each piece: a word's characters are shared out over the pieces found in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -105,16 +105,18 @@ def _piece_counts(pieces: frozenset[str]):
     return run
 
 
-def fit(labelled: DataFrame, pieces: list[str], text_col: str = "text", lang_col: str = "lang", fit_docs: int = FIT_DOCS) -> PieceModel:
+def fit(labelled: DataFrame, pieces: list[str], id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+        fit_docs: int = FIT_DOCS) -> PieceModel:
     """Estimate piece probabilities from texts with a known language.
 
-    Uses a hash sample of about `fit_docs` rows, all rows where there are fewer. What reaches the driver is
+    Uses a hash sample of about `fit_docs` rows, all rows where there are fewer. The hash covers the id,
+    so that copies of one text are not all drawn together. What reaches the driver is
     one number for each language and piece of the vocabulary.
     """
     ship_package(labelled.sparkSession)
     known = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     share = min(1.0, fit_docs / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64(F.col(text_col)), F.lit(1 << 20)) < int(share * (1 << 20)) + (share == 1.0))
+    sample = known.where(F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 20)) < int(share * (1 << 20)) + (share == 1.0))
     words = sample.select(F.col(lang_col).alias("lang"), letter_runs(F.col(text_col)).alias("words"))
     words = stored(words, "labelled-words")
     docs = {r.lang: r.n for r in words.groupBy("lang").agg(F.count("*").alias("n")).collect()}

@@ -86,11 +86,12 @@ def _with_suffixes(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
     return urls.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_blocked": _BLANK_SUFFIX, "suffix_seen": 0.0})
 
 
-def fit(labelled: DataFrame, url_col: str = "url", fit_urls: int = FIT_URLS) -> tuple[GBTClassificationModel | None, DataFrame]:
+def fit(labelled: DataFrame, id_col: str = "page_id", url_col: str = "url", fit_urls: int = FIT_URLS) -> tuple[GBTClassificationModel | None, DataFrame]:
     """Fit trees on rows with `host`, `path` and a `verdict`. Returns the trees and the suffix statistics;
-    no trees when only one verdict occurs."""
+    no trees when only one verdict occurs. Rows are drawn by a hash of id and URL, so that a URL with very many
+    rows takes its share of the sample and no more."""
     share = min(1.0, fit_urls / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64(url_col), F.lit(1 << 20)) < int(share * (1 << 20)) + (share == 1.0))
+    sample = labelled.where(F.pmod(F.xxhash64(id_col, url_col), F.lit(1 << 20)) < int(share * (1 << 20)) + (share == 1.0))
     sample = stored(with_features(sample, url_col).withColumn("label", (F.col("verdict") == BLOCK).cast("double")), "labelled-urls")
     suffixes = stored(sample.groupBy("suffix").agg(
         # Shrunk towards even odds, so that a suffix seen once says little.
@@ -116,7 +117,7 @@ def judge(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_
     for rule, verdict in rules.items():
         ruled = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(ruled)
     urls = urls.withColumn("ruled", ruled)
-    trees, suffixes = fit(urls.where("rule is not null").select("url", "host", "path", F.col("ruled").alias("verdict")))
+    trees, suffixes = fit(urls.where("rule is not null").select(id_col, "url", "host", "path", F.col("ruled").alias("verdict")), id_col)
     described = _with_suffixes(with_features(urls, "url"), suffixes)
     if trees is None:
         scored = described.withColumn("p_block", F.lit(0.0))
