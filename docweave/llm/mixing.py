@@ -1,8 +1,8 @@
 """Mixing sources to target weights.
 
 Documents get hash-random keys. Within each source they are ordered by key, in ranges of the key
-space that hold a few hundred documents each; sums over whole ranges plus a running sum inside each
-range give every document its place in the source's token order. A source's budget then comes down
+space that hold a few hundred documents each, and ranges in blocks of a few thousand. Running sums over
+the blocks, the ranges of a block and the documents of a range give a document its place in the source's token order. A source's budget then comes down
 to whole passes over the source and one cut: a key up to which documents are taken once more. The
 cut is a single row per source, so applying the mix needs no further shuffle of documents.
 
@@ -21,6 +21,8 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_PASSES = 2.0
 RANGE_DOCS = 400
+#: Bits of a range's number that tell the ranges of one block apart.
+BLOCK_BITS = 12
 
 
 def target_sizes(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
@@ -45,6 +47,13 @@ def target_sizes(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIGHT
     return targets
 
 
+def _at_cut(parts: DataFrame, place: str, size: str, start: Column) -> DataFrame:
+    """Of each source's parts in order, the one that its budget `rest` ends in; `before` is the size of all earlier ones."""
+    earlier = F.sum(size).over(Window.partitionBy("source").orderBy(place).rowsBetween(Window.unboundedPreceding, -1))
+    placed = parts.withColumn("before", start + F.coalesce(earlier, F.lit(0)))
+    return placed.where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col(size)))
+
+
 def _key(id_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.lit("mix"))
 
@@ -72,9 +81,12 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     place = F.shiftrightunsigned("key", 40)
     ranged = sized.join(plan, same).select(plan["source"], "id", "key", "size", "rest", ((place * F.col("ranges")) / F.lit(1 << 24)).cast("long").alias("range"))
     sums = ranged.groupBy("source", "range", "rest").agg(F.sum("size").alias("range_size"))
-    before = F.coalesce(F.sum("range_size").over(Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    # Only the range that holds the cut is ordered document by document.
-    cut_ranges = sums.withColumn("before", before).where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("range_size")))
+    block = F.shiftright("range", BLOCK_BITS)
+    blocks = sums.groupBy("source", "rest", block.alias("block")).agg(F.sum("range_size").alias("block_size"))
+    cut_blocks = F.broadcast(_at_cut(blocks, "block", "block_size", F.lit(0)).select(F.col("source").alias("s"), "block", F.col("before").alias("start")))
+    # Only the block that holds the cut is opened, and of its ranges only one is ordered document by document.
+    opened = sums.join(cut_blocks, F.col("source").eqNullSafe(F.col("s")) & (block == F.col("block")))
+    cut_ranges = _at_cut(opened, "range", "range_size", F.col("start"))
     held = F.broadcast(cut_ranges.select(F.col("source").alias("s"), F.col("range").alias("r"), "before"))
     inside = ranged.join(held, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
     running = F.sum("size").over(Window.partitionBy("source").orderBy(*_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -159,6 +159,13 @@ def test_targets_stop_at_twice_the_source():
     assert targets["b"] / targets["c"] == pytest.approx(2) or targets["b"] == 2000
 
 
+def test_mix_does_not_depend_on_how_ranges_are_grouped(docs, monkeypatch):
+    usual = mixing.take_mix(docs, mixing.plan_mix(docs)).select("doc_id", "taken").collect()
+    monkeypatch.setattr(mixing, "RANGE_DOCS", 3)
+    monkeypatch.setattr(mixing, "BLOCK_BITS", 1)
+    assert sorted(mixing.take_mix(docs, mixing.plan_mix(docs)).select("doc_id", "taken").collect(), key=repr) == sorted(usual, key=repr)
+
+
 def test_mix_meets_targets(docs):
     got = mixing.take_mix(docs, mixing.plan_mix(docs))
     rows = got.collect()
