@@ -39,22 +39,12 @@ def generate_text(spark: SparkSession, tables_dir: str, model=None) -> DataFrame
     return M.generate_text(prompts, "prompt", model or KeywordTextModel(), temperature=0.0, max_output_tokens=1024)
 
 
-# Rows per Arrow batch while whole files pass through Python: a few files at a time, so a batch
-# of large PDFs stays small in worker memory.
-CONTENT_BATCH_ROWS = 16
-
-
 def _extract(spark: SparkSession, files: DataFrame, ws: str, model, require_gs: bool = True) -> DataFrame:
     StageTable(spark, f"{ws}/build/registered_files").write(FL.register_pdf_objects(files, require_gs))
-    # A file's status follows from its own row, so its content stays in the scan task.
+    # A file's status follows from its own row, so its content stays in the scan task. Spark limits the
+    # bytes of a batch that it hands to the model, so large files pass a few at a time.
     ok = files.filter(FL.is_pdf_name(F.col("uri")) & (FL.pdf_status(require_gs) == "ok"))
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(CONTENT_BATCH_ROWS))
-    try:
-        return StageTable(spark, f"{ws}/build/text_extractions").write(M.extract_documents(ok, model or HeaderDocumentModel()))
-    finally:
-        spark.conf.set(key, before)
+    return StageTable(spark, f"{ws}/build/text_extractions").write(M.extract_documents(ok, model or HeaderDocumentModel()))
 
 
 def extract_documents(spark: SparkSession, tables_dir: str, workspace: str | None = None, model=None) -> DataFrame:
