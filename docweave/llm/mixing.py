@@ -1,10 +1,11 @@
 """Mixing sources to target weights.
 
 Documents get hash-random keys. Within each source they are ordered by key, in ranges of the key
-space that hold a few hundred documents each, and ranges in blocks of a few thousand. Running sums over
-the blocks, the ranges of a block and the documents of a range give a document its place in the source's token order. A source's budget then comes down
-to whole passes over the source and one cut: a key up to which documents are taken once more. The
-cut is a single row per source, so applying the mix needs no further shuffle of documents.
+space that hold a few hundred documents each, and ranges in blocks of a few thousand. Running sums
+over the blocks, the ranges of a block and the documents of a range give a document its place in the
+source's token order. A source's budget then comes down to whole passes over the source and one cut: a
+key up to which documents are taken once more. The cut is a single row per source, so applying the mix
+needs no further shuffle of documents.
 
 Null texts have size zero and are never taken. Null is a source of its own. Rows that repeat an id
 share its key and are cut together. Reruns give the same mix.

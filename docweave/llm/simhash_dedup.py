@@ -23,7 +23,7 @@ from itertools import combinations, product
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docweave.llm.shared import stored
@@ -60,8 +60,8 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def _fingerprints(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            values = np.array([fingerprint(t, shingle_words) for t in b.column(1).to_pylist()], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(values.view(np.int64))], names=["doc_id", "bits"])
+            values = np.array([fingerprint(t, shingle_words) for t in b.column(2).to_pylist()], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(values.view(np.int64))], names=["doc_id", "text_hash", "bits"])
 
     return run
 
@@ -161,24 +161,40 @@ def connected(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _placed(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, radius: int) -> DataFrame:
+    """One row per document: `doc_id`, `text_hash`, `bits` and `first`, the document that its group is named after.
+
+    That is the one with the smallest id, null ids last; of different texts under one id, a hash of the text decides.
+    """
+    ship_package(docs.sparkSession)
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    marked = stored(rows.mapInArrow(_fingerprints(shingle_words), "doc_id long, text_hash long, bits long"), "fingerprints")
+    prints = stored(marked.groupBy("bits").agg(F.min(_precedence()).alias("first")), "prints")
+    roots = connected(fingerprint_links(prints.select("bits"), radius))
+    rooted = prints.join(roots, prints["bits"] == roots["node"], "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
+    names = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    return marked.join(rooted.select("bits", "root").join(names, "root").drop("root"), "bits")
+
+
+def _precedence() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+
+
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
                       radius: int = RADIUS) -> DataFrame:
     """One row per document: `doc_id`, `fingerprint` (16 hexadecimal digits) and `component_id`, the
     smallest id in its group."""
-    ship_package(docs.sparkSession)
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    marked = stored(rows.mapInArrow(_fingerprints(shingle_words), "doc_id long, bits long"), "fingerprints")
-    prints = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "prints")
-    roots = connected(fingerprint_links(prints.select("bits"), radius))
-    rooted = prints.join(roots, prints["bits"] == roots["node"], "left").select("bits", "first_id", F.coalesce("root", "bits").alias("root"))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(names, "root").select("bits", "component_id")
-    return marked.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    return _placed(docs, id_col, text_col, shingle_words, radius).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
                      radius: int = RADIUS) -> DataFrame:
-    """The rows of `docs`, all columns unchanged, with the document of the smallest id left of each group."""
-    groups = group_near_copies(docs, id_col, text_col, shingle_words, radius)
-    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")
+    """The rows of `docs`, all columns unchanged, with one document left of each group: that of the smallest id.
+
+    Rows with the same id and text are one document and stay or go together. Different texts under one id
+    are documents of their own.
+    """
+    placed = _placed(docs, id_col, text_col, shingle_words, radius)
+    dropped = placed.where(_precedence() != F.col("first")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")).distinct()
+    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_text")), "left_anti")

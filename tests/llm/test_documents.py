@@ -71,6 +71,15 @@ def test_near_copies(docs):
     assert set(by_id(simhash_dedup.drop_near_copies(docs))) == set(groups.values())
 
 
+def test_one_document_of_each_near_group_stays_when_ids_repeat_or_lack(spark):
+    # Made-up rows: id 5 names two different texts, one of them a near copy of document 3.
+    rows = [(3, "alpha beta gamma"), (5, "Alpha beta gamma"), (5, "quite another text"), (7, "quite  another text"),
+            (None, "alpha beta  gamma"), (None, "no id here"), (None, "No id here"), (9, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash_dedup.drop_near_copies(docs).collect()]
+    assert sorted(((i, (t or "").lower()) for i, t in kept), key=repr) == [(3, "alpha beta gamma"), (5, "quite another text"), (9, ""), (None, "no id here")]
+
+
 @pytest.mark.parametrize("radius", [1, 2, 3])
 def test_every_pair_within_the_radius_shares_a_table(radius):
     tables = [set(t) for t in simhash_dedup.hidden_bits(radius)]
