@@ -177,9 +177,13 @@ def applicant_variants(current_extractions: DataFrame) -> DataFrame:
     )
 
 
-def corpus_stats(flat: DataFrame, id_col: str = "patent_id") -> DataFrame:
-    """Distinct patent ids and component rows of the flat table, also as grouped-digit text."""
-    agg = flat.agg(F.count_distinct(id_col).alias("patent_count"), F.count("*").alias("component_count"))
+def corpus_stats(graphs: DataFrame, id_col: str = "patent_id") -> DataFrame:
+    """Distinct ids of the graphs with components, and the number of components, also as grouped-digit text.
+
+    `graphs` carries `num_components`; the components themselves are not needed.
+    """
+    agg = graphs.filter(F.col("num_components") > 0).agg(
+        F.count_distinct(id_col).alias("patent_count"), F.coalesce(F.sum("num_components"), F.lit(0)).alias("component_count"))
     return agg.select(
         "patent_count",
         "component_count",

@@ -303,10 +303,10 @@ def component_cooccurrence(graphs: DataFrame, min_documents: int = 2) -> DataFra
     )
 
 
-def component_name_frequency(flat: DataFrame) -> DataFrame:
+def component_name_frequency(names: DataFrame) -> DataFrame:
     """Per name key: component rows, distinct documents and distinct domains holding it."""
     return (
-        flat.select(name_key("component_name").alias("name_key"), "uri", "invention_domain")
+        names.select(name_key("component_name").alias("name_key"), "uri", "invention_domain")
         .filter(F.col("name_key").isNotNull())
         .groupBy("name_key")
         .agg(
@@ -317,10 +317,10 @@ def component_name_frequency(flat: DataFrame) -> DataFrame:
     )
 
 
-def top_components_by_domain(flat: DataFrame, top: int = 10) -> DataFrame:
+def top_components_by_domain(names: DataFrame, top: int = 10) -> DataFrame:
     """The `top` name keys held by the most documents within each domain (ties by name key)."""
     counts = (
-        flat.filter(F.col("invention_domain").isNotNull())
+        names.filter(F.col("invention_domain").isNotNull())
         .select("invention_domain", name_key("component_name").alias("name_key"), "uri")
         .filter(F.col("name_key").isNotNull())
         .groupBy("invention_domain", "name_key")

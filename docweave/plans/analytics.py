@@ -168,8 +168,8 @@ def applicant_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Headline figures: distinct patents and components of the flat table, also as text."""
-    return A.corpus_stats(Dataset(spark, tables_dir).current_flat())
+    """Headline figures: distinct patents that have components, and their components, also as text."""
+    return A.corpus_stats(Dataset(spark, tables_dir).current_graph_measures("patent_id", "num_components"))
 
 
 CORPUS_STATS_SQL = f"""

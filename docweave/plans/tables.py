@@ -36,11 +36,12 @@ class Dataset:
     def current_graph_measures(self, *measures: str) -> DataFrame:
         """(uri, invention_domain, *measures) of the current graph per uri.
 
-        The measures (`num_components`, `total_connections`) are computed on every landed row
+        The measures (`num_components`, `total_connections`, `patent_id`) are computed on every landed row
         before the current row is chosen (copies share their timestamp, so this is the same
         result); the scan then reads only the nested leaves they need.
         """
         exprs = {
+            "patent_id": F.col("patent_id"),
             "num_components": component_count(F.col("components")),
             "total_connections": total_connections(F.col("components")),
         }
@@ -55,5 +56,13 @@ class Dataset:
             extractions = extractions.join(only.select("uri").distinct(), "uri", "left_semi")
         return current.current_extractions(extractions, list(columns) or None)
 
+    def current_component_names(self) -> DataFrame:
+        """(uri, invention_domain, component_name): one row per component of the current graphs.
+
+        Only names are read and carried through the current-row aggregation, no function texts.
+        """
+        names = self.table("knowledge_graphs").select("uri", "generated_at", "invention_domain", F.col("components.component_name").alias("names"))
+        return current.latest_rows(names, ["uri"], ["generated_at"]).select("uri", "invention_domain", F.explode("names").alias("component_name"))
+
     def current_flat(self) -> DataFrame:
         return flatten_components(self.current_graphs("patent_id", "invention_domain", "components"))

@@ -42,6 +42,12 @@ def test_counts_read_only_the_name_leaf(spark):
     assert "component_name" in schema and "connected_to" not in schema and "component_function" not in schema
 
 
+@pytest.mark.parametrize("job", [analytics.corpus_stats, graphs.component_name_frequency, graphs.top_components_by_domain])
+def test_name_counts_read_no_function_texts(spark, job):
+    schemas = [line for line in formatted(job(spark, data_dir("sf0.01"))).splitlines() if "ReadSchema" in line]
+    assert schemas and not any("component_function" in s or "connected_to" in s for s in schemas)
+
+
 def test_connections_read_only_the_adjacency_leaf(spark):
     text = formatted(analytics.connection_counts(spark, data_dir("sf0.01")))
     graph_scan = [line for line in text.splitlines() if "ReadSchema" in line and "components" in line][0]
