@@ -2,7 +2,9 @@
 
 Rules name a host with its subdomains and a path prefix. URLs that no rule fits are judged by their
 wording: length, depth, digits, entropy, parameters and how URLs with the same suffix fared among the
-labelled ones. The trees are fitted on labelled URLs, which may be the URLs that the rules decide.
+labelled ones. The trees are fitted on labelled URLs, which may be the URLs that the rules decide. A
+suffix that rules decide in one way only then counts as unseen: its labels tell what the rules look
+for, not how its other URLs would fare.
 
 Null URLs, and text without `://`, have an empty host and path; the trees judge them like any other.
 """
@@ -49,8 +51,11 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def with_features(urls: DataFrame, url_col: str) -> DataFrame:
-    """Add the lexical features of each URL; `host` and `path` are there already."""
-    url = F.coalesce(F.col(url_col), F.lit(""))
+    """Add the lexical features of each URL; `host` and `path` are there already.
+
+    Lengths, digits and entropy leave out the suffix, whose letters would else give it away: it counts by its
+    statistics only."""
+    url = F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"(?s)\A(.*?://[^/?#]*)\.[^./?#]*", "$1")
     size = F.length(url)
 
     def entropy(chars: Column) -> Column:
@@ -66,9 +71,10 @@ def with_features(urls: DataFrame, url_col: str) -> DataFrame:
         return F.length(col) - F.length(F.translate(col, chars, ""))
 
     labels = F.split("host", r"\.")
+    named = F.when(F.size(labels) > 1, F.slice(labels, 1, F.size(labels) - 1)).otherwise(labels)
     return urls.withColumns({
         "url_length": size,
-        "host_length": F.length("host"),
+        "host_length": F.length(F.array_join(named, ".")),
         "path_length": F.length("path"),
         "host_depth": count(F.col("host"), "."),
         "path_depth": count(F.col("path"), "/"),
@@ -76,7 +82,7 @@ def with_features(urls: DataFrame, url_col: str) -> DataFrame:
         "entropy": F.when(size > 0, bind(F.split(url, ""), entropy)).otherwise(0.0),
         "n_parameters": count(url, "=&"),
         "n_hyphens": count(F.col("host"), "-_"),
-        "longest_label": F.array_max(F.transform(labels, F.length)),
+        "longest_label": F.array_max(F.transform(named, F.length)),
         "suffix": F.substring_index("host", ".", -1),
     })
 
@@ -86,17 +92,21 @@ def _with_suffixes(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
     return urls.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_blocked": _BLANK_SUFFIX, "suffix_seen": 0.0})
 
 
-def fit(labelled: DataFrame, id_col: str = "page_id", url_col: str = "url", fit_urls: int = FIT_URLS) -> tuple[GBTClassificationModel | None, DataFrame]:
+def fit(labelled: DataFrame, id_col: str = "page_id", url_col: str = "url", fit_urls: int = FIT_URLS,
+        by_rules: bool = False) -> tuple[GBTClassificationModel | None, DataFrame]:
     """Fit trees on rows with `host`, `path` and a `verdict`. Returns the trees and the suffix statistics;
     no trees when only one verdict occurs. Rows are drawn by a hash of id and URL, so that a URL with very many
-    rows takes its share of the sample and no more."""
+    rows takes its share of the sample and no more. `by_rules` says that the verdicts come from rules: suffixes
+    with one verdict only, such as those that a single rule decides, then get no statistics."""
     share = min(1.0, fit_urls / max(1, labelled.count()))
     sample = labelled.where(F.pmod(F.xxhash64(id_col, url_col), F.lit(1 << 20)) < int(share * (1 << 20)) + (share == 1.0))
     sample = stored(with_features(sample, url_col).withColumn("label", (F.col("verdict") == BLOCK).cast("double")), "labelled-urls")
-    suffixes = stored(sample.groupBy("suffix").agg(
+    suffixes = sample.groupBy("suffix").agg(
         # Shrunk towards even odds, so that a suffix seen once says little.
-        ((F.sum("label") + _BLANK_SUFFIX) / (F.count("*") + 1.0)).alias("suffix_blocked"), F.log1p(F.count("*")).alias("suffix_seen")
-    ), "suffixes")
+        ((F.sum("label") + _BLANK_SUFFIX) / (F.count("*") + 1.0)).alias("suffix_blocked"), F.log1p(F.count("*")).alias("suffix_seen"),
+        (F.min("label") < F.max("label")).alias("mixed"),
+    )
+    suffixes = stored((suffixes.where("mixed") if by_rules else suffixes).drop("mixed"), "suffixes")
     if sample.agg(F.count_distinct("label")).first()[0] < 2:
         return None, suffixes
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
@@ -117,7 +127,7 @@ def judge(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_
     for rule, verdict in rules.items():
         ruled = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(ruled)
     urls = urls.withColumn("ruled", ruled)
-    trees, suffixes = fit(urls.where("rule is not null").select(id_col, "url", "host", "path", F.col("ruled").alias("verdict")), id_col)
+    trees, suffixes = fit(urls.where("rule is not null").select(id_col, "url", "host", "path", F.col("ruled").alias("verdict")), id_col, by_rules=True)
     described = _with_suffixes(with_features(urls, "url"), suffixes)
     if trees is None:
         scored = described.withColumn("p_block", F.lit(0.0))

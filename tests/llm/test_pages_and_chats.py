@@ -36,6 +36,16 @@ def test_trees_generalise_to_held_out_urls(spark):
     assert judged.where("(prediction = 1) = (verdict = 'block')").count() >= 95
 
 
+def test_undecided_urls_are_not_judged_by_their_suffix(spark):
+    # Made-up hosts. The rules block .com pages in /de/ and allow .org pages in /fr/; all others are undecided.
+    names = [f"{'abcdefgh'[k % 8] * (k % 11 + 1)}{k}" for k in range(200)]
+    urls = [f"http://{n}.example.{s}/{p}/{k}" for k, n in enumerate(names) for s, p in [("com", "de"), ("org", "fr"), ("com", "en"), ("org", "en")]]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = url_filter.judge(pages, URL_RULES).where("rule is null").collect()
+    by_suffix = {s: {r.host[:-4] + r.path: (r.verdict, r.p_block) for r in judged if r.host.endswith(s)} for s in (".com", ".org")}
+    assert len(by_suffix[".com"]) == 200 and by_suffix[".com"] == by_suffix[".org"]
+
+
 def test_no_pages(spark):
     assert url_filter.judge(spark.createDataFrame([], "page_id long, url string"), URL_RULES).count() == 0
 
