@@ -4,8 +4,8 @@ Texts are compared as lower-case words without punctuation, in shingles of five
 words starts at every eighth word. Each band of a window's signature is one minimum hash; the
 number of bands follows from the least overlap that a notice can have with the window around it, so
 that it is retrieved with a probability of at least `CERTAINTY`. Templates longer than a window are
-retrieved by passages. Every template retrieved is then compared exactly: at least 80% of its
-shingles must stand in the text around the window.
+retrieved by passages. Every template retrieved is then compared exactly, with all those nearly alike:
+at least 80% of its shingles must stand in the text around the window.
 
 Windows are only hashed where they hold an anchor word. Anchors are chosen from the templates so that
 every template shingle has one, which makes the choice lossless.
@@ -104,24 +104,43 @@ def _signature(words: Column, bands: int) -> Column:
     ))
 
 
-def _template_bands(spark: SparkSession, templates: list[tuple[str, str]], bands: int) -> DataFrame:
-    rows = []
+def _template_tables(spark: SparkSession, templates: list[tuple[str, str]], bands: int) -> tuple[DataFrame, DataFrame]:
+    """Bands of the templates' passages with the family they lead to, and the templates of each family."""
+    passages, whole = set(), []
     for family, (name, text) in zip(_families(templates), templates):
         words = _words(text)
         if len(words) < SHINGLE_WORDS:
             raise ValueError(f"a license template needs {SHINGLE_WORDS} words or more: {text!r}")
+        whole.append((family, name, " ".join(words)))
         for start in range(0, max(1, len(words) - SHINGLE_WORDS + 1), STEP_WORDS + 1):
             passage = words[start:start + STEP_WORDS + 1]
             if len(passage) < SHINGLE_WORDS + 2:
                 passage = words[-(STEP_WORDS + 1):]
-            rows.append(F.struct(
-                F.lit(family).alias("family"), F.lit(name).alias("license"),
-                F.array(*map(F.lit, words)).alias("template_words"), F.array(*map(F.lit, passage)).alias("passage"),
-            ))
-    passages = spark.range(1).select(F.explode(F.array(*rows)).alias("t")).select("t.*")
-    return passages.select(
-        "family", "license", _shingles(F.col("template_words")).alias("wanted"), F.explode(_signature(F.col("passage"), bands)).alias("s")
-    ).select("family", "license", "wanted", "s.band", "s.least").distinct()
+            passages.add((family, " ".join(passage)))
+
+    def rows(values: list[tuple], *names: str) -> DataFrame:
+        structs = [F.struct(*(F.lit(v).alias(n) for v, n in zip(value, names))) for value in values]
+        return spark.range(1).select(F.explode(F.array(*structs)).alias("t")).select("t.*")
+
+    signed = rows(sorted(passages), "family", "passage").select("family", F.explode(_signature(F.split("passage", " "), bands)).alias("s"))
+    return (
+        signed.select("family", "s.band", "s.least").distinct(),
+        rows(whole, "family", "license", "notice").select("family", "license", _shingles(F.split("notice", " ")).alias("wanted")),
+    )
+
+
+def _not_explained(notices: Column) -> Column:
+    """Of notices nearly alike found in one place, those whose shingles there are not all part of a better one's.
+
+    The text of one license leaves its relatives nothing of their own. Where two stand side by side, each has
+    shingles that the other lacks, and both stay; so do notices that agree with the text equally well.
+    """
+    def beaten(a: Column, b: Column) -> Column:
+        more = F.size(b["found"]) > F.size(a["found"])
+        better = (a["license"] != b["license"]) & (more | (b["containment"] > a["containment"]))
+        return better & (F.size(F.array_except(a["found"], b["found"])) == 0)
+
+    return F.filter(notices, lambda a: ~F.exists(notices, lambda b: beaten(a, b)))
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -146,14 +165,18 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templa
         return F.transform(numbers, cut)
 
     found = docs.select(F.col(id_col).alias("doc_id"), F.explode(bind(_word_column(F.col(text_col)), windows)).alias("w"))
-    signed = found.select("doc_id", "w.first_word", "w.around", F.explode(_signature(F.col("w.words"), bands)).alias("s"))
-    known = F.broadcast(_template_bands(docs.sparkSession, templates, bands))
+    # Signed in a step of its own, so that a window's text is not copied for each band.
+    signed = found.select("doc_id", "w.first_word", "w.around", _signature(F.col("w.words"), bands).alias("bands"))
+    signed = signed.select("doc_id", "first_word", "around", F.explode("bands").alias("s"))
+    known, notices = map(F.broadcast, _template_tables(docs.sparkSession, templates, bands))
     retrieved = signed.select("doc_id", "first_word", "around", "s.band", "s.least").join(known, ["band", "least"])
-    candidates = retrieved.select("doc_id", "first_word", "around", "family", "license", "wanted").distinct()
-    share = F.size(F.array_intersect("wanted", _shingles(F.col("around")))) / F.size("wanted")
-    verified = candidates.select("doc_id", "family", "license", "first_word", share.alias("containment")).where(F.col("containment") >= CONTAINMENT)
-    # Of notices nearly alike, a place holds the one it agrees with most.
-    best = verified.groupBy("doc_id", "first_word", "family").agg(F.max(F.struct("containment", "license")).alias("b"))
-    return (
-        best.select("doc_id", "first_word", "b.*").groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").cast("long").alias("first_word"))
+    places = retrieved.select("doc_id", "first_word", "around", "family").distinct()
+    # The hash tells places apart that lie in different rows with one id.
+    places = places.withColumns({"place": F.xxhash64("around"), "around": _shingles(F.col("around"))})
+    compared = places.join(notices, "family").withColumn("found", F.array_intersect("wanted", "around"))
+    verified = compared.withColumn("containment", F.size("found") / F.size("wanted")).where(F.col("containment") >= CONTAINMENT)
+    alike = verified.groupBy("doc_id", "first_word", "place", "family").agg(F.collect_list(F.struct("license", "containment", "found")).alias("notices"))
+    best = alike.select("doc_id", "first_word", F.explode(bind(F.col("notices"), _not_explained)).alias("b"))
+    return best.groupBy("doc_id", F.col("b.license").alias("license")).agg(
+        F.max("b.containment").alias("containment"), F.min("first_word").cast("long").alias("first_word")
     )

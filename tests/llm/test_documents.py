@@ -204,6 +204,26 @@ def test_license_notices(spark):
     assert got == {(1, "MIT"), (2, "Apache-2.0"), (3, "GPL-3.0-only"), (7, "CC-BY-NC-4.0"), (7, "MIT")} | {x for x in got if x == (8, "MIT")}
 
 
+SIDE_BY_SIDE = "This work is licensed under the GNU General Public License, version {}."
+
+
+def found_licenses(spark, texts):
+    filler = " ".join(f"filler{k}" for k in range(300))
+    rows = spark.createDataFrame([(k, f"{filler} {t} {filler}") for k, t in enumerate(texts)], "doc_id long, text string")
+    found = [set() for _ in texts]
+    for r in license_scan.scan(rows).collect():
+        found[r.doc_id].add(r.license)
+    return found
+
+
+def test_notices_nearly_alike_stay_side_by_side(spark):
+    two, three = SIDE_BY_SIDE.format(2), SIDE_BY_SIDE.format(3)
+    inexact = two.replace("This work is", "This is")
+    texts = [two, three, f"{two} {three}", f"{three} {' apart' * 10} {two}", f"{inexact} {three}"]
+    both = {"GPL-2.0-only", "GPL-3.0-only"}
+    assert found_licenses(spark, texts) == [{"GPL-2.0-only"}, {"GPL-3.0-only"}, both, both, both]
+
+
 def test_empty_tables(nothing):
     model = language_id.fit(nothing, ["a"])
     for df in (
