@@ -30,22 +30,95 @@ WINDOW_WORDS = 16
 STEP_WORDS = 8
 CERTAINTY = 0.999
 
-#: License (SPDX name) and the notice that announces it.
+_BSD_OPENING = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                "following conditions are met: ")
+_BSD_TWO = ("1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+            "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+            "following disclaimer in the documentation and/or other materials provided with the distribution. ")
+_BSD_ADVERTS = ("3. All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+                "This product includes software developed by ")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+              "derived from this software without specific prior written permission. ")
+_BSD_END = "THIS SOFTWARE IS PROVIDED BY"
+
+_MIT_GRANT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+              "documentation files (the \"Software\"), to deal in the Software without restriction")
+_MIT_RIGHTS = (", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
+               "of the Software, and to permit persons to whom the Software is furnished to do so")
+_MIT_NOTICE = (", subject to the following conditions: The above copyright notice and this permission notice shall be included in all "
+               "copies or substantial portions of the Software")
+_MIT_END = ". THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND"
+
+_ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+_ISC_NOTICE = ", provided that the above copyright notice and this permission notice appear in all copies"
+_ISC_END = ". THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"
+
+
+def _gnu_headers() -> list[tuple[str, str]]:
+    """The notices that the GNU licenses ask for, with and without the choice of later versions."""
+    rows = []
+    for name, title, version, thing in [
+        ("GPL-2.0", "General", "2", "program"), ("GPL-3.0", "General", "3", "program"), ("AGPL-3.0", "Affero General", "3", "program"),
+        ("LGPL-2.0", "Library General", "2", "library"), ("LGPL-2.1", "Lesser General", "2.1", "library"), ("LGPL-3.0", "Lesser General", "3", "library"),
+    ]:
+        terms = f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the GNU {title} Public License"
+        rows += [
+            (f"{name}-or-later", f"{terms} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."),
+            (f"{name}-only", f"{terms} as published by the Free Software Foundation, version {version} of the License."),
+            (f"{name}-only", f"{terms} version {version} as published by the Free Software Foundation."),
+            (f"{name}-only", f"This work is licensed under the GNU {title} Public License, version {version}."),
+        ]
+    return rows
+
+
+def _creative_commons() -> list[tuple[str, str]]:
+    rows = []
+    for code, title in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+        rows += [(f"CC-{code}-4.0", f"Licensed under CC {code} 4.0."),
+                 (f"CC-{code}-4.0", f"This work is licensed under a Creative Commons {title} 4.0 International License.")]
+    return rows
+
+
+#: License (SPDX name) and a notice that announces it or grants its permissions. The opening that all BSD licenses
+#: share has a name of its own, which counts where no whole BSD text follows.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("MIT", _MIT_GRANT),
+    ("MIT", _MIT_GRANT + _MIT_RIGHTS + _MIT_NOTICE + _MIT_END),
+    ("MIT-0", _MIT_GRANT + _MIT_RIGHTS + _MIT_END),
+    ("ISC", _ISC_GRANT + _ISC_NOTICE + _ISC_END),
+    ("0BSD", _ISC_GRANT + _ISC_END),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    *_gnu_headers(),
+    ("GPL-2.0-only", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0-only", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0-only", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("LGPL-2.1-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0-only", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LicenseRef-BSD", _BSD_OPENING),
+    *((name, text) for name, numbered in [
+        ("BSD-2-Clause", _BSD_OPENING + _BSD_TWO + _BSD_END),
+        ("BSD-3-Clause", _BSD_OPENING + _BSD_TWO + "3. " + _BSD_NAMES + _BSD_END),
+        ("BSD-4-Clause", _BSD_OPENING + _BSD_TWO + _BSD_ADVERTS + "4. " + _BSD_NAMES + _BSD_END),
+    ] for text in (numbered, re.sub(r"\d\. ", "", numbered))),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+                "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, "
+                "and transmit the Software"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+             "and redistribute it freely, subject to the following restrictions"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+                  "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+                  "commercial or non-commercial, and by any means."),
+    *_creative_commons(),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("CC0-1.0", "Licensed under CC0 1.0 Universal"),
 ]
 
 

@@ -204,6 +204,22 @@ def test_license_notices(spark):
     assert got == {(1, "MIT"), (2, "Apache-2.0"), (3, "GPL-3.0-only"), (7, "CC-BY-NC-4.0"), (7, "MIT")} | {x for x in got if x == (8, "MIT")}
 
 
+BSD_TWO = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met:
+ * Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+ * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+"""
+BSD_THREE = BSD_TWO + """ * Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+DISCLAIMER = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
+GNU = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free "
+       "Software Foundation{} either version {} of the License, or (at your option) any later version.")
+ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+AS_IS = '. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE'
+
+
 SIDE_BY_SIDE = "This work is licensed under the GNU General Public License, version {}."
 
 
@@ -224,6 +240,22 @@ def test_notices_nearly_alike_stay_side_by_side(spark):
     assert found_licenses(spark, texts) == [{"GPL-2.0-only"}, {"GPL-3.0-only"}, both, both, both]
 
 
+NOTICES = [
+    (BSD_TWO + DISCLAIMER, {"BSD-2-Clause"}), (BSD_THREE + DISCLAIMER, {"BSD-3-Clause"}), (BSD_TWO[:165], {"LicenseRef-BSD"}),
+    (GNU.format("program", ":", "General", ",", 3), {"GPL-3.0-or-later"}), (GNU.format("program", ";", "General", ";", 2), {"GPL-2.0-or-later"}),
+    (GNU.format("library", ";", "Lesser General", ";", 2.1), {"LGPL-2.1-or-later"}), (GNU.format("program", ":", "Affero General", ",", 3), {"AGPL-3.0-or-later"}),
+    (ISC + ", provided that the above copyright notice and this permission notice appear in all copies" + AS_IS, {"ISC"}), (ISC + AS_IS, {"0BSD"}),
+    ("This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
+     "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any "
+     "means.", {"Unlicense"}),
+    ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.', {"Apache-2.0"}),
+]
+
+
+def test_common_license_texts(spark):
+    assert found_licenses(spark, [notice for notice, _ in NOTICES]) == [licenses for _, licenses in NOTICES]
+
+
 def test_empty_tables(nothing):
     model = language_id.fit(nothing, ["a"])
     for df in (
