@@ -68,7 +68,7 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    judged = quality_rules.judge(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    judged = quality_rules.judge(table(spark, tables_dir, "documents").select("doc_id", "text", "lang"), lang_col="lang")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
                          (F.col("kept") & ~failed).alias("kept"), "stop_word_ratio", "symbol_ratio")

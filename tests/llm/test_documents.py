@@ -120,6 +120,16 @@ def test_quality_verdicts(spark):
     assert {r.doc_id: r.kept for r in quality_rules.judge(rows).collect()} == {0: True, 1: False, 2: False, 3: False, 4: False}
 
 
+def test_stop_words_are_asked_only_of_languages_with_a_list(spark):
+    # Made-up prose: each sentence stands with changing numbers, so that no passage repeats.
+    prose = {"ru": "дом старый и стоял на реке", "el": "το παλιό σπίτι ήταν κοντά στο ποτάμι και", "ar": "كان البيت القديم في القرية على النهر",
+             "fi": "vanha talo oli joen rannalla ja", "ko": "오래된 집이 강가에 조용히 서 있었다", "sw": "nyumba kubwa ilikuwa karibu mto mrefu"}
+    rows = [(lang, " ".join(f"{w}{k}" if j % 3 == 0 else w for k in range(20) for j, w in enumerate(s.split())), lang if lang == "sw" else None) for lang, s in prose.items()]
+    rows.append(("junk", " ".join(f"item{k}" for k in range(90)), "en"))
+    judged = quality_rules.judge(spark.createDataFrame(rows, "name string, text string, lang string"), lang_col="lang").collect()
+    assert {r.name: r.kept for r in judged} == {lang: True for lang in prose} | {"junk": False}
+
+
 def test_tokens_equal_the_tokenizers_own(docs):
     from tokenizers import Tokenizer
 
