@@ -15,8 +15,11 @@ from docweave.llm.shared import stored, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in one of the corpus's languages; those without any letter go."""
+    """Keep documents in one of the corpus's languages; those without any letter go. Where no document has a
+    language to learn from, all those with a letter stay."""
     model = language_id.fit(docs, language_id.vocabulary_pieces(tokenizer_file("piece_bpe_32k.model")))
+    if not model.langs:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language_id.predict(docs, model)
     return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from docweave.llm import bpe, exact_dedup, language_id, license_scan, mixing, quality_rules, simhash_dedup
 from tests.llm import expected
 
@@ -170,6 +171,11 @@ def test_word_scores_sum_all_segmentations():
     assert np.isfinite(model.word_scores(["ab" * 4000])).all()
 
 
+def test_documents_stay_where_none_has_a_language(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "漢字", None), (3, "123 !", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
+
+
 def test_targets_stop_at_twice_the_source():
     sizes = {"a": 100, "b": 1000, "c": 1000, None: 50}
     targets = mixing.target_sizes(sizes)
