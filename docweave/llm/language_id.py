@@ -24,7 +24,7 @@ from docweave.llm.shared import stored
 from docweave.sources.shipping import ship_package
 
 UNDETERMINED = "und"
-#: Labelled documents that the model is fitted on, in expectation.
+#: Labelled documents of each language that the model is fitted on, in expectation; all where there are fewer.
 FIT_DOCS = 12_000
 _LONGEST_PIECE = 12
 _SMOOTHING = 0.2
@@ -109,17 +109,19 @@ def fit(labelled: DataFrame, pieces: list[str], id_col: str = "doc_id", text_col
         fit_docs: int = FIT_DOCS) -> PieceModel:
     """Estimate piece probabilities from texts with a known language.
 
-    Uses a hash sample of about `fit_docs` rows, all rows where there are fewer. The hash covers the id,
-    so that copies of one text are not all drawn together. What reaches the driver is
-    one number for each language and piece of the vocabulary.
+    Uses a hash sample of about `fit_docs` rows of each language, all its rows where there are fewer, so that
+    rare languages are learned too. The hash covers the id, so that copies of one text are not all drawn
+    together. A language's prior is its share of all labelled rows. What reaches the driver is one number for
+    each language and piece of the vocabulary.
     """
     ship_package(labelled.sparkSession)
     known = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    share = min(1.0, fit_docs / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 20)) < int(share * (1 << 20)) + (share == 1.0))
+    docs = {r.lang: r.n for r in known.groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("n")).collect()}
+    bounds = [F.lit(x) for lang, n in docs.items() if n > fit_docs for x in (lang, int(fit_docs / n * (1 << 20)) + 1)]
+    drawn = F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 20)) < F.coalesce(F.create_map(*bounds)[F.col(lang_col)], F.lit(1 << 20))
+    sample = known.where(drawn) if bounds else known
     words = sample.select(F.col(lang_col).alias("lang"), letter_runs(F.col(text_col)).alias("words"))
     words = stored(words, "labelled-words")
-    docs = {r.lang: r.n for r in words.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     langs = sorted(docs)
     if not langs:
         return PieceModel([], {}, np.zeros(0))

@@ -159,6 +159,15 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= score <= 1 for _, score in got.values()) and got[503][0] in parts
 
 
+def test_rare_languages_are_learned_from_all_their_texts(spark):
+    # Made-up texts: three of 1,503 are in the rare language.
+    rows = [(k, f"the house stood near water {k}", "en") for k in range(1500)] + [(k, "talo seisoi joen rannalla", "fi") for k in range(1500, 1503)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit(known, language_id.vocabulary_pieces(PIECES_FILE), fit_docs=10)
+    assert model.langs == ["en", "fi"] and np.allclose(np.exp(model.priors), [1500 / 1503, 3 / 1503])
+    assert [r.lang_pred for r in language_id.predict(known.where("doc_id >= 1500"), model).collect()] == ["fi"] * 3
+
+
 def test_word_scores_sum_all_segmentations():
     p = {"a": 0.2, "b": 0.1, "ab": 0.3, "ba": 0.05}
     model = language_id.PieceModel(["x"], {k: np.array([v]) for k, v in p.items()}, np.zeros(1))
