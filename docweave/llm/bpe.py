@@ -5,7 +5,7 @@ across such a boundary, so a text's ids are its words' ids in a row. Words repea
 documents is turned into a table of its distinct words, the tokenizer encodes every entry once, and
 the ids are joined back by position. Decoding joins ids with the vocabulary's pieces by id.
 
-The word table belongs to a block of documents (`block_docs`), not to the corpus: joining a
+The word table belongs to a block of documents (`BLOCK_DOCS` at most), not to the corpus: joining a
 corpus-wide table back would shuffle every word occurrence, several times the size of the texts.
 
 Null texts count as empty: they have no ids and decode to an empty text.
@@ -22,8 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docweave.llm.shared import columns_of, free_name
 from docweave.sources.shipping import ship_package
 
+#: Documents that share a word table.
+BLOCK_DOCS = 4000
 # The tokenizer's own record of a word is far larger than its ids.
 _ENCODED_AT_ONCE = 10_000
 # What may follow a space without starting a word: white space of any script (all of U+2000 to U+206F, to be safe).
@@ -44,6 +47,11 @@ def _ids(tokenizer, words: list[str]) -> pa.ListArray:
     return pa.array([e.ids for e in encoded], pa.list_(pa.int32()))
 
 
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into blocks of documents, which bounds the memory that words and ids take at once."""
+    return (batch.slice(k, BLOCK_DOCS) for k in range(0, len(batch), BLOCK_DOCS))
+
+
 def _encode(tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark runs one task per core already.
@@ -53,7 +61,7 @@ def _encode(tokenizer_json: str):
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for b in batches:
+        for b in (block for batch in batches for block in _blocks(batch)):
             words = b.column(b.num_columns - 1)
             table = words.flatten().dictionary_encode()
             entries = range(0, len(table.dictionary), _ENCODED_AT_ONCE)
@@ -76,7 +84,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> Data
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
     others = docs.drop("ids", text_col)
-    words = docs.select(*others.columns, spaced_words(F.col(text_col)).alias("_words"))
+    words = docs.select(*columns_of(others), spaced_words(F.col(text_col)).alias(free_name(others, "words")))
     return words.mapInArrow(_encode(tokenizer_json), ", ".join(filter(None, [_plain_schema(others), "ids array<int>"])))
 
 

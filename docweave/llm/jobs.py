@@ -6,13 +6,14 @@ digests of the real outputs, so that runs can be compared without moving texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import bpe, exact_dedup, language_id, license_scan, mixing, quality_rules, simhash_dedup, url_filter
-from docweave.llm.shared import table
+from docweave.llm import bpe, exact_dedup, language_id, license_scan, mixing, quality_rules, secret_scan, simhash_dedup, source_divergence, url_filter, vector_codes
+from docweave.llm.shared import stored, table
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -72,3 +73,31 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
                          (F.col("kept") & ~failed).alias("kept"), "stop_word_ratio", "symbol_ratio")
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of all vectors with their errors, also summed over the vectors of one label."""
+    codes, books = vector_codes.compress(table(spark, tables_dir, "embeddings"), keep=["label"])
+    codes = stored(codes, "codes")
+    by_label = stored(codes.groupBy("label").agg(F.sum(F.col("error").cast("decimal(38,0)")).try_cast("long").alias("label_error")), "label-errors")
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label.withColumnRenamed("label", "same"), F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return source_divergence.audit(table(spark, tables_dir, "documents"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of those in known forms, and all spans as text."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secret_scan.scan(docs, secret_scan.fit(secret_scan.labelled_samples(docs)))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = F.filter("spans", lambda s: s["kind"] != secret_scan.RANDOM)
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind, _, _ in secret_scan.FORMS]
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.shared import stored
+from docweave.llm.shared import free_name, stored
 from docweave.sources.shipping import ship_package
 
 UNDETERMINED = "und"
@@ -29,6 +29,8 @@ FIT_DOCS = 12_000
 _LONGEST_PIECE = 12
 _SMOOTHING = 0.2
 _UNKNOWN = 1e-7
+#: Scores held at once, over all languages. Bounds the memory of a task whatever the texts and languages.
+_SCORES_AT_ONCE = 1 << 20
 
 
 def letter_runs(text: Column) -> Column:
@@ -62,9 +64,11 @@ class PieceModel:
         """
         scores = np.zeros((len(words), len(self.langs)))
         lengths = np.array([len(w) for w in words], dtype=np.int64)
+        step = _SCORES_AT_ONCE // _LONGEST_PIECE // max(1, len(self.langs)) + 1
         for length in np.unique(lengths):
-            at = np.nonzero(lengths == length)[0]
-            scores[at] = self._forward([words[k] for k in at], int(length))
+            alike = np.nonzero(lengths == length)[0]
+            for at in (alike[k:k + step] for k in range(0, len(alike), step)):
+                scores[at] = self._forward([words[k] for k in at], int(length))
         return scores
 
     def _forward(self, words: list[str], length: int) -> np.ndarray:
@@ -136,22 +140,36 @@ def fit(labelled: DataFrame, pieces: list[str], id_col: str = "doc_id", text_col
     return PieceModel(langs, {p: v / total for p, v in table.items()}, priors)
 
 
+def text_scores(scores: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sum the rows of `scores` that each text's words name. `words` holds the words of all texts in a row.
+
+    Goes through the words in slices, since a row for every word would take far more memory than the texts.
+    """
+    sums = np.zeros((len(sizes), scores.shape[1]))
+    texts = np.nonzero(sizes)[0]
+    ends = np.cumsum(sizes[texts])
+    starts = ends - sizes[texts]
+    step = _SCORES_AT_ONCE // max(1, scores.shape[1]) + 1
+    for a in range(0, len(words), step):
+        z = min(a + step, len(words))
+        first, last = np.searchsorted(ends, [a, z - 1], side="right")
+        cuts = np.maximum(starts[first:last + 1], a) - a
+        sums[texts[first:last + 1]] += np.add.reduceat(scores[words[a:z]], cuts, axis=0)
+    return sums
+
+
 def _predict(model: PieceModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words = b.column(b.num_columns - 1)
             coded = words.flatten().dictionary_encode()
-            table = coded.dictionary.to_pylist()
-            scores = np.vstack([model.word_scores(table), np.zeros(len(model.langs))])
             sizes = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-            # A closing extra row keeps the last start in range; texts without words are masked below.
-            flat = np.append(coded.indices.to_numpy(zero_copy_only=False), len(table))
-            starts = np.cumsum(sizes) - sizes
             langs, best = [UNDETERMINED] * len(sizes), np.zeros(len(sizes))
-            if len(model.langs):
-                sums = np.add.reduceat(scores[flat], starts, axis=0) + model.priors if len(sizes) else np.zeros((0, len(model.langs)))
+            if len(model.langs) and len(sizes):
+                scores = model.word_scores(coded.dictionary.to_pylist())
+                sums = text_scores(scores, coded.indices.to_numpy(zero_copy_only=False), sizes) + model.priors
                 top = sums.argmax(axis=1)
-                posterior = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1) if len(sizes) else best
+                posterior = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
                 for k in np.nonzero(sizes)[0]:
                     langs[k], best[k] = model.langs[top[k]], posterior[k]
             yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(langs, pa.string()), pa.array(best)], names=[*b.schema.names[:-1], "lang_pred", "score"])
@@ -167,4 +185,4 @@ def predict(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataF
     ship_package(docs.sparkSession)
     kept = docs.drop("lang_pred", "score")
     fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.withColumn("_words", letter_runs(F.col(text_col))).mapInArrow(_predict(model), f"{fields}, lang_pred string, score double")
+    return kept.select("*", letter_runs(F.col(text_col)).alias(free_name(kept, "words"))).mapInArrow(_predict(model), f"{fields}, lang_pred string, score double")

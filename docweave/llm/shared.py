@@ -32,6 +32,19 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def columns_of(df: DataFrame) -> list[Column]:
+    """All columns of `df`, whatever characters their names hold."""
+    return [F.col(f"`{c.replace('`', '``')}`") for c in df.columns]
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until `df` has no column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the cluster's shared folder and read it back.
 
