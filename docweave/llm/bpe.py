@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.shared import columns_of, free_name
+from docweave.llm.shared import columns_of, extended, free_name
 from docweave.sources.shipping import ship_package
 
 #: Documents that share a word table.
@@ -38,10 +38,6 @@ def spaced_words(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), rf"(?= [^{_SPACE}])")
 
 
-def _plain_schema(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema)
-
-
 def _ids(tokenizer, words: list[str]) -> pa.ListArray:
     encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
     return pa.array([e.ids for e in encoded], pa.list_(pa.int32()))
@@ -85,7 +81,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> Data
         tokenizer_json = f.read()
     others = docs.drop("ids", text_col)
     words = docs.select(*columns_of(others), spaced_words(F.col(text_col)).alias(free_name(others, "words")))
-    return words.mapInArrow(_encode(tokenizer_json), ", ".join(filter(None, [_plain_schema(others), "ids array<int>"])))
+    return words.mapInArrow(_encode(tokenizer_json), extended(others, "ids array<int>"))
 
 
 def piece_table(tokenizer_file: str) -> list[bytes]:
@@ -123,4 +119,4 @@ def decode(docs: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataFr
     ship_package(docs.sparkSession)
     kept = docs.drop("decoded")
     run = _decode(piece_table(tokenizer_file), kept.columns.index(ids_col))
-    return kept.mapInArrow(run, f"{_plain_schema(kept)}, decoded string")
+    return kept.mapInArrow(run, extended(kept, "decoded string"))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.shared import free_name, stored
+from docweave.llm.shared import extended, free_name, stored
 from docweave.sources.shipping import ship_package
 
 UNDETERMINED = "und"
@@ -184,5 +184,4 @@ def predict(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataF
     """
     ship_package(docs.sparkSession)
     kept = docs.drop("lang_pred", "score")
-    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.select("*", letter_runs(F.col(text_col)).alias(free_name(kept, "words"))).mapInArrow(_predict(model), f"{fields}, lang_pred string, score double")
+    return kept.select("*", letter_runs(F.col(text_col)).alias(free_name(kept, "words"))).mapInArrow(_predict(model), extended(kept, "lang_pred string, score double"))

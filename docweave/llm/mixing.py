@@ -7,8 +7,8 @@ source's token order. A source's budget then comes down to whole passes over the
 key up to which documents are taken once more. The cut is a single row per source, so applying the mix
 needs no further shuffle of documents.
 
-Null texts have size zero and are never taken. Null is a source of its own. Rows that repeat an id
-share its key and are cut together. Reruns give the same mix.
+Null texts have size zero and are never taken. Null is a source of its own. Rows that repeat both id and text
+share a key and are cut together. Reruns give the same mix.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docweave.llm.shared import stored, words_of
+from docweave.llm.shared import bind, columns_of, free_name, stored, words_of
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -55,8 +55,8 @@ def _at_cut(parts: DataFrame, place: str, size: str, start: Column) -> DataFrame
     return placed.where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col(size)))
 
 
-def _key(id_col: str) -> Column:
-    return F.xxhash64(F.col(id_col), F.lit("mix"))
+def _key(id_col: str, text_col: str) -> Column:
+    return F.xxhash64(F.col(id_col), F.col(text_col), F.lit("mix"))
 
 
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -65,7 +65,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     (`cut_key`, `cut_id` and `cut_words`, the words taken from the document at the cut)."""
     spark = docs.sparkSession
     sized = stored(docs.select(
-        F.col(source_col).alias("source"), F.col(id_col).alias("id"), _key(id_col).alias("key"),
+        F.col(source_col).alias("source"), F.col(id_col).alias("id"), _key(id_col, text_col).alias("key"),
         F.size(words_of(F.col(text_col))).cast("long").alias("size"),
     ), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs")).collect()
@@ -111,21 +111,23 @@ def take_mix(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col:
 
     Columns of `docs` with one of these names are replaced.
     """
-    names = ["size", "source_size", "target", "taken"]
-    kept = [c for c in docs.columns if c not in names]
-    plan = F.broadcast(stored(plan, "mix").select(F.struct("*").alias("_mix")))
-    sized = docs.select(*kept, F.size(words_of(F.col(text_col))).cast("long").alias("size"), _key(id_col).alias("_key"))
-    key, cut = F.col("_key"), F.col("_mix.cut_key")
+    kept = docs.drop("size", "source_size", "target", "taken")
+    key_name, mix_name = free_name(docs, "key"), free_name(docs, "mix")
+    plan = F.broadcast(stored(plan, "mix").select(F.struct("*").alias(mix_name)))
+    sized = docs.select(*columns_of(docs), _key(id_col, text_col).alias(key_name))
+    mix, key, size = F.col(mix_name), F.col(key_name), F.size(words_of(F.col(text_col))).cast("long")
+    cut, cut_id = mix["cut_key"], mix["cut_id"]
     high, cut_high = F.shiftrightunsigned(key, 40), F.shiftrightunsigned(cut, 40)
-    at_cut = (key == cut) & (F.col(id_col).eqNullSafe(F.col("_mix.cut_id")))
-    earlier = (high < cut_high) | ((high == cut_high) & ((key < cut) | ((key == cut) & (F.col(id_col) < F.col("_mix.cut_id")))))
-    last = F.when(at_cut, F.least("size", "_mix.cut_words")).when(earlier, F.col("size")).otherwise(F.lit(0))
-    return sized.join(plan, F.col(source_col).eqNullSafe(F.col("_mix.source"))).select(
-        *kept, "size", "_mix.source_size", "_mix.target", (F.col("size") * F.col("_mix.passes") + last).cast("long").alias("taken")
-    )
+    at_cut = (key == cut) & F.col(id_col).eqNullSafe(cut_id)
+    earlier = (high < cut_high) | ((high == cut_high) & ((key < cut) | ((key == cut) & (F.col(id_col) < cut_id))))
+    taken = bind(size, lambda n: F.struct(n.alias("size"), (n * mix["passes"] + F.when(at_cut, F.least(n, mix["cut_words"])).when(earlier, n).otherwise(F.lit(0))).cast("long").alias("taken")))
+    placed = sized.join(plan, F.col(source_col).eqNullSafe(mix["source"])).withColumn(key_name, taken)
+    return placed.select(*columns_of(kept), key["size"].alias("size"), mix["source_size"].alias("source_size"), mix["target"].alias("target"), key["taken"].alias("taken"))
 
 
-def repeat_documents(taken: DataFrame) -> DataFrame:
-    """Lay out a mix as documents: each row as many times as it is taken, to the nearest whole number."""
+def repeat_documents(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mix as documents, with the columns of `docs`: each row as many times as it is taken, to the nearest whole number."""
+    packed = docs.select(F.struct(*columns_of(docs)).alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(source_col).alias("source"))
     copies = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + 0.5)).otherwise(0).cast("int")
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).drop("_copy", "size", "source_size", "target", "taken")
+    taken = take_mix(packed, plan, "id", "text", "source").select("doc", F.explode(F.array_repeat(F.lit(1), copies)))
+    return taken.select("doc.*")

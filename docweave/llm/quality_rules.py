@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.shared import bind, words_of
+from docweave.llm.shared import bind, free_name, words_of
 
 #: Common function words by language, as they stand in running text.
 STOP_WORDS = {lang: words.split() for lang, words in {
@@ -114,12 +114,13 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str | None = None
     per_line = bind(lines, lambda ls: F.struct(
         F.size(ls).alias("n_lines"), (F.size(ls) - F.size(F.array_distinct(ls))).cast("long").alias("n_dup_lines")
     ))
-    counts = docs.withColumns({"_words": per_text, "_lines": per_line}).withColumns({
-        "n_words": F.col("_words.n_words"),
+    of_words, of_lines = free_name(docs, "words"), free_name(docs, "lines")
+    counts = docs.withColumns({of_words: per_text, of_lines: per_line}).withColumns({
+        "n_words": F.col(of_words)["n_words"],
         "word_chars": F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long"),
         "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
-        "n_dup_lines": F.col("_lines.n_dup_lines"),
-        "n_repeat_words": F.col("_words.n_repeat_words"),
+        "n_dup_lines": F.col(of_lines)["n_dup_lines"],
+        "n_repeat_words": F.col(of_words)["n_repeat_words"],
     })
 
     def ratio(part: str, whole: str) -> Column:
@@ -129,9 +130,9 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str | None = None
         "repeat_word_ratio": ratio("n_repeat_words", "n_words"),
         "mean_word_length": ratio("word_chars", "n_words"),
         "symbol_ratio": ratio("n_symbols", "n_words"),
-        "stop_word_ratio": F.when(_has_stop_words(text, F.col(lang_col) if lang_col else F.lit(None).cast("string")), ratio("_words.n_stop_words", "n_words")),
-        "dup_line_ratio": ratio("n_dup_lines", "_lines.n_lines"),
-    }).drop("_words", "_lines")
+        "stop_word_ratio": F.when(_has_stop_words(text, F.col(lang_col) if lang_col else F.lit(None).cast("string")), ratio(f"{of_words}.n_stop_words", "n_words")),
+        "dup_line_ratio": ratio("n_dup_lines", f"{of_lines}.n_lines"),
+    }).drop(of_words, of_lines)
 
 
 def within(thresholds: list[tuple[str, float | None, float | None]]) -> Column:

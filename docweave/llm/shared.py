@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docweave.sources.store import shared_root, write_stage
 
@@ -37,6 +38,11 @@ def columns_of(df: DataFrame) -> list[Column]:
     return [F.col(f"`{c.replace('`', '``')}`") for c in df.columns]
 
 
+def extended(df: DataFrame, fields: str) -> T.StructType:
+    """The schema of `df` with more fields behind, written as in a table definition."""
+    return T.StructType([*df.schema.fields, *T.StructType.fromDDL(fields).fields])
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """`name`, with underscores added until `df` has no column of that name in any case."""
     taken = {c.lower() for c in df.columns}

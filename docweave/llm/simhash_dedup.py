@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.shared import stored
+from docweave.llm.shared import free_name, stored
 from docweave.sources.shipping import ship_package
 
 SHINGLE_WORDS = 3
@@ -196,5 +196,6 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     are documents of their own.
     """
     placed = _placed(docs, id_col, text_col, shingle_words, radius)
-    dropped = placed.where(_precedence() != F.col("first")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text")).distinct()
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_text")), "left_anti")
+    id_name, text_name = free_name(docs, "id"), free_name(docs, "text_hash")
+    dropped = placed.where(_precedence() != F.col("first")).select(F.col("doc_id").alias(id_name), F.col("text_hash").alias(text_name)).distinct()
+    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col(id_name)) & (F.xxhash64(text_col) == F.col(text_name)), "left_anti")

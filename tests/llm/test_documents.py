@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from docweave.llm import bpe, exact_dedup, language_id, license_scan, mixing, quality_rules, simhash_dedup
@@ -210,7 +211,7 @@ def test_mix_meets_targets(docs):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 1
         assert sum(r["size"] for r in own) == own[0].source_size
     assert all(0 <= r.taken <= 2 * r["size"] for r in rows)
-    laid_out = mixing.repeat_documents(got)
+    laid_out = mixing.repeat_documents(docs, mixing.plan_mix(docs))
     assert laid_out.columns == docs.columns
     assert laid_out.count() == sum(int(r.taken / r["size"] + 0.5) for r in rows if r["size"])
 
@@ -289,3 +290,39 @@ def test_empty_tables(nothing):
         mixing.take_mix(nothing, mixing.plan_mix(nothing)), license_scan.scan(nothing), bpe.decode(bpe.encode(nothing, BPE_FILE), BPE_FILE),
     ):
         assert df.count() == 0
+
+
+def test_other_columns_keep_their_names_and_values(spark, docs):
+    # Names that the operators use for columns of their own.
+    names = ["words", "_words", "_lines", "lines", "_id", "id", "_text", "text_hash", "key", "_key", "mix", "_mix", "_copy", "size", "taken", "target", "source_size",
+             "doc", "col", "bits", "first", "root", "node", "slot", "content", "members", "score", "lang_pred", "Words", "a b"]
+    names = [n for k, n in enumerate(names) if n.lower() not in [x.lower() for x in names[:k]]]
+    wide = docs.select("*", *(F.concat(F.lit(f"{n}-"), F.col("doc_id")).alias(n) for n in names))
+
+    def untouched(df, *replaced):
+        kept = [n for n in names if n not in replaced]
+        rows = df.select("doc_id", *(F.col(f"`{n}`") for n in kept)).collect()
+        assert rows and all(tuple(r)[1:] == tuple(f"{n}-{r.doc_id}" for n in kept) for r in rows)
+
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, wide, "")
+        assert result.columns == wide.columns
+        untouched(result)
+    assert corpus_pipeline.STAGES[-1][1](spark, wide, "").count() == len(TEXTS)
+    model = language_id.fit(wide, ["a"])
+    untouched(language_id.predict(wide, model), "score", "lang_pred")
+    untouched(bpe.decode(bpe.encode(wide, BPE_FILE), BPE_FILE))
+    untouched(mixing.take_mix(wide, mixing.plan_mix(wide)), "size", "taken", "target", "source_size")
+    untouched(quality_rules.judge(wide))
+    for grouped in (exact_dedup.group_copies(wide), simhash_dedup.group_near_copies(wide), license_scan.scan(wide)):
+        assert grouped.count() >= 0
+
+
+def test_scores_of_many_languages_are_summed_in_slices(monkeypatch):
+    rng = np.random.default_rng(4)
+    scores, sizes = rng.normal(size=(50, 100)), np.array([0, 3, 0, 0, 4000, 1, 7, 0])
+    words = rng.integers(0, 50, sizes.sum())
+    want = np.array([scores[x].sum(0) for x in np.split(words, np.cumsum(sizes)[:-1])])
+    for at_once in (100, 5000, 1 << 20):
+        monkeypatch.setattr(language_id, "_SCORES_AT_ONCE", at_once)
+        assert np.allclose(language_id.text_scores(scores, words, sizes), want)
