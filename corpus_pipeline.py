@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docweave.llm import bpe, exact_dedup, language_id, mixing, simhash_dedup
 from docweave.llm.jobs import tokenizer_file
-from docweave.llm.shared import stored, table
+from docweave.llm.shared import columns_of, stored, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,8 +20,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language_id.fit(docs, language_id.vocabulary_pieces(tokenizer_file("piece_bpe_32k.model")))
     if not model.langs:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = language_id.predict(docs, model)
-    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    judged = language_id.predict(docs.select(F.struct(*columns_of(docs)).alias("doc")), model, "doc.text")
+    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select("doc.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take sources at their target weights: some documents go, others are repeated."""
-    return mixing.repeat_documents(mixing.take_mix(docs, mixing.plan_mix(docs)))
+    return mixing.repeat_documents(docs, mixing.plan_mix(docs))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
