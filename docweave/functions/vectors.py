@@ -50,3 +50,9 @@ def unit_vector(a: Column | str) -> Column:
     n = norm(a)
     scaled = F.zip_with(a, F.array_repeat(n, F.size(a)), lambda v, length: v / length)
     return F.when(a.isNotNull() & all_finite(a) & (n > 0), scaled)
+
+
+def usable_vector(a: Column | str, dim: int) -> Column:
+    """True when a has `dim` finite elements and a length other than zero."""
+    a = _c(a)
+    return a.isNotNull() & (F.size(a) == dim) & all_finite(a) & (norm(a) > 0)

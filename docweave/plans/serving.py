@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+import uuid
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docweave.functions.providers import QUERY_INSTRUCTION, HashingEmbedder
 from docweave.functions.text import is_blank
+from docweave.functions.vectors import unit_vector, usable_vector
 from docweave.operators import models as M
 from docweave.operators import search as S
+from docweave.operators.compressed import compress_vectors, undecided
 from docweave.operators.current import latest_rows
 from docweave.operators.index import build_search_index
 from docweave.plans.search import _PAIRS, _QUERIES, BLEND_WEIGHT, prepared_queries
@@ -111,3 +117,47 @@ def search_text(index: DataFrame, queries: DataFrame, embedder, instruction: str
     texts = S.prepare_queries(queries.select("query_id", "query"))
     embedded = M.embed_text(texts, F.concat(F.lit(instruction), F.col("query")), embedder, "query_vector")
     return S.semantic_search(index, embedded.select("query_id", "query", "query_vector"))
+
+
+CONTEXT_DIM = 64
+# Rows of the stored index that lie in one folder, and so are read together.
+FOLDER_ROWS = 20_000
+
+
+def compress_search_index(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Store the search index at about an eighth of its size, and answer the search queries from it.
+
+    Also writes the full rows in folders by document, and the hits: the same as those of `stored_index_search`.
+    """
+    ds = Dataset(spark, tables_dir)
+    ws = workspace or dataset_workspace(spark, tables_dir)
+    index = ds.table("search_index")
+    whole = index.where(usable_vector("combined_vector", CONTEXT_DIM))
+    compressed = StageTable(spark, f"{ws}/compressed_index").write(compress_vectors(whole, ["uri", "component_pos"], "combined_vector"))
+    folders = max(1, math.ceil(index.count() / FOLDER_ROWS))
+    full = f"{ws}/index_by_document/{uuid.uuid4().hex}"
+    index.withColumn("folder", folder_of(folders)).repartition("folder").write.partitionBy("folder").parquet(full)
+    hits = search_compressed(compressed, spark.read.parquet(full), prepared_queries(ds), folders, ws)
+    StageTable(spark, f"{ws}/compressed_index_hits").write(hits)
+    return compressed
+
+
+def folder_of(folders: int) -> Column:
+    return F.pmod(F.xxhash64("uri"), F.lit(folders)).cast("int")
+
+
+def search_compressed(compressed: DataFrame, full: DataFrame, queries: DataFrame, folders: int, workspace: str) -> DataFrame:
+    """The hits of `semantic_search` over `full`, read only where the compressed vectors leave the answer open.
+
+    The queries are few (they are held by every task). Vectors of another length aren't compressed and are always read.
+    """
+    units = queries.select("query_id", unit_vector("query_vector").alias("unit")).where(F.size("unit") == CONTEXT_DIM).toPandas()
+    if units.empty:
+        return S.semantic_search(full, queries)
+    open_rows = undecided(compressed, ["uri", "component_pos"], units["query_id"].tolist(), np.vstack(units["unit"]), S.TOP_K, S.DISTANCE_THRESHOLD, "query_id")
+    open_rows = StageTable(full.sparkSession, f"{workspace}/undecided_rows").write(
+        open_rows.select("uri", "component_pos").distinct().withColumn("folder", folder_of(folders)))
+    named = [r.folder for r in open_rows.select("folder").distinct().collect()]
+    needed = full.where(F.col("folder").isin(named)).join(open_rows, ["folder", "uri", "component_pos"], "left_semi")
+    others = full.where(F.size("combined_vector") != CONTEXT_DIM)
+    return S.semantic_search(needed.unionByName(others), queries)
