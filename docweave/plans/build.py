@@ -22,7 +22,7 @@ from docweave.operators.search import prepare_queries
 from docweave.plans.tables import Dataset
 from docweave.sources.objects import scan_objects
 from docweave.schemas import COMPONENT_EMBEDDINGS, CONTEXT_EMBEDDINGS, SEARCH_INDEX
-from docweave.sources.store import BucketedTable, StageTable, dataset_workspace
+from docweave.sources.store import KeyedTable, StageTable, dataset_workspace
 
 def _ws(spark: SparkSession, tables_dir: str, workspace: str | None) -> str:
     return workspace or dataset_workspace(spark, tables_dir)
@@ -131,9 +131,9 @@ def incremental_corpus_build(spark: SparkSession, tables_dir: str, workspace: st
     documents' index rows are blended anew. Documents that are no longer listed leave the index.
     A document on which a model failed is tried again on the next run.
     """
-    ws = f"{_ws(spark, tables_dir, workspace)}/incremental"
+    ws = f"{_ws(spark, tables_dir, workspace)}/incremental-build"
     files = Dataset(spark, tables_dir).table("patent_files")
-    seen = BucketedTable(spark, f"{ws}/built_documents", "uri", buckets)
+    seen = KeyedTable(spark, f"{ws}/built_documents", "uri", buckets)
     # Files without content get a fixed marker, so an unchanged unreadable file also matches.
     digests = files.select("uri", F.coalesce(F.sha2("content", 256), F.lit("no content")).alias("digest"))
     known = seen.read(_SEEN)
@@ -145,9 +145,9 @@ def incremental_corpus_build(spark: SparkSession, tables_dir: str, workspace: st
     graphs = _graphs(spark, extractions, ws, graph_model)
     comps = _embed_components(spark, graphs, ws, embedder)
     ctx = _embed_context(spark, extractions, ws, embedder)
-    vectors = BucketedTable(spark, f"{ws}/component_vectors", "uri", buckets)
-    contexts = BucketedTable(spark, f"{ws}/context_vectors", "uri", buckets)
-    index = BucketedTable(spark, f"{ws}/component_search_index", "uri", buckets)
+    vectors = KeyedTable(spark, f"{ws}/component_vectors", "uri", buckets)
+    contexts = KeyedTable(spark, f"{ws}/context_vectors", "uri", buckets)
+    index = KeyedTable(spark, f"{ws}/component_search_index", "uri", buckets)
     touched = vectors.buckets_of(fresh_keys) | contexts.buckets_of(fresh_keys)
     # Every fresh document's old rows go, whether or not it still yields new ones (a file that
     # became unreadable leaves the index, as in a full build).

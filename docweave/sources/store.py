@@ -15,8 +15,9 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,142 +121,72 @@ def write_stage(df: DataFrame, path: str) -> DataFrame:
     return StageTable(df.sparkSession, path).write(df)
 
 
-_BUCKET_DIR = re.compile(r"^bucket=(\d+)$")
-_BUCKET_COUNT = re.compile(r"^_buckets-(\d+)$")
+class KeyedTable:
+    """A table of rows by key that is brought up to date in place, partitioned by a hash bucket of one key column.
 
-
-class BucketedTable:
-    """A keyed table stored as hash buckets of one key column, each bucket replaced on its own.
-
-    Layout: `v=N/bucket=K/` folders; version N holds only the buckets that write changed, and a
-    reader takes, per bucket, the newest complete version holding it. An upsert therefore
-    rewrites the buckets its rows fall in, not the whole table. Every `compact_every` versions a
-    write carries all buckets and is marked full, so readers never look behind it. The number of
-    buckets belongs to the stored table; opening it with another number is an error.
+    An update rewrites the buckets that its rows fall in, with Spark's dynamic partition overwrite, and no others.
+    The new rows are stored before they replace the old ones, so an update that stopped half way is made good by running it
+    again. The number of buckets belongs to the stored table; opening it with another number is an error.
     """
 
-    def __init__(self, spark: SparkSession, path: str, bucket_key: str, buckets: int = 64, compact_every: int = 32):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = bucket_key
-        self.buckets = buckets
-        self.compact_every = compact_every
-        fs, jpath = _fs(spark, self.path)
-        marks = [_BUCKET_COUNT.match(s.getPath().getName()) for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
-        for stored in (int(m.group(1)) for m in marks if m):
-            if stored != buckets:
-                raise ValueError(f"{self.path} is stored in {stored} buckets, not {buckets}")
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+    def __init__(self, spark: SparkSession, path: str, bucket_key: str, buckets: int = 64):
+        self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), bucket_key, buckets
+        self.column = f"bucket_of_{buckets}"
+        stored = {name.split("=")[0] for name in self._partitions()}
+        if stored - {self.column}:
+            raise ValueError(f"{self.path} is stored as {stored.pop()}, not {self.column}")
 
-    def _versions(self) -> list[tuple[int, str, bool, bool]]:
-        """(number, folder name, complete, full) of every version folder, newest first."""
-        fs, jpath = _fs(self.spark, self.path)
-        if not fs.exists(jpath):
-            return []
-        out = []
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            m = _SNAPSHOT.match(name)
-            if m:
-                p = status.getPath()
-                out.append((int(m.group(1)), name, bool(fs.exists(p.suffix("/_SUCCESS"))), bool(fs.exists(p.suffix("/_FULL")))))
-        return sorted(out, reverse=True)
-
-    def _current(self, wanted: set[int] | None = None) -> tuple[dict[int, str], int]:
-        """Newest folder per bucket (restricted to `wanted`), and versions written since the last full one."""
-        fs, _ = _fs(self.spark, self.path)
-        jvm = self.spark.sparkContext._jvm
-        found: dict[int, str] = {}
-        since_full = 0
-        for _, name, complete, full in self._versions():
-            if not complete:
-                continue
-            vpath = f"{self.path}/{name}"
-            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(vpath)):
-                m = _BUCKET_DIR.match(status.getPath().getName())
-                if m:
-                    b = int(m.group(1))
-                    if b not in found and (wanted is None or b in wanted):
-                        found[b] = f"{vpath}/bucket={b}"
-            if full:
-                break
-            since_full += 1
-        return found, since_full
+    def _partitions(self) -> list[str]:
+        fs, path = _fs(self.spark, self.path)
+        names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+        return [n for n in names if n.startswith("bucket_of_")]
 
-    def exists(self) -> bool:
-        return any(complete for _, _, complete, _ in self._versions())
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
-    def read(self, schema: T.StructType) -> DataFrame:
-        """The current rows of every bucket (an empty frame when nothing was written)."""
-        paths, _ = self._current()
-        if not paths:
+    def read(self, schema: T.StructType, buckets: set[int] | None = None) -> DataFrame:
+        """The current rows, or those of some buckets (an empty frame when nothing was written)."""
+        if not self._partitions():
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths.values())
-
-    def _write(self, df: DataFrame, touched: set[int], full: bool) -> None:
-        numbers = [n for n, _, _, _ in self._versions()]
-        target = f"{self.path}/v={(max(numbers) + 1) if numbers else 1:08d}-{uuid.uuid4().hex[:8]}"
-        fs, _ = _fs(self.spark, target)
-        jvm = self.spark.sparkContext._jvm
-        mark = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_buckets-{self.buckets}")
-        if not fs.exists(mark):
-            fs.create(mark).close()
-        # Rebalancing lets Spark split a large bucket over several tasks.
-        rows = df.withColumn("bucket", self._bucket()).hint("rebalance", F.col("bucket"))
-        rows.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("bucket").parquet(target)
-        for b in touched:
-            bdir = jvm.org.apache.hadoop.fs.Path(f"{target}/bucket={b}")
-            if not fs.exists(bdir):
-                fs.mkdirs(bdir)
-        if full:
-            fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/_FULL")).close()
-        # Readers take the version from here on, with its emptied buckets in place.
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")).close()
+        stored = T.StructType([*schema.fields, T.StructField("present", T.BooleanType()), T.StructField(self.column, T.IntegerType())])
+        rows = self.spark.read.schema(stored).parquet(self.path).where("present")
+        return (rows if buckets is None else rows.where(F.col(self.column).isin(buckets))).select(*schema.fieldNames())
 
     def buckets_of(self, keys: DataFrame) -> set[int]:
         """Bucket numbers of the key values in `keys` (at most `buckets` numbers)."""
         return {int(r[0]) for r in keys.select(self._bucket()).distinct().collect()}
 
-    def rewrite(self, schema: T.StructType, incoming: DataFrame, combine, touched: set[int] | None = None) -> None:
-        """Rewrite the buckets `incoming` falls in with `combine(stored_rows_of_those_buckets, incoming)`.
+    def read_for(self, keys: DataFrame, schema: T.StructType, touched: set[int] | None = None) -> DataFrame:
+        """The stored rows whose bucket key appears in `keys` (only their buckets are read)."""
+        wanted = self.buckets_of(keys) if touched is None else touched
+        return self.read(schema, wanted).join(keys.select(self.key).distinct(), self.key, "left_semi").select(*schema.fieldNames())
+
+    def rewrite(self, schema: T.StructType, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], touched: set[int] | None = None) -> None:
+        """Put `combine(stored rows of the buckets that `incoming` falls in, incoming)` in place of those buckets.
 
         `touched` may pass the buckets when the caller already knows them (tables bucketed alike).
         """
         touched = self.buckets_of(incoming) if touched is None else touched
         if not touched:
             return
-        paths, since_full = self._current()
-        full = since_full + 1 >= self.compact_every
-        scope = set(paths) | touched if full else touched
-        chosen = [p for b, p in paths.items() if b in scope]
-        stored = self.spark.read.schema(schema).parquet(*chosen) if chosen else self.spark.createDataFrame([], schema)
-        self._write(combine(stored, incoming).select(*schema.fieldNames()), scope, full)
-
-    def read_for(self, keys: DataFrame, schema: T.StructType, touched: set[int] | None = None) -> DataFrame:
-        """The stored rows whose bucket key appears in `keys` (only their buckets are read)."""
-        wanted = self.buckets_of(keys) if touched is None else touched
-        paths, _ = self._current(wanted)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        stored = self.spark.read.schema(schema).parquet(*paths.values())
-        return stored.join(keys.select(self.key).distinct(), self.key, "left_semi")
+        rows = combine(self.read(schema, touched), incoming).select(*schema.fieldNames(), F.lit(True).alias("present"), self._bucket().alias(self.column))
+        # Partitions that get no row would keep their old ones.
+        marks = self.spark.createDataFrame([(False, b) for b in touched], f"present boolean, {self.column} int")
+        staged = write_stage(rows.unionByName(marks, allowMissingColumns=True), f"{self.path}-staged")
+        # Rebalancing lets Spark split a large bucket over several tasks.
+        staged.hint("rebalance", F.col(self.column)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.column).parquet(self.path)
 
-    def merge_latest(self, incoming: DataFrame, keys: list[str], order: list[str], schema: T.StructType,
-                     touched: set[int] | None = None) -> None:
+    def merge_latest(self, incoming: DataFrame, keys: list[str], order: list[str], schema: T.StructType, touched: set[int] | None = None) -> None:
         """Upsert: per key the newest row among the stored and incoming rows of the touched buckets."""
         from docweave.operators.current import latest_rows
 
         self.rewrite(schema, incoming, lambda stored, new: latest_rows(stored.unionByName(new), keys, order), touched)
 
-    def replace(self, incoming: DataFrame, schema: T.StructType, keys: DataFrame | None = None,
-                touched: set[int] | None = None) -> None:
-        """Replace every stored row whose bucket key appears in `keys` (default: in `incoming`) by
-        the incoming rows."""
+    def replace(self, incoming: DataFrame, schema: T.StructType, keys: DataFrame | None = None, touched: set[int] | None = None) -> None:
+        """Replace every stored row whose bucket key appears in `keys` (default: in `incoming`) by the incoming rows."""
         keys = incoming.select(self.key) if keys is None else keys.select(self.key)
 
-        def combine(stored, new):
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(keys.distinct(), self.key, "left_anti").unionByName(new)
 
         self.rewrite(schema, incoming, combine, self.buckets_of(keys) if touched is None else touched)

@@ -76,5 +76,5 @@ def test_incremental_build_skips_unchanged_files(spark, workspace):
     assert first == full and first
     again = {(r["uri"], r["component_pos"]): r["combined_vector"] for r in build.incremental_corpus_build(spark, d, workspace=workspace).collect()}
     assert again == first
-    fresh = spark.read.parquet(max(__import__("glob").glob(f"{workspace}/**/incremental/staging/fresh/v=*", recursive=True)))
+    fresh = spark.read.parquet(max(__import__("glob").glob(f"{workspace}/**/incremental-build/staging/fresh/v=*", recursive=True)))
     assert fresh.count() == 0

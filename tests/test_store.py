@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docweave.plans import ingest
-from docweave.sources.store import BucketedTable, StageTable
+from docweave.sources.store import KeyedTable, StageTable
 from tests.conftest import data_dir, spark_rows
 
 
@@ -29,13 +29,9 @@ def test_graph_upsert_twice_gives_same_table(spark, workspace):
     assert first == second and len(first) == len({r[0] for r in first})
 
 
-def test_bucketed_table_merge_replace_and_compaction(spark, workspace):
-    from pyspark.sql import types as T
-
-    from docweave.sources.store import BucketedTable
-
+def test_keyed_table_merge_and_replace(spark, workspace):
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("t", T.LongType()), T.StructField("v", T.StringType())])
-    table = BucketedTable(spark, os.path.join(workspace, "b"), "k", buckets=4, compact_every=3)
+    table = KeyedTable(spark, os.path.join(workspace, "b"), "k", buckets=4)
     rows = {}
     for step in range(7):
         batch = [(f"k{(step * 3 + i) % 10}", step, f"v{step}-{i}") for i in range(4)]
@@ -56,18 +52,21 @@ def test_bucketed_table_merge_replace_and_compaction(spark, workspace):
 def test_bucket_count_belongs_to_the_table(spark, workspace):
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
     rows = spark.createDataFrame([(f"k{i}", i) for i in range(20)], schema)
-    BucketedTable(spark, f"{workspace}/counted", "k", 4).replace(rows, schema)
-    assert BucketedTable(spark, f"{workspace}/counted", "k", 4).read(schema).count() == 20
-    with pytest.raises(ValueError, match="4 buckets"):
-        BucketedTable(spark, f"{workspace}/counted", "k", 8)
+    KeyedTable(spark, f"{workspace}/counted", "k", 4).replace(rows, schema)
+    assert KeyedTable(spark, f"{workspace}/counted", "k", 4).read(schema).count() == 20
+    with pytest.raises(ValueError, match="bucket_of_4"):
+        KeyedTable(spark, f"{workspace}/counted", "k", 8)
 
 
-def test_unpublished_version_is_not_read(spark, workspace):
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    rows = spark.createDataFrame([("a", 1), ("b", 2)], schema)
-    table = BucketedTable(spark, f"{workspace}/halfway", "k", 4)
-    table.replace(rows, schema)
-    # What a write leaves that stopped before it was published: files without the closing marker.
-    rows.withColumn("bucket", F.lit(0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("bucket").parquet(
-        f"{workspace}/halfway/v=00000002-0123abcd")
-    assert sorted(r.v for r in table.read(schema).collect()) == [1, 2]
+def test_an_update_leaves_other_buckets_alone_and_can_be_repeated(spark, workspace):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("t", T.LongType())])
+    path = f"{workspace}/inplace"
+    table = KeyedTable(spark, path, "k", 8)
+    table.replace(spark.createDataFrame([(f"k{i}", 0) for i in range(50)], schema), schema)
+    files = {b: set(os.listdir(f"{path}/{b}")) for b in os.listdir(path) if b.startswith("bucket_of_8=")}
+    update = spark.createDataFrame([("k7", 1)], schema)
+    changed = {f"bucket_of_8={b}" for b in table.buckets_of(update)}
+    for _ in range(2):
+        table.merge_latest(update, ["k"], ["t"], schema)
+        assert {(r.k, r.t) for r in table.read(schema).collect()} == {(f"k{i}", int(i == 7)) for i in range(50)}
+    assert {b for b, names in files.items() if set(os.listdir(f"{path}/{b}")) != names} == changed
