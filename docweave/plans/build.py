@@ -7,6 +7,8 @@ calls a model twice for the same input. The providers default to the offline sta
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,11 +21,13 @@ from docweave.operators.current import latest_rows
 from docweave.operators.graph import flatten_components
 from docweave.operators.index import build_search_index
 from docweave.operators.search import prepare_queries
+from docweave.operators.text_vectors import Directions, learn
 from docweave.plans.tables import Dataset
 from docweave.sources.objects import scan_objects
 from docweave.schemas import COMPONENT_EMBEDDINGS, CONTEXT_EMBEDDINGS, SEARCH_INDEX
 from docweave.sources.store import KeyedTable, StageTable, dataset_workspace
 
+
 def _ws(spark: SparkSession, tables_dir: str, workspace: str | None) -> str:
     return workspace or dataset_workspace(spark, tables_dir)
 
@@ -169,3 +173,25 @@ def incremental_corpus_build(spark: SparkSession, tables_dir: str, workspace: st
 # The digest of a document's last build: null after a failure, and this mark once its file is gone.
 _REMOVED = "removed"
 _SEEN = T.StructType([T.StructField("uri", T.StringType()), T.StructField("digest", T.StringType()), T.StructField("built_at", T.TimestampType())])
+
+
+def learned_directions(spark: SparkSession, tables_dir: str, workspace: str) -> tuple[DataFrame, Directions]:
+    """Vectors of all extracted documents, learned from their own words, and the embedder that gives new texts theirs."""
+    docs = Dataset(spark, tables_dir).current_extractions("title", "abstract", "text", "error").filter(F.col("error").isNull())
+    docs = StageTable(spark, f"{workspace}/learned/documents").write(docs.select("uri", F.concat_ws("\n", "title", "abstract", "text").alias("words")))
+    return learn(docs, "uri", F.col("words"), f"{workspace}/learned")
+
+
+def learn_text_vectors(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Learn document vectors from the corpus, and store the directions for texts to come."""
+    ws = _ws(spark, tables_dir, workspace)
+    vectors, directions = learned_directions(spark, tables_dir, ws)
+    table = pd.DataFrame({"word": directions.words, "rarity": directions.rarity, "direction": list(directions.basis)})
+    StageTable(spark, f"{ws}/word_directions").write(spark.createDataFrame(table, "word string, rarity double, direction array<double>"))
+    return StageTable(spark, f"{ws}/text_vectors").write(vectors)
+
+
+def stored_directions(spark: SparkSession, workspace: str) -> Directions:
+    """The embedder that an earlier run of `learn_text_vectors` stored."""
+    table = StageTable(spark, f"{workspace}/word_directions").read().toPandas()
+    return Directions(table["word"].tolist(), table["rarity"].to_numpy(), np.vstack(table["direction"]))
