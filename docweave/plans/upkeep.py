@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions.providers import KeywordTextModel
-from docweave.functions.text import file_name
+from docweave.functions.text import file_name, name_key
 from docweave.operators import models as M
 from docweave.operators.current import latest_rows
 from docweave.operators.files import is_pdf_name, pdf_status
 from docweave.operators.search import prepare_queries
+from docweave.operators.topics import predict_labels
 from docweave.plans.sql_common import CURRENT_EXTRACTIONS, CURRENT_GRAPHS
 from docweave.plans.tables import Dataset
 from docweave.schemas import QUERY_VERDICTS
@@ -119,3 +120,20 @@ SELECT f.uri, regexp_extract(f.uri, '[^/]*$') AS file_name, e.applican AS applic
 FROM patent_files f LEFT JOIN current_extractions e ON f.uri = e.uri LEFT JOIN current_graphs g ON f.uri = g.uri
 WHERE lower(regexp_extract(f.uri, '[^/]*$')) LIKE '%.pdf'
 """
+
+
+def predict_invention_domains(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Predict every document's invention domain from its text, so that analytics can count patents without one.
+
+    Also stores each document's domain: the known one, or else the predicted one.
+    """
+    ds = Dataset(spark, tables_dir)
+    ws = workspace or dataset_workspace(spark, tables_dir)
+    docs = ds.current_extractions("title", "abstract", "text", "error").filter(F.col("error").isNull())
+    domains = ds.current_graphs("invention_domain").select("uri", name_key("invention_domain").alias("known_domain"))
+    texts = docs.select("uri", F.concat_ws("\n", "title", "abstract", "text").alias("words")).join(domains, "uri", "left")
+    texts = StageTable(spark, f"{ws}/domain_texts").write(texts)
+    judged = StageTable(spark, f"{ws}/predicted_domains").write(
+        predict_labels(texts, "uri", F.col("words"), "known_domain").select("uri", "known_domain", F.col("predicted").alias("predicted_domain")))
+    StageTable(spark, f"{ws}/document_domains").write(judged.select("uri", F.coalesce("known_domain", "predicted_domain").alias("invention_domain")))
+    return judged
