@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docweave.operators import analytics as A
+from docweave.operators import figures
+from docweave.operators.responses import check_graph_responses, valid_graphs
 from docweave.plans.sql_common import CURRENT_EXTRACTIONS, CURRENT_GRAPHS, FLAT, connections
 from docweave.plans.tables import Dataset
 from docweave.sources.store import StageTable, dataset_workspace
@@ -225,3 +228,33 @@ def analytics_refresh(spark: SparkSession, tables_dir: str, workspace: str | Non
 
 
 ANALYTICS_REFRESH_SQL = PORTFOLIO_ANALYSIS_SQL
+
+
+def refresh_portfolios(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Merge newly arrived graphs into the stored corpus figures, and show which portfolios changed.
+
+    Counts the stored graphs first. The graphs in the replies are then merged from the stored figures alone. Outliers
+    and headline figures are brought up to date in the same run.
+    """
+    ds = Dataset(spark, tables_dir)
+    ws = workspace or dataset_workspace(spark, tables_dir)
+    counted = StageTable(spark, f"{ws}/figures/documents").write(figures.document_figures(ds.table("knowledge_graphs"), ds.current_extractions("applican")))
+    before = {name: StageTable(spark, f"{ws}/figures/{name}").write(figures.summed(counted, name)) for name in figures.SUMS}
+    replies = valid_graphs(check_graph_responses(ds.table("graph_responses"))).withColumnRenamed("responded_at", "generated_at")
+    after, now = merge_arrived(spark, ws, counted, before, replies, ds)
+    StageTable(spark, f"{ws}/component_outliers").write(figures.outliers(after["sizes"], now))
+    StageTable(spark, f"{ws}/corpus_stats").write(figures.headline(after["patents"]))
+    same = figures.portfolios(before["portfolios"]).withColumn("changed", F.lit(False))
+    rows = figures.portfolios(after["portfolios"])
+    return rows.join(same, rows.columns, "left").fillna(True, ["changed"])
+
+
+def merge_arrived(spark: SparkSession, workspace: str, counted: DataFrame, sums: dict[str, DataFrame], graphs: DataFrame, ds: Dataset) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The sums and the documents' figures with new graphs merged in, both stored. Reads only the documents that have one."""
+    arrived = StageTable(spark, f"{workspace}/figures/arrived").write(figures.document_figures(graphs, ds.current_extractions("applican", only=graphs.select("uri"))))
+    old = counted.join(arrived.select("uri"), "uri", "left_semi")
+    new = StageTable(spark, f"{workspace}/figures/newer").write(figures.newer_graphs(old, arrived))
+    old = old.join(new.select("uri"), "uri", "left_semi")
+    after = {name: StageTable(spark, f"{workspace}/figures/{name}").write(figures.merged(sums[name], old, new, name)) for name in sums}
+    now = StageTable(spark, f"{workspace}/figures/documents").write(counted.join(new.select("uri"), "uri", "left_anti").unionByName(new))
+    return after, now
