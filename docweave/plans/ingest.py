@@ -3,9 +3,13 @@ validation and work lists for the model stages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docweave.functions.text import patent_id_from_uri
 from docweave.operators import extraction as X
 from docweave.operators import files as FL
 from docweave.operators import responses as R
@@ -15,6 +19,7 @@ from docweave.plans.sql_common import CURRENT_EXTRACTIONS, CURRENT_GRAPHS, FLAT,
 from docweave.plans.tables import Dataset
 from docweave.schemas import CURRENT_EXTRACTIONS as CURRENT_EXTRACTIONS_SCHEMA
 from docweave.schemas import KNOWLEDGE_GRAPHS
+from docweave.sources.objects import scan_objects
 from docweave.sources.store import StageTable, dataset_workspace
 
 
@@ -243,3 +248,18 @@ FROM flat f LEFT JOIN v ON f.uri = v.uri AND f.component_pos = v.component_pos
 WHERE reason IS NOT NULL
 """
 
+
+
+def register_folder(spark: SparkSession, folder: str, workspace: str, uri_of: Callable[[Column], Column] = lambda path: path) -> DataFrame:
+    """Build the object table from a folder of files: `uri`, `patent_id`, `size` and `status` of every PDF in it.
+
+    The files are read once. Those with status `ok` are stored with their content under `folder_objects/status=ok`, the
+    others without it beside them, as a quarantine. `uri_of` tells a document's uri from its file's path.
+    """
+    files = scan_objects(spark, folder).withColumn("uri", uri_of(F.col("uri")))
+    status = FL.pdf_status(require_gs=False)
+    rows = files.select("uri", patent_id_from_uri("uri").alias("patent_id"), F.length("content").cast("long").alias("size"), "modified",
+                        F.when(status == "ok", F.col("content")).alias("content"), status.alias("status"))
+    target = f"{workspace}/folder_objects/{uuid.uuid4().hex}"
+    rows.write.partitionBy("status").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target).select("uri", "patent_id", "size", "status")

@@ -119,6 +119,30 @@ def search_text(index: DataFrame, queries: DataFrame, embedder, instruction: str
     return S.semantic_search(index, embedded.select("query_id", "query", "query_vector"))
 
 
+def search_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often, and how high up, a search returns the document that its user then asked to see."""
+    ds = Dataset(spark, tables_dir)
+    queries = prepared_queries(ds)
+    results = S.grouped_search(S.semantic_search(ds.table("search_index"), queries)).select("query_id", "uri", "best_distance")
+    ranked = results.withColumn("place", F.row_number().over(Window.partitionBy("query_id").orderBy("best_distance", "uri")))
+    # Requests for one document are counted first, so that a popular one is a single row from here on.
+    asked = ds.table("detail_requests").where(~is_blank("uri")).groupBy("query_id", "uri").agg(F.count("*").alias("n"))
+    judged = asked.join(queries.select("query_id"), "query_id", "left_semi").join(ranked, ["query_id", "uri"], "left")
+    found = F.coalesce(F.sum(F.when(F.col("place").isNotNull(), F.col("n"))), F.lit(0))
+    reciprocal = F.sum(F.coalesce(F.col("n") / F.col("place"), F.lit(0.0))) / F.sum("n")
+    return judged.groupBy("query_id").agg(F.sum("n").alias("requests"), found.alias("found"), reciprocal.alias("mean_reciprocal_rank"))
+
+
+SEARCH_RELEVANCE_SQL = _STORED + f""",
+results AS (
+  SELECT query_id, uri, row_number() OVER (PARTITION BY query_id ORDER BY min(distance), uri) AS place FROM hits GROUP BY query_id, uri QUALIFY place <= 20
+)
+SELECT r.query_id, count(*)::BIGINT AS requests, count(s.place)::BIGINT AS found, avg(coalesce(1.0::DOUBLE / s.place, 0)) AS mean_reciprocal_rank
+FROM detail_requests r JOIN q USING (query_id) LEFT JOIN results s ON r.query_id = s.query_id AND r.uri = s.uri
+WHERE trim(r.uri, {WS}) <> '' GROUP BY r.query_id
+"""
+
+
 CONTEXT_DIM = 64
 # Rows of the stored index that lie in one folder, and so are read together.
 FOLDER_ROWS = 20_000
@@ -136,8 +160,9 @@ def compress_search_index(spark: SparkSession, tables_dir: str, workspace: str |
     compressed = StageTable(spark, f"{ws}/compressed_index").write(compress_vectors(whole, ["uri", "component_pos"], "combined_vector"))
     folders = max(1, math.ceil(index.count() / FOLDER_ROWS))
     full = f"{ws}/index_by_document/{uuid.uuid4().hex}"
-    index.withColumn("folder", folder_of(folders)).repartition("folder").write.partitionBy("folder").parquet(full)
-    hits = search_compressed(compressed, spark.read.parquet(full), prepared_queries(ds), folders, ws)
+    placed = index.withColumn("folder", folder_of(folders))
+    placed.repartition("folder").write.partitionBy("folder").parquet(full)
+    hits = search_compressed(compressed, spark.read.schema(placed.schema).parquet(full), prepared_queries(ds), folders, ws)
     StageTable(spark, f"{ws}/compressed_index_hits").write(hits)
     return compressed
 

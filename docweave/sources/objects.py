@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,8 @@ def scan_objects(spark: SparkSession, path: str, suffix: str = ".pdf", recursive
 
     Uses Spark's binary-file source, which reads each file as one cell; files are split across
     tasks by Spark, never gathered on the driver. Files whose names end in `suffix`, in upper or
-    lower case, are read; an empty suffix reads all.
+    lower case, are read; an empty suffix reads all. Spark's source leaves out files without a byte; they are
+    added from its listing, with no time.
     """
     files = (
         spark.read.format("binaryFile")
@@ -19,7 +23,11 @@ def scan_objects(spark: SparkSession, path: str, suffix: str = ".pdf", recursive
         .option("recursiveFileLookup", str(recursive).lower())
         .load(path)
     )
-    return files.select(
+    # The listing spells paths as URLs.
+    listed = [(re.sub("^file:/+", "file:/", unquote(name)),) for name in files.inputFiles()]
+    empty = spark.createDataFrame(listed, "path string").join(files.select("path"), "path", "left_anti").select(
+        "path", F.lit(None).cast("timestamp").alias("modificationTime"), F.lit(0).cast("long").alias("length"), F.lit(b"").alias("content"))
+    return files.unionByName(empty).select(
         F.col("path").alias("uri"),
         F.lit("application/octet-stream").alias("content_type"),
         F.col("length").alias("size"),

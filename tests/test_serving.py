@@ -14,6 +14,7 @@ from tests.conftest import assert_same, data_dir, duck
     (serving.stored_index_search, serving.STORED_INDEX_SEARCH_SQL),
     (serving.requested_document_hits, serving.REQUESTED_DOCUMENT_HITS_SQL),
     (serving.search_index_freshness, serving.SEARCH_INDEX_FRESHNESS_SQL),
+    (serving.search_relevance, serving.SEARCH_RELEVANCE_SQL),
 ])
 def test_jobs_equal_their_sql(spark, scale, job, sql):
     assert_same(job(spark, data_dir(scale)), duck(data_dir(scale)), sql)
