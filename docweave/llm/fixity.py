@@ -24,8 +24,10 @@ LEVELS = 3
 
 
 def warc_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", content_col: str = "html", pages_per_file: int = 500) -> DataFrame:
-    """Lay out pages as WARC files: `file`, `offset`, `length`, `record_id` and `record`, the record's bytes
-    with its header. Null URLs and contents count as empty."""
+    """Lay out pages as WARC files: `file`, `offset`, `length`, `record_id`, `record`, the record's bytes
+    with its header, and their SHA-256 as `digest`. Null URLs and contents count as empty.
+
+    Records are hashed before they are put in order: where only digests are asked for, only digests are shuffled."""
     body = F.encode(F.coalesce(F.col(content_col), F.lit("")), "UTF-8")
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: "), F.coalesce(F.col(url_col), F.lit("")),
@@ -35,9 +37,9 @@ def warc_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     record = F.concat(F.encode(head, "UTF-8"), body, F.encode(F.lit("\r\n\r\n"), "UTF-8"))
     file = F.format_string("part-%08d.warc", F.floor(F.coalesce(F.col(id_col), F.lit(-1)) / pages_per_file))
     placed = pages.select(file.alias("file"), F.col(id_col).alias("record_id"), record.alias("record"))
-    placed = placed.withColumn("length", F.octet_length("record").cast("long"))
-    so_far = Window.partitionBy("file").orderBy("record_id", "length", F.xxhash64("record")).rowsBetween(Window.unboundedPreceding, -1)
-    return placed.select("file", F.coalesce(F.sum("length").over(so_far), F.lit(0)).alias("offset"), "length", "record_id", "record")
+    placed = placed.withColumns({"length": F.octet_length("record").cast("long"), "digest": F.sha2("record", 256)})
+    so_far = Window.partitionBy("file").orderBy("record_id", "length", "digest").rowsBetween(Window.unboundedPreceding, -1)
+    return placed.select("file", F.coalesce(F.sum("length").over(so_far), F.lit(0)).alias("offset"), "length", "record_id", "record", "digest")
 
 
 def _range(level: int) -> Column:
@@ -45,7 +47,10 @@ def _range(level: int) -> Column:
 
 
 def record_digests(records: DataFrame) -> DataFrame:
-    """The leaves of the trees: `file`, `offset`, `length`, `record_id` and the record's SHA-256."""
+    """The leaves of the trees: `file`, `offset`, `length`, `record_id` and the record's SHA-256. Records that
+    come with a `length` and a `digest` are not hashed again."""
+    if {"length", "digest"} <= set(records.columns):
+        return records.select("file", "offset", "length", "record_id", "digest")
     content = F.coalesce(F.col("record").cast("binary"), F.lit(b""))
     return records.select("file", "offset", F.octet_length(content).cast("long").alias("length"), "record_id", F.sha2(content, 256).alias("digest"))
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import bpe, exact_dedup, language_id, license_scan, mixing, quality_rules, secret_scan, simhash_dedup, source_divergence, url_filter, vector_codes
+from docweave.llm import bpe, chat_format, exact_dedup, language_id, license_scan, mixing, quality_rules, secret_scan, simhash_dedup, source_divergence, url_filter, vector_codes
 from docweave.llm.shared import stored, table
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -42,6 +42,16 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     )
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and read them back: digests of the turns and of what the loss mask covers."""
+    chats = chat_format.format_chats(turns).select(
+        "conv_id", chat_format.read_turns(F.col("formatted")).alias("turns"), chat_format.read_loss(F.col("segments")).alias("loss"), F.length("formatted").alias("n"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return chats.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), F.col("n").cast("long").alias("formatted_chars"))
+
+
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return license_scan.scan(table(spark, tables_dir, "documents"))
 

@@ -85,8 +85,36 @@ def test_records_lie_side_by_side(archive):
 def test_audit_finds_exactly_the_damage(archive):
     broken = F.when(F.col("record_id").isin(5, 1999), F.lit(b"made-up damage")).otherwise(F.col("record"))
     extra = archive.where("record_id = 9").withColumn("offset", F.lit(1 << 33)).withColumn("record_id", F.lit(-1).cast("long"))
-    replica = archive.withColumn("record", broken).where("record_id != 800").unionByName(extra)
+    replica = archive.unionByName(extra).withColumn("record", broken).where("record_id != 800").drop("digest")
     got = {(r.record_id, r.status) for r in fixity.audit(archive, replica).collect()}
     assert got == {(5, "changed"), (1999, "changed"), (800, "missing"), (-1, "extra")}
     assert fixity.audit(archive, archive).count() == 0
     assert fixity.audit(archive.limit(0), archive.limit(0)).count() == 0
+
+
+def test_audit_equals_comparing_every_record(spark):
+    """Replicas with made-up damage in many places, against a comparison of all records."""
+    pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("http://a.org/").alias("url"), F.repeat(F.lit("x"), (F.col("id") % 91 * 40).cast("int")).alias("html"))
+    first = fixity.warc_records(pages, pages_per_file=900).cache()
+    hurt = F.when(F.xxhash64("record_id") % 17 == 0, F.lit(b"rot")).otherwise(F.col("record"))
+    second = first.withColumn("record", hurt).where(F.xxhash64("record_id", F.lit(1)) % 29 != 0).drop("digest").cache()
+    one, two = ({(r.file, r.offset): (r.record_id, bytes(r.record)) for r in x.collect()} for x in (first, second))
+    want = {(i, "changed" if k in two else "missing") for k, (i, record) in one.items() if k not in two or two[k][1] != record}
+    got = [(r.record_id, r.status) for r in fixity.audit(first, second).collect()]
+    assert len(got) == len(set(got)) and set(got) == want and len(want) > 200
+
+
+def test_rules_equal_trying_each_one(spark):
+    hosts = ["net", "a.net", "example.net", "x.example.net", "anet", "example.com", "org", "b.org", "", "de.example.com", "net.org"]
+    paths = ["", "/", "/en/", "/en", "/EN/x", "/de/1", "/fr/", "/fr/en/?a=/de/"]
+    urls = [f"{scheme}{h}{p}" for scheme in ("http://", "", "HTTPS://") for h in hosts for p in paths]
+    got = {r.url: r.rule for r in url_filter.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), URL_RULES).join(
+        spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), "page_id").collect()}
+
+    def fitting(url):
+        host, _, path = url.partition("://")[2].partition("?")[0].partition("/")
+        path = f"/{path}" if "/" in url.partition("://")[2].partition("?")[0] else ""
+        fits = [r for r in URL_RULES if (host == r.split("/")[0] or host.endswith("." + r.split("/")[0])) and path.startswith(r[len(r.split("/")[0]):])]
+        return max(fits, key=len, default=None)
+
+    assert got == {u: fitting(u) for u in urls}
