@@ -1,9 +1,9 @@
 """License scan: find license notices in texts by MinHash over overlapping windows.
 
 Texts are compared as lower-case words without punctuation, in shingles of five words. A window of 16
-words starts at every eighth word. Each band of a window's signature is one minimum hash; the
-number of bands follows from the least overlap that a notice can have with the window around it, so
-that it is retrieved with a probability of at least `CERTAINTY`. Templates longer than a window are
+words starts at every eighth word. Each band of a window's signature is one minimum hash; how many
+of them are looked up follows from the least overlap that a notice can have with the window around it,
+so that it is retrieved with a probability of at least `CERTAINTY`. Templates longer than a window are
 retrieved by passages. Every template retrieved is then compared exactly, with all those nearly alike:
 at least 80% of its shingles must stand in the text around the window.
 
@@ -16,6 +16,7 @@ are scanned one by one and reported together.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 
@@ -28,6 +29,8 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 WINDOW_WORDS = 16
 STEP_WORDS = 8
+#: Windows in a block. Texts are cut into blocks, so that a very long one takes no more memory than many short ones.
+BLOCK_WINDOWS = 256
 CERTAINTY = 0.999
 
 _BSD_OPENING = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -142,12 +145,11 @@ def anchor_words(templates: list[tuple[str, str]]) -> list[str]:
     return sorted(anchors)
 
 
-def bands_for(templates: list[tuple[str, str]], certainty: float = CERTAINTY) -> int:
-    """Bands of one hash each that retrieve the shortest template with the given probability."""
-    fewest = min(min(len(_words(t)), STEP_WORDS + 1) - SHINGLE_WORDS + 1 for _, t in templates)
-    window = WINDOW_WORDS - SHINGLE_WORDS + 1
-    found = math.ceil(CONTAINMENT * fewest)
-    overlap = found / (window + fewest - found)
+def bands_for(words: int, certainty: float = CERTAINTY) -> int:
+    """Bands of one hash each that retrieve a passage of so many words with the given probability."""
+    shingles, window = words - SHINGLE_WORDS + 1, WINDOW_WORDS - SHINGLE_WORDS + 1
+    found = math.ceil(CONTAINMENT * shingles)
+    overlap = found / (window + shingles - found)
     return math.ceil(math.log(1 - certainty) / math.log(1 - overlap))
 
 
@@ -172,34 +174,59 @@ def _shingles(words: Column) -> Column:
 
 def _signature(words: Column, bands: int) -> Column:
     hashes = F.transform(_shingles(words), lambda s: F.xxhash64(s))
-    return bind(hashes, lambda hs: F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.struct(b.alias("band"), F.array_min(F.transform(hs, lambda h: F.xxhash64(h, b))).alias("least"))
-    ))
+    # Hashes are salted by band, so that a value tells its band as well.
+    return bind(hashes, lambda hs: F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.array_min(F.transform(hs, lambda h: F.xxhash64(h, b)))))
 
 
-def _template_tables(spark: SparkSession, templates: list[tuple[str, str]], bands: int) -> tuple[DataFrame, DataFrame]:
-    """Bands of the templates' passages with the family they lead to, and the templates of each family."""
-    passages, whole = set(), []
-    for family, (name, text) in zip(_families(templates), templates):
+def _literal_rows(spark: SparkSession, values: list[tuple], fields: str) -> DataFrame:
+    """A small table from one literal; a literal for each value would take seconds to build."""
+    names = [field.split()[0] for field in fields.split(", ")]
+    rows = F.from_json(F.lit(json.dumps([dict(zip(names, v)) for v in values])), f"array<struct<{fields}>>")
+    return spark.range(1).select(F.inline(rows))
+
+
+def _passages(templates: list[tuple[str, str]]) -> list[tuple[int, str]]:
+    """The passages that templates are retrieved by, each with the family it leads to."""
+    passages = set()
+    for family, (_, text) in zip(_families(templates), templates):
         words = _words(text)
         if len(words) < SHINGLE_WORDS:
             raise ValueError(f"a license template needs {SHINGLE_WORDS} words or more: {text!r}")
-        whole.append((family, name, " ".join(words)))
         for start in range(0, max(1, len(words) - SHINGLE_WORDS + 1), STEP_WORDS + 1):
             passage = words[start:start + STEP_WORDS + 1]
             if len(passage) < SHINGLE_WORDS + 2:
                 passage = words[-(STEP_WORDS + 1):]
             passages.add((family, " ".join(passage)))
+    return sorted(passages)
 
-    def rows(values: list[tuple], *names: str) -> DataFrame:
-        structs = [F.struct(*(F.lit(v).alias(n) for v, n in zip(value, names))) for value in values]
-        return spark.range(1).select(F.explode(F.array(*structs)).alias("t")).select("t.*")
 
-    signed = rows(sorted(passages), "family", "passage").select("family", F.explode(_signature(F.split("passage", " "), bands)).alias("s"))
-    return (
-        signed.select("family", "s.band", "s.least").distinct(),
-        rows(whole, "family", "license", "notice").select("family", "license", _shingles(F.split("notice", " ")).alias("wanted")),
-    )
+def _known_bands(spark: SparkSession, passages: list[tuple[int, str]], bands: int) -> dict[int, list[int]]:
+    """The bands of each family's passages, as many as a passage needs. Their number depends on the templates only."""
+    signed = _literal_rows(spark, [(*p, bands_for(len(p[1].split()))) for p in passages], "family int, passage string, needed int")
+    known: dict[int, set[int]] = {}
+    for row in signed.select("family", F.slice(_signature(F.split("passage", " "), bands), F.lit(1), F.col("needed")).alias("bands")).collect():
+        known.setdefault(row.family, set()).update(row.bands)
+    return {family: sorted(values) for family, values in sorted(known.items())}
+
+
+def _retrieved(known: dict[int, list[int]]) -> Column:
+    """An array that holds one array: the families that share a band with the column `signature`, or null.
+
+    Written as SQL text, which takes thousands of numbers at once."""
+    def among(values: set[int] | list[int]) -> str:
+        return f"x -> x in ({', '.join(map(str, sorted(values)))})"
+
+    families = ", ".join(f"if(exists(hits, {among(values)}), {family}, null)" for family, values in known.items())
+    hits = f"filter(signature, {among(set().union(*known.values()))})"
+    return F.expr(f"transform(array({hits}), hits -> if(size(hits) > 0, array_compact(array({families})), null))")
+
+
+def _notices(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
+    """One row per family: its templates' shingles, all together and by template."""
+    whole = [(family, " ".join(_words(text)), name) for family, (name, text) in zip(_families(templates), templates)]
+    cut = _literal_rows(spark, whole, "family int, notice string, license string").select("family", "license", _shingles(F.split("notice", " ")).alias("wanted"))
+    return cut.groupBy("family").agg(
+        F.array_distinct(F.flatten(F.collect_list("wanted"))).alias("all_wanted"), F.collect_list(F.struct("license", "wanted")).alias("templates"))
 
 
 def _not_explained(notices: Column) -> Column:
@@ -220,36 +247,49 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templa
     """One row per document and license found: `doc_id`, `license`, `containment` (largest share of a notice's
     shingles found in one place) and `first_word`, where the first such place starts."""
     templates = TEMPLATES if templates is None else templates
-    bands, anchors = bands_for(templates), anchor_words(templates)
+    passages, anchors = _passages(templates), anchor_words(templates)
     longest = max(len(_words(t)) for _, t in templates)
+    bands = max(bands_for(len(p.split())) for _, p in passages)
+    known = _known_bands(docs.sparkSession, passages, bands)
+    block_words = BLOCK_WINDOWS * STEP_WORDS
+
+    def blocks(ws: Column) -> Column:
+        def cut(start: Column) -> Column:
+            before = F.least(start, F.lit(longest))
+            length = before + block_words + WINDOW_WORDS + longest
+            return F.struct(start.alias("start"), before.alias("before"), F.slice(ws, start - before + 1, length).alias("words"))
+
+        return F.transform(F.sequence(F.lit(0), F.size(ws), F.lit(block_words)), cut)
 
     def windows(ws: Column) -> Column:
-        places = F.filter(F.transform(ws, lambda w, i: F.when(w.isin(anchors), i)), lambda i: i.isNotNull())
-        # Each place lies in two windows, the first one only in one.
-        numbers = F.array_distinct(F.flatten(F.transform(places, lambda i: F.array(
-            F.floor(i / STEP_WORDS).cast("int"), F.greatest(F.lit(0), F.floor(i / STEP_WORDS).cast("int") - 1)))))
-
-        def cut(k: Column) -> Column:
-            start = k * STEP_WORDS
-            near = F.greatest(F.lit(0), start - longest)
-            return F.struct(start.alias("first_word"), F.slice(ws, start + 1, WINDOW_WORDS).alias("words"),
-                            F.slice(ws, near + 1, F.lit(WINDOW_WORDS + 2 * longest)).alias("around"))
-
-        return F.transform(numbers, cut)
-
-    found = docs.select(F.col(id_col).alias("doc_id"), F.explode(bind(_word_column(F.col(text_col)), windows)).alias("w"))
-    # Signed in a step of its own, so that a window's text is not copied for each band.
-    signed = found.select("doc_id", "w.first_word", "w.around", _signature(F.col("w.words"), bands).alias("bands"))
-    signed = signed.select("doc_id", "first_word", "around", F.explode("bands").alias("s"))
-    known, notices = map(F.broadcast, _template_tables(docs.sparkSession, templates, bands))
-    retrieved = signed.select("doc_id", "first_word", "around", "s.band", "s.least").join(known, ["band", "least"])
-    places = retrieved.select("doc_id", "first_word", "around", "family").distinct()
-    # The hash tells places apart that lie in different rows with one id.
-    places = places.withColumns({"place": F.xxhash64("around"), "around": _shingles(F.col("around"))})
-    compared = places.join(notices, "family").withColumn("found", F.array_intersect("wanted", "around"))
-    verified = compared.withColumn("containment", F.size("found") / F.size("wanted")).where(F.col("containment") >= CONTAINMENT)
-    alike = verified.groupBy("doc_id", "first_word", "place", "family").agg(F.collect_list(F.struct("license", "containment", "found")).alias("notices"))
-    best = alike.select("doc_id", "first_word", F.explode(bind(F.col("notices"), _not_explained)).alias("b"))
-    return best.groupBy("doc_id", F.col("b.license").alias("license")).agg(
-        F.max("b.containment").alias("containment"), F.min("first_word").cast("long").alias("first_word")
+        """Numbers of the block's windows that hold an anchor word."""
+        own = F.slice(ws, F.col("b.before") + 1, block_words + STEP_WORDS)
+        places = F.filter(F.transform(own, lambda w, i: F.when(w.isin(anchors), F.floor(i / STEP_WORDS).cast("int"))), lambda k: k.isNotNull())
+        # Each place lies in two windows.
+        numbers = F.array_distinct(F.flatten(F.transform(places, lambda k: F.array(k, k - 1))))
+        return F.filter(numbers, lambda k: (k >= 0) & (k < BLOCK_WINDOWS))
+
+    def contained(near: Column) -> Column:
+        def compare(t: Column) -> Column:
+            return bind(F.array_intersect(t["wanted"], near), lambda found: F.struct(
+                t["license"].alias("license"), (F.size(found) / F.size(t["wanted"])).alias("containment"), found.alias("found")))
+
+        return F.filter(F.transform("templates", compare), lambda n: n["containment"] >= CONTAINMENT)
+
+    cut = docs.select(F.col(id_col).alias("doc_id"), F.explode(bind(_word_column(F.col(text_col)), blocks)).alias("b"))
+    placed = cut.select("doc_id", "b", F.explode(windows(F.col("b.words"))).alias("k"))
+    start = F.col("b.before") + F.col("k") * STEP_WORDS
+    signed = placed.select(
+        "doc_id", (F.col("b.start") + F.col("k") * STEP_WORDS).alias("first_word"),
+        _signature(F.slice("b.words", start + 1, WINDOW_WORDS), bands).alias("signature"),
+        F.slice("b.words", F.greatest(F.lit(0), start - longest) + 1, F.lit(WINDOW_WORDS + 2 * longest)).alias("around"))
+    # Exploding keeps each step's result, so that only windows that share a band have their surroundings cut into shingles, and once.
+    hit = signed.select("doc_id", "first_word", "around", F.explode(_retrieved(known)).alias("families")).where("families is not null")
+    places = hit.select("doc_id", "first_word", _shingles(F.col("around")).alias("around"), "families")
+    places = places.select("doc_id", "first_word", "around", F.explode("families").alias("family"))
+    compared = places.join(F.broadcast(_notices(docs.sparkSession, templates)), "family")
+    near = F.array_intersect("all_wanted", "around")
+    best = compared.select("doc_id", "first_word", F.explode(bind(bind(near, contained), _not_explained)).alias("n"))
+    return best.groupBy("doc_id", F.col("n.license").alias("license")).agg(
+        F.max("n.containment").alias("containment"), F.min("first_word").cast("long").alias("first_word")
     )

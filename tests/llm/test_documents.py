@@ -1,6 +1,7 @@
 """Operators on documents against plain restatements, on rows with nulls, blanks, repeats and long texts."""
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -227,7 +228,42 @@ def test_license_notices(spark):
     }
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {(r.doc_id, r.license) for r in license_scan.scan(rows).collect()}
-    assert got == {(1, "MIT"), (2, "Apache-2.0"), (3, "GPL-3.0-only"), (7, "CC-BY-NC-4.0"), (7, "MIT")} | {x for x in got if x == (8, "MIT")}
+    # The change in document 8 leaves its notice fewer than 80% of the shingles.
+    assert got == {(1, "MIT"), (2, "Apache-2.0"), (3, "GPL-3.0-only"), (7, "CC-BY-NC-4.0"), (7, "MIT")}
+
+
+def test_license_notices_by_comparing_everything(spark):
+    """Every window with every template, on made-up notices with missing words, some of them in a text of many blocks."""
+    rng = random.Random(5)
+    # No two of these templates are alike, so that none explains another.
+    templates = [(f"L{k}", " ".join(f"term{k}x{j}" for j in range(n))) for k, n in enumerate([5, 6, 9, 14, 30, 75])]
+
+    def text(n_notices):
+        words = []
+        for _ in range(n_notices):
+            notice = rng.choice(templates)[1].split()
+            for _ in range(rng.choice([0, 0, 0, 1, 2, 3])):
+                notice[rng.randrange(len(notice))] = "other"
+            words += [f"filler{rng.randrange(50)}" for _ in range(rng.choice([0, 3, 40, 200]))] + notice
+        return " ".join(words)
+
+    texts = [text(rng.choice([1, 2, 5])) for _ in range(60)] + [text(150), None, "", "term0x0"]
+
+    def shingles(words):
+        return {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+
+    want = {}
+    for doc_id, words in enumerate((t or "").split() for t in texts):
+        for start in range(0, len(words), license_scan.STEP_WORDS):
+            window, around = shingles(words[start:start + 16]), shingles(words[max(0, start - 75):max(0, start - 75) + 16 + 2 * 75])
+            for name, notice in templates:
+                wanted = shingles(notice.split())
+                share = len(wanted & around) / len(wanted)
+                if share >= 0.8 and wanted & window:
+                    want[doc_id, name] = max(share, want.get((doc_id, name), 0))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.license): r.containment for r in license_scan.scan(rows, templates=templates).collect()}
+    assert len(want) > 60 and got == pytest.approx(want)
 
 
 BSD_TWO = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
