@@ -2,9 +2,10 @@
 
 Rules name a host with its subdomains and a path prefix. URLs that no rule fits are judged by their
 wording: length, depth, digits, entropy, parameters and how URLs with the same suffix fared among the
-labelled ones. The trees are fitted on labelled URLs, which may be the URLs that the rules decide. A
-suffix that rules decide in one way only then counts as unseen: its labels tell what the rules look
-for, not how its other URLs would fare.
+labelled ones. The trees are fitted on labelled URLs. Where none are given, the URLs that the rules
+decide take their place. Each host then counts once, however many pages it has, so that the trees don't
+learn the names of a few large hosts. A suffix that rules decide in one way only counts as unseen: its
+labels tell what the rules look for, not how its other URLs would fare.
 
 Null URLs, and text without `://`, have an empty host and path; the trees judge them like any other.
 """
@@ -96,8 +97,8 @@ def fit(labelled: DataFrame, id_col: str = "page_id", url_col: str = "url", fit_
         by_rules: bool = False) -> tuple[GBTClassificationModel | None, DataFrame]:
     """Fit trees on rows with `host`, `path` and a `verdict`. Returns the trees and the suffix statistics;
     no trees when only one verdict occurs. Rows are drawn by a hash of id and URL, so that a URL with very many
-    rows takes its share of the sample and no more. `by_rules` says that the verdicts come from rules: suffixes
-    with one verdict only, such as those that a single rule decides, then get no statistics."""
+    rows takes its share of the sample and no more. `by_rules` says that the verdicts come from rules: each host then
+    weighs the same, and suffixes with one verdict only, such as those that a single rule decides, get no statistics."""
     share = min(1.0, fit_urls / max(1, labelled.count()))
     sample = labelled.where(F.pmod(F.xxhash64(id_col, url_col), F.lit(1 << 20)) < int(share * (1 << 20)) + (share == 1.0))
     sample = stored(with_features(sample, url_col).withColumn("label", (F.col("verdict") == BLOCK).cast("double")), "labelled-urls")
@@ -110,24 +111,37 @@ def fit(labelled: DataFrame, id_col: str = "page_id", url_col: str = "url", fit_
     if sample.agg(F.count_distinct("label")).first()[0] < 2:
         return None, suffixes
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7, maxMemoryInMB=64)
-    return trees.fit(assembler.transform(_with_suffixes(sample, suffixes)).select("features", "label")), suffixes
+    trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=7, maxMemoryInMB=64, weightCol="weight")
+    if by_rules:
+        hosts = sample.groupBy("host").agg((1.0 / F.count("*")).alias("weight"))
+        sample = sample.join(F.broadcast(hosts), "host")
+    else:
+        sample = sample.withColumn("weight", F.lit(1.0))
+    return trees.fit(assembler.transform(_with_suffixes(sample, suffixes)).select("features", "label", "weight")), suffixes
 
 
-def judge(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judge(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url", labelled: DataFrame | None = None) -> DataFrame:
     """One row per page: its id, `host`, `path`, the `rule` that fits (or null), `verdict` and `p_block`, the
-    trees' probability. The trees learn from the URLs that the rules decide.
+    trees' probability.
 
-    `rules` maps `host/path` to a verdict. Without rules for both verdicts the rest is allowed.
+    `rules` maps `host/path` to a verdict. `labelled` holds URLs judged elsewhere, with the same two columns and a
+    `verdict`; rows with another verdict than allow or block are left out. Without it, the trees learn from the URLs
+    that the rules decide. Where only one verdict can be learned, the rest is allowed.
     """
-    host, path = host_and_path(F.col("url"))
-    urls = pages.select(F.col(id_col).alias(id_col), F.col(url_col).alias("url")).select(id_col, "url", host.alias("host"), path.alias("path"))
+    def parsed(table: DataFrame, *more: str) -> DataFrame:
+        host, path = host_and_path(F.col("url"))
+        return table.select(F.col(id_col).alias(id_col), F.col(url_col).alias("url"), *more).select(id_col, "url", host.alias("host"), path.alias("path"), *more)
+
+    urls = parsed(pages)
     urls = urls.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     ruled = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         ruled = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(ruled)
     urls = urls.withColumn("ruled", ruled)
-    trees, suffixes = fit(urls.where("rule is not null").select(id_col, "url", "host", "path", F.col("ruled").alias("verdict")), id_col, by_rules=True)
+    if labelled is None:
+        trees, suffixes = fit(urls.where("rule is not null").select(id_col, "url", "host", "path", F.col("ruled").alias("verdict")), id_col, by_rules=True)
+    else:
+        trees, suffixes = fit(parsed(labelled, "verdict").where(F.col("verdict").isin(ALLOW, BLOCK)), id_col)
     described = _with_suffixes(with_features(urls, "url"), suffixes)
     if trees is None:
         scored = described.withColumn("p_block", F.lit(0.0))

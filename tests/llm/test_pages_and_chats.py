@@ -46,6 +46,26 @@ def test_undecided_urls_are_not_judged_by_their_suffix(spark):
     assert len(by_suffix[".com"]) == 200 and by_suffix[".com"] == by_suffix[".org"]
 
 
+def test_a_large_host_counts_once(spark):
+    # Made-up hosts that differ in the order of their letters only: one blocked host with 400 pages, 20 allowed ones with a page each.
+    letters = "abcdefghijkl"
+    hosts = [letters[k:] + letters[:k] for k in range(12)] + [letters[::-1][k:] + letters[::-1][:k] for k in range(9)]
+    urls = [f"http://{hosts[0]}.example.com/de/x"] * 400 + [f"http://{h}.example.org/ed/x" for h in hosts[1:]] + [f"http://{hosts[5]}.example.info/de/x"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = url_filter.judge(pages, {"com/de/": "block", "org/ed/": "allow"}).where("rule is null").collect()
+    assert [r.verdict for r in judged] == ["allow"]
+
+
+def test_labels_from_elsewhere(spark):
+    # Made-up labels: pages with many digits are the ones to block. The only rule allows one of them.
+    urls = [f"http://site{k}.example/{'7' * 20 if k % 2 else 'guide'}" for k in range(100)]
+    labelled = spark.createDataFrame([(k, u, "block" if k % 2 else "allow") for k, u in enumerate(urls)] + [(100, None, None), (101, "a://b", "maybe")],
+                                     "number long, address string, verdict string")
+    pages = labelled.select("number", F.regexp_replace("address", "site", "other").alias("address"))
+    judged = url_filter.judge(pages, {"other7.example/": "allow"}, "number", "address", labelled).where("number < 100").collect()
+    assert {r.number for r in judged if r.verdict == "block"} == set(range(1, 100, 2)) - {7}
+
+
 def test_no_pages(spark):
     assert url_filter.judge(spark.createDataFrame([], "page_id long, url string"), URL_RULES).count() == 0
 
