@@ -186,7 +186,7 @@ def learn_text_vectors(spark: SparkSession, tables_dir: str, workspace: str | No
     """Learn document vectors from the corpus, and store the directions for texts to come."""
     ws = _ws(spark, tables_dir, workspace)
     vectors, directions = learned_directions(spark, tables_dir, ws)
-    table = pd.DataFrame({"word": directions.words, "rarity": directions.rarity, "direction": list(directions.basis)})
+    table = pd.DataFrame({"word": directions.words, "rarity": directions.rarity, "direction": directions.basis.tolist()})
     StageTable(spark, f"{ws}/word_directions").write(spark.createDataFrame(table, "word string, rarity double, direction array<double>"))
     return StageTable(spark, f"{ws}/text_vectors").write(vectors)
 
