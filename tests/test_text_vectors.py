@@ -42,6 +42,17 @@ def test_vectors_hold_what_the_best_directions_can(spark, workspace, scale):
     assert np.allclose(same[0], got[docs.index[3]], atol=1e-9) and same[1:] == [None] * 3
 
 
+def test_directions_are_stored_without_arrow(spark, workspace):
+    setting = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        vectors = build.learn_text_vectors(spark, data_dir("sf0.001"), workspace)
+        assert vectors.count() > 0 and build.stored_directions(spark, workspace).basis.shape[1] == 64
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_singular_values_of_a_small_matrix(spark, workspace):
     rng = np.random.default_rng(1)
     texts = [" ".join(rng.choice([f"w{chr(97 + i)}{chr(97 + j)}" for i in range(8) for j in range(5)], 20)) for _ in range(60)]
