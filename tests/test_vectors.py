@@ -112,3 +112,25 @@ def test_crowded_cells_split_into_chunks_give_the_same_answer(spark):
     whole = sorted(tuple(r) for r in ivf.ivf_nearest(kept, probes, members, chunk_rows=100000, **args).select("uri", "neighbor_uri", "rank").collect())
     split = sorted(tuple(r) for r in ivf.ivf_nearest(kept, probes, members, chunk_rows=7, **args).select("uri", "neighbor_uri", "rank").collect())
     assert whole == split and whole
+
+
+def test_nearest_in_a_block_match_brute_force():
+    """Single precision only narrows the choice: copies and distances that differ by 1e-9 come in their true order."""
+    from docweave.operators.knn import _top
+
+    rng = np.random.default_rng(3)
+    items = rng.normal(size=(3000, 8))
+    items[1000:1400] = items[0] + rng.normal(size=(400, 8)) * 1e-5
+    items[2000:2100] = items[1]
+    codes = np.arange(3000) // 5
+    norms = np.linalg.norm(items, axis=1)
+    for n in (3000, 700, 4):
+        q, i, d = _top(items[:50], norms[:50], codes[:50], items[:n], norms[:n], codes[:n], 10, None)
+        want = 1 - np.einsum("ij,kj->ik", items[:50], items[:n]) / (norms[:50, None] * norms[None, :n])
+        want[codes[:50, None] == codes[None, :n]] = np.inf
+        for k in range(50):
+            best = np.sort(want[k])[:10]
+            assert np.allclose(d[q == k], best[np.isfinite(best)], atol=1e-14, rtol=0)
+            assert len(set(i[q == k])) == (q == k).sum() and np.allclose(want[k, i[q == k]], d[q == k], atol=1e-14, rtol=0)
+    q, i, d = _top(items[1:2], norms[1:2], None, items, norms, None, 10, None)
+    assert i.tolist() == [1, *range(2000, 2009)]
