@@ -8,6 +8,8 @@ read stored rows instead of calling the model again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +57,16 @@ def _call_rows(fn, inputs: list) -> tuple[list, list]:
         return results, errors
 
 
+# Documents that a model gets at once. Texts and graphs take many times their stored size as Python objects.
+DOCUMENTS_AT_ONCE = 200
+
+
+def _few(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for start in range(0, len(pdf), DOCUMENTS_AT_ONCE):
+            yield pdf.iloc[start:start + DOCUMENTS_AT_ONCE]
+
+
 def generate_text(df: DataFrame, prompt_col: str, model: TextModel, temperature: float = 0.0,
                   max_output_tokens: int = 1024) -> DataFrame:
     """One completion per prompt row, adding `response` and `error` (rows are never dropped)."""
@@ -125,7 +137,7 @@ def extract_documents(objects: DataFrame, model: DocumentModel) -> DataFrame:
     schema = T.StructType([T.StructField("uri", T.StringType())] + EXTRACTED.fields)
 
     def run(batches):
-        for pdf in batches:
+        for pdf in _few(batches):
             contents = pdf["content"].tolist()
             docs, errors = _call_rows(model.extract, contents)
             rows = []
@@ -158,7 +170,7 @@ def extract_knowledge_graph(texts: DataFrame, model: GraphModel, text_col: str =
     schema = T.StructType([T.StructField("uri", T.StringType())] + GRAPH_REPLY.fields)
 
     def run(batches):
-        for pdf in batches:
+        for pdf in _few(batches):
             replies, errors = _call_rows(model.generate, pdf[text_col].fillna("").tolist())
             rows = []
             for uri, reply, err in zip(pdf["uri"], replies, errors):

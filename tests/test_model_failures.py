@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from docweave.functions.providers import HashingEmbedder, HeuristicGraphModel
+from docweave.functions.providers import HashingEmbedder, HeaderDocumentModel, HeuristicGraphModel
 from docweave.functions.text import applicant_key
 from docweave.operators import models as M
 from docweave.operators.responses import parse_graph_reply
@@ -101,3 +101,21 @@ def test_incremental_build_follows_its_files(spark, workspace, tmp_path):
     assert run({"p": doc("pump"), "r": doc("gear")}, down=True) == {("p", "pump")}
     assert run({"p": doc("pump"), "r": doc("gear")}) == {("p", "pump"), ("r", "gear")}
     assert run({"p": doc("pump"), "q": doc("lens"), "r": doc("gear")}) == {("p", "pump"), ("q", "lens"), ("r", "gear")}
+
+
+def test_models_get_few_documents_at_once(spark):
+    class Counting(HeaderDocumentModel):
+        def extract(self, contents):
+            return [doc | {"title": str(len(contents))} for doc in super().extract(contents)]
+
+    class Graphs:
+        def generate(self, texts):
+            return [json.dumps({"invention_domain": str(len(texts)), "components": []})] * len(texts)
+
+    # Files made up for the test.
+    files = spark.range(1000).coalesce(1).select(F.col("id").cast("string").alias("uri"), F.lit(b"%PDF-\n\ntext").alias("content"))
+    sizes = [int(r.title) for r in M.extract_documents(files, Counting()).collect()]
+    assert len(sizes) == 1000 and max(sizes) <= 200
+    texts = files.select("uri", F.lit("text").alias("consolidated_text"))
+    sizes = [int(r.invention_domain) for r in M.extract_knowledge_graph(texts, Graphs()).collect()]
+    assert len(sizes) == 1000 and max(sizes) <= 200
