@@ -54,17 +54,40 @@ class Directions:
         return (weights / length @ self.basis[at]).tolist() if length > 0 else None
 
 
-def weighted_words(docs: DataFrame, key: str, text: Column) -> tuple[DataFrame, DataFrame]:
-    """Per document `entries` (its words with their weights, scaled to length 1), and per word its `rarity`."""
-    words = F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), F.lit(0)), lambda w: F.lower(w))
-    counts = docs.select(key, F.explode(words).alias("word")).groupBy(key, "word").agg(F.count("*").alias("n"))
-    rarity = counts.groupBy("word").agg(F.log(F.lit(float(docs.count())) / F.count("*")).alias("rarity"))
-    weighted = counts.join(rarity, "word").groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("word", (F.col("n") * F.col("rarity")).alias("weight")))).alias("entries"))
-    length = F.sqrt(F.aggregate("entries", F.lit(0.0), lambda a, e: a + e["weight"] * e["weight"]))
-    scaled = F.zip_with("entries", F.array_repeat(length, F.size("entries")), lambda e, n: F.struct(
-        e["word"].alias("word"), F.when(n > 0, e["weight"] / n).otherwise(F.lit(0.0)).alias("weight")))
-    return weighted.select(key, scaled.alias("entries")), rarity
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same documents, some hundred at once: their words take several times the memory of their texts."""
+    return (b.slice(k, _BLOCK) for b in batches for k in range(0, len(b), _BLOCK))
+
+
+def counted_words(docs: DataFrame, key: str, text: Column) -> DataFrame:
+    """Per document its `entries`: each of its words once, and how often it occurs. `row` tells documents apart once stored."""
+    words = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\p{L}+"), F.lit(0)), lambda w: F.lower(w))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in _few(batches):
+            coded = b.column("words").flatten().dictionary_encode()
+            document = np.repeat(np.arange(len(b)), pc.list_value_length(b.column("words")).to_numpy())
+            size = max(len(coded.dictionary), 1)
+            found, times = np.unique(document * size + coded.indices.to_numpy(), return_counts=True)
+            entries = pa.StructArray.from_arrays([coded.dictionary.take(pa.array(found % size)), pa.array(times)], names=["word", "n"])
+            starts = np.searchsorted(found, np.arange(len(b) + 1) * size)
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), entries)], names=["row", key, "entries"])
+
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), key, words.alias("words"))
+    return numbered.mapInArrow(counted, f"row long, {key} string, entries array<struct<word:string,n:long>>")
+
+
+def weighted_words(counts: DataFrame, workspace: str) -> tuple[DataFrame, DataFrame]:
+    """The documents of `counted_words` with the `length` of their rows of weights, and per word its `rarity` and `weight` in the corpus."""
+    words = counts.select("row", F.inline("entries"))
+    # Small tables are stored first: Spark then knows their size and sends them to the documents instead of dealing those out.
+    rarity = write_stage(words.groupBy("word").agg(F.log(F.lit(float(counts.count())) / F.count("*")).alias("rarity")), f"{workspace}/word_rarity")
+    weight = F.col("n") * F.col("rarity")
+    lengths = write_stage(words.join(rarity, "word").groupBy("row").agg(F.sqrt(F.sum(weight * weight)).alias("length")), f"{workspace}/lengths")
+    measured = write_stage(counts.join(lengths, "row", "left"), f"{workspace}/document_lengths")
+    share = F.col("n") / F.col("length")
+    shares = measured.where("length > 0").select("length", F.inline("entries")).groupBy("word").agg(F.sum(share * share).alias("shares"))
+    return measured, shares.join(rarity, "word").select("word", "rarity", (F.col("shares") * F.col("rarity") * F.col("rarity")).alias("weight"))
 
 
 def _documents(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -97,24 +120,24 @@ def _summed(rows: DataFrame, shape: tuple[int, int], term) -> np.ndarray:
 def learn(docs: DataFrame, key: str, text: Column, workspace: str, dim: int = DIM, most_words: int = MOST_WORDS, passes: int = PASSES) -> tuple[DataFrame, Directions]:
     """`key` and `vector` of every document, and the directions that the vectors are measured along."""
     spark = docs.sparkSession
-    entries, rarity = weighted_words(docs, key, text)
-    entries = write_stage(entries, f"{workspace}/document_words")
-    weight = F.sum(F.col("e.weight") * F.col("e.weight"))
-    kept = entries.select(F.explode("entries").alias("e")).groupBy("e.word").agg(weight.alias("weight")).where("weight > 0").orderBy(F.desc("weight"), "word").limit(most_words)
-    known = kept.join(rarity, "word").orderBy("word").select("word", "rarity").toPandas()
-    words = known["word"].tolist()
+    counts = write_stage(counted_words(docs, key, text), f"{workspace}/document_words")
+    measured, weighted = weighted_words(counts, workspace)
+    known = weighted.where("weight > 0").orderBy(F.desc("weight"), "word").limit(most_words).orderBy("word").select("word", "rarity").toPandas()
+    words, rarity = known["word"].tolist(), known["rarity"].to_numpy(np.float64)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array(words, pa.string())
-        for b in batches:
-            held = b.column("words")
-            places = pc.index_in(held.flatten(), names).fill_null(-1)
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.ListArray.from_arrays(pc.subtract(held.offsets, held.offsets[0]), places), b.column("weights")], names=[key, "places", "weights"])
-
-    pairs = entries.select(key, F.col("entries.word").alias("words"), F.col("entries.weight").alias("weights"))
-    found = pairs.mapInArrow(placed, f"{key} string, places array<int>, weights array<double>")
-    both = F.filter(F.arrays_zip("places", "weights"), lambda e: e["places"] >= 0)
-    rows = write_stage(found.select(key, both.alias("e")).select(key, F.col("e.places").alias("places"), F.col("e.weights").alias("weights")), f"{workspace}/document_places")
+        for b in _few(batches):
+            entries, sizes = b.column("entries").flatten(), pc.list_value_length(b.column("entries")).to_numpy()
+            places = pc.index_in(entries.field("word"), names).fill_null(-1).to_numpy()
+            held = places >= 0
+            lengths = np.repeat(b.column("length").to_numpy(zero_copy_only=False), sizes)[held]
+            weights = entries.field("n").to_numpy()[held] * rarity[places[held]] / lengths
+            starts = pa.array(np.append(0, np.cumsum(held))[np.append(0, np.cumsum(sizes))], pa.int32())
+            yield pa.RecordBatch.from_arrays([b.column(0), *(pa.ListArray.from_arrays(starts, pa.array(x)) for x in (places[held], weights))], names=[key, "places", "weights"])
+
+    found = measured.select(key, "length", "entries").mapInArrow(placed, f"{key} string, places array<int>, weights array<double>")
+    rows = write_stage(found, f"{workspace}/document_places")
 
     basis = np.linalg.qr(np.random.default_rng(7).normal(size=(len(words), min(dim + SPARE, len(words)))))[0]
     for _ in range(passes if words else 0):
@@ -136,12 +159,9 @@ def learn(docs: DataFrame, key: str, text: Column, workspace: str, dim: int = DI
     basis = np.pad(basis, ((0, 0), (0, dim - basis.shape[1])))
     final = spark.sparkContext.broadcast(basis)
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in (x for x in batches if len(x)):
             vectors = [weights @ final.value[places] for places, weights in _documents(b)]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(vectors, pa.list_(pa.float64()))], names=[key, "vector"])
 
-    vectors = rows.mapInArrow(measured, f"{key} string, vector array<double>")
-    # Documents without words have no entries; their row of the matrix is zero.
-    zero = F.array_repeat(F.lit(0.0), dim)
-    return docs.select(key).join(vectors, key, "left").select(key, F.coalesce("vector", zero).alias("vector")), Directions(words, known["rarity"].to_numpy(np.float64), basis)
+    return rows.mapInArrow(along, f"{key} string, vector array<double>"), Directions(words, rarity, basis)

@@ -42,6 +42,15 @@ def test_vectors_hold_what_the_best_directions_can(spark, workspace, scale):
     assert np.allclose(same[0], got[docs.index[3]], atol=1e-9) and same[1:] == [None] * 3
 
 
+def test_words_are_counted_in_their_documents_row(spark):
+    # Texts made up for the test; keys repeat or are missing.
+    texts = [("a", "Pump pump, VALVE2valve"), ("a", "pump"), (None, "Été été-x"), ("b", None), ("c", "1 2"), ("d", "İç gear"), *((str(k), f"gear {'cog ' * k}") for k in range(700))]
+    counted = V.counted_words(spark.createDataFrame(texts, "uri string, text string").coalesce(1), "uri", F.col("text"))
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+    got = [(r.uri, {e.word: e.n for e in r.entries}) for r in counted.orderBy("row").collect()]
+    assert got == [(k, dict(Counter(w.lower() for w in re.findall(r"[^\W\d_]+", t or "")))) for k, t in texts]
+
+
 def test_directions_are_stored_without_arrow(spark, workspace):
     setting = "spark.sql.execution.arrow.pyspark.enabled"
     before = spark.conf.get(setting)
